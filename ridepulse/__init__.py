@@ -7,3 +7,10 @@ that runs on the whole table.
 """
 
 __all__ = ["config"]
+
+# Ship the library's Python functions (pandas UDF bodies) to executors by value,
+# so workers need not have the package installed on their import path.
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
