@@ -35,9 +35,15 @@ def parse_trips(raw: DataFrame) -> DataFrame:
     })
 
 
-def invalid_reason(start: Column = F.col("trip_start"), fare: Column = F.col("fare"),
-                   miles: Column = F.col("trip_miles")) -> Column:
+def _defaults(start, fare, miles):
+    return (F.col("trip_start") if start is None else start, F.col("fare") if fare is None else fare,
+            F.col("trip_miles") if miles is None else miles)
+
+
+def invalid_reason(start: Column | None = None, fare: Column | None = None,
+                   miles: Column | None = None) -> Column:
     """Why a parsed record is rejected; null for a valid record."""
+    start, fare, miles = _defaults(start, fare, miles)
     return (
         F.when(start.isNull(), "unparsable trip_start")
         .when(fare.isNull(), "missing fare")
@@ -47,8 +53,9 @@ def invalid_reason(start: Column = F.col("trip_start"), fare: Column = F.col("fa
     )
 
 
-def is_valid(start: Column = F.col("trip_start"), fare: Column = F.col("fare"),
-             miles: Column = F.col("trip_miles")) -> Column:
+def is_valid(start: Column | None = None, fare: Column | None = None,
+             miles: Column | None = None) -> Column:
+    start, fare, miles = _defaults(start, fare, miles)
     return start.isNotNull() & (fare > 0) & (miles > 0)
 
 
