@@ -31,13 +31,8 @@ def asof_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
          .withColumn("_rn", F.row_number().over(latest_per_time)).where("_rn = 1").drop("_rn"))
     # Right side is one row per report time: small, so an ordered window is fine.
     r = r.withColumn("_valid_to", F.lead(right_ts).over(Window.orderBy(right_ts)))
-    last = r.agg(F.max(right_ts).alias("m")).first()["m"]
-    if last is None:
-        out = left
-        for c in keep:
-            out = out.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-        return out
-    last_bucket = floor_hour(F.lit(last).cast("timestamp_ntz"))
+    # Hour of the latest report: later left rows look it up in that bucket.
+    last_bucket = r.agg(floor_hour(F.max(right_ts))).scalar()
     end = F.coalesce(F.col("_valid_to") - F.expr("INTERVAL 1 MICROSECOND"), F.col(right_ts))
     r = r.withColumn("_bucket", F.explode(F.sequence(
         floor_hour(F.col(right_ts)), floor_hour(end), F.expr("INTERVAL 1 HOUR"))))

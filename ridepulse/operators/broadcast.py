@@ -11,7 +11,9 @@ from ridepulse import config
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check is one count over the (small) dimension side; beyond the bound the
-    side is left to an ordinary shuffle join.
+    The side is cached and counted once; the count proves the bound and the join
+    then reads the cached rows. Beyond the bound the side is left to an ordinary
+    shuffle join.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    cached = df.persist()
+    return F.broadcast(cached) if cached.limit(max_rows + 1).count() <= max_rows else cached

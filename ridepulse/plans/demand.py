@@ -98,11 +98,11 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["fare", "tip", "trip_total", "trip_miles", "trip_seconds"]
     trips = load_valid_trips(spark, data_dir, ["trip_start", "pu_zone", "pu_wkt"] + measures)
     sparse = agg.hourly_rollup(trips, "pu_zone", floor_hour(F.col("trip_start")), measures)
-    zones_seen = sparse.select("zone").distinct()
-    hours_seen = broadcast_if_small(sparse.select("hour_start").distinct())
-    # Dense grid of observed zones by observed hours (both distinct-key tables):
-    # its size is the panel itself, and the hour side is broadcast after a size check.
-    grid = zones_seen.crossJoin(hours_seen)
+    # Dense grid: every zone with a ride by every hour with a ride anywhere. The hours
+    # are one scalar array (bounded by the length of the period), exploded per zone,
+    # so the grid needs no cross join and no broadcast decision.
+    hours = sparse.agg(F.array_sort(F.collect_set("hour_start"))).scalar()
+    grid = sparse.select("zone").distinct().select("zone", F.explode(hours).alias("hour_start"))
     panel = grid.join(sparse, ["zone", "hour_start"], "left").fillna({"num_rides": 0})
     wx = broadcast_if_small(weather_hourly(spark, data_dir).drop("line_no"))
     panel = panel.join(wx, "hour_start", "inner")
@@ -112,7 +112,9 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_airport": airport_tract(F.col("zone")),
     })
     zones = broadcast_if_small(dimensions.build_zone_dimension(spark, data_dir, impute_income=True))
-    bearings = broadcast_if_small(spatial.zone_bearing(spatial.zone_points(trips)))
+    # One row per pickup zone, derived from the trips: left to adaptive execution,
+    # which broadcasts it once its runtime size is known.
+    bearings = spatial.zone_bearing(spatial.zone_points(trips))
     areas = broadcast_if_small(dimensions.build_area_dimension(spark, data_dir)
                                .select(F.col("area").alias("_area"), "side"))
     panel = (panel.join(zones.select("zone", "area", "median_income", "pop_density", "dist_km"), "zone", "left")

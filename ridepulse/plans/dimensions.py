@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from ridepulse import config
 from ridepulse.functions.columns import airport_area, title_case
-from ridepulse.functions.geometry import project_geometry
 from ridepulse.operators import spatial
 from ridepulse.session import write_table
 from ridepulse.sources import census, tables
-from ridepulse.sources.boundaries import parse_geometry
 from ridepulse.sources.trips import valid_trips
 
 
@@ -24,8 +22,7 @@ def tract_measures(spark: SparkSession, data_dir: str,
                    anchor: str = config.ANCHOR_TRACT) -> DataFrame:
     """Every tract polygon measured in UTM 16N: area, centroid and distance to downtown."""
     shapes = tables.load(spark, data_dir, "tract_shapes")
-    measured = spatial.measure_boundaries(shapes, "geoid10")
-    return spatial.add_distance_to_anchor(measured, "geoid10", anchor)
+    return spatial.measure_boundaries(shapes, "geoid10", anchor)
 
 
 def tract_geometry_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +43,20 @@ def build_zone_dimension(spark: SparkSession, data_dir: str, impute_income: bool
     z = (m.join(cen, m["geoid10"] == cen["zone"], "left")
          .select(m["geoid10"].alias("zone"), F.col("commarea").try_cast("int").alias("area"),
                  "area_sq_km", "median_income", "population", "dist_km",
-                 *(["geometry"] if keep_geometry else [])))
+                 *(["coordinates", "geom_type"] if keep_geometry else [])))
     if impute_income:
-        mean_income = z.agg(F.avg(F.when(F.col("median_income") > 0, F.col("median_income")))).first()[0]
+        mean_income = z.agg(F.avg(F.when(F.col("median_income") > 0, F.col("median_income")))).scalar()
         z = z.withColumn("median_income", F.when(F.col("median_income") > 0, F.col("median_income"))
-                         .otherwise(F.lit(mean_income).cast("double")))
+                         .otherwise(mean_income))
     z = z.withColumn("pop_density", F.try_divide(F.col("population").cast("double"), F.col("area_sq_km")))
     cols = ["zone", "area", "area_sq_km", "median_income", "population", "pop_density", "dist_km"]
-    return z.select(*cols, *(["geometry"] if keep_geometry else []))
+    return z.select(*cols, *(["geom_type", "coordinates"] if keep_geometry else []))
 
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the zones table; the projected geometry is kept only in this table."""
+    """Build and write the zones table; the boundary geometry is kept only in this table."""
     written = write_table(build_zone_dimension(spark, data_dir, keep_geometry=True), "zones")
-    return written.drop("geometry")
+    return written.drop("geom_type", "coordinates")
 
 
 def build_area_dimension(spark: SparkSession, data_dir: str,
@@ -67,8 +64,7 @@ def build_area_dimension(spark: SparkSession, data_dir: str,
     """Community areas: side, projected area, distance to the downtown area, airport flag."""
     shapes = tables.load(spark, data_dir, "area_shapes").withColumn(
         "area", F.col("area_num_1").try_cast("int"))
-    measured = spatial.measure_boundaries(shapes, "area")
-    measured = spatial.add_distance_to_anchor(measured, "area", anchor_area)
+    measured = spatial.measure_boundaries(shapes, "area", anchor_area)
     sides = (tables.load(spark, data_dir, "area_sides")
              .where(F.col("ca_id").isNotNull())
              .groupBy("ca_id").agg(F.min(title_case(F.col("side"))).alias("side")))
@@ -85,10 +81,9 @@ def reproject_boundaries(spark: SparkSession, data_dir: str,
                          epsg: int = config.UTM16N_EPSG) -> DataFrame:
     """Every tract boundary projected to UTM 16N metres (26916) or Web Mercator (3857)."""
     shapes = tables.load(spark, data_dir, "tract_shapes")
-    return shapes.select(
-        F.col("geoid10").alias("zone"), F.lit(epsg).alias("epsg"),
-        project_geometry(parse_geometry(F.col("geom_type"), F.col("coordinates")), epsg)
-        .alias("geometry"))
+    geo = spatial.reproject(shapes, "geoid10", epsg)
+    return shapes.select("geoid10").join(geo, "geoid10", "left").select(
+        F.col("geoid10").alias("zone"), F.lit(epsg).alias("epsg"), "geometry")
 
 
 def zone_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ MERGE_FIELDS = ["trip_start", "trip_end", "trip_seconds", "trip_miles", "pu_zone
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid distinct trips, invalid records with a reason)."""
     parsed = parse_trips(raw).withColumn("reason", invalid_reason())
-    valid = parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).dropDuplicates(["trip_id"])
+    valid = parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct()
     bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return valid, bad
 

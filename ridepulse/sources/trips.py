@@ -62,18 +62,18 @@ def is_valid(start: Column | None = None, fare: Column | None = None,
 def valid_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per trip_id among valid records.
 
+    Repeated deliveries are identical rows, so deduplication is a hash aggregate on
+    the whole (projected) row: map-side partial aggregation and no sort.
     ``columns`` restricts the output (trip_id is always kept) so that only the
     needed columns cross the deduplication shuffle.
     """
     parsed = parse_trips(raw).where(is_valid())
-    if columns is not None:
-        keep = ["trip_id"] + [c for c in columns if c != "trip_id"]
-        parsed = parsed.select(*keep)
-    return parsed.dropDuplicates(["trip_id"])
+    keep = ["trip_id"] + [c for c in (columns or CLEAN_COLUMNS + ["pu_wkt", "do_wkt"]) if c != "trip_id"]
+    return parsed.select(*keep).distinct()
 
 
 def started_trips(raw: DataFrame, columns: list[str]) -> DataFrame:
     """One row per trip_id among all records with a parsable start, valid or not."""
     parsed = parse_trips(raw).where(F.col("trip_start").isNotNull())
     keep = ["trip_id"] + [c for c in columns if c != "trip_id"]
-    return parsed.select(*keep).dropDuplicates(["trip_id"])
+    return parsed.select(*keep).distinct()

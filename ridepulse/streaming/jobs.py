@@ -39,7 +39,7 @@ def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarant
     overwrite_partitions(bad, quarantine_path, ["batch_id"])
 
     valid = (parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-             .dropDuplicates(["trip_id"]).persist())
+             .distinct().persist())
     dates = [r[0] for r in valid.select("start_date").distinct().collect()]
     seen = earlier_batches(read_or_none(spark, clean_path), batch_id)
     new = valid
