@@ -143,10 +143,11 @@ def ols(df: DataFrame, y: Column, terms: dict[str, Column]) -> list[dict]:
     cov = sigma2 * np.linalg.inv(a)
     out = []
     for k, i in enumerate(keep):
-        se = math.sqrt(cov[k, k]) if cov[k, k] > 0 else float("nan")
-        t = beta[k] / se if se and not math.isnan(se) else float("nan")
+        se = math.sqrt(float(cov[k, k])) if cov[k, k] > 0 else float("nan")
+        t = float(beta[k]) / se if se and not math.isnan(se) else float("nan")
         out.append({"term": names[i], "coef": float(beta[k]), "se": se, "t": t,
-                    "p_value": t_two_sided_p(t, dof), "r2": 1 - sse / sst if sst else None, "n": n})
+                    "p_value": float(t_two_sided_p(t, dof)), "r2": float(1 - sse / sst) if sst else None,
+                    "n": int(n)})
     return out
 
 
@@ -164,6 +165,12 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
     p = len(xs)
     yv = F.col(y).cast("double")
     ybar = rows.agg(F.avg(yv)).first()[0]
+    names = ["intercept"] + list(features)
+    if not ybar:
+        # No positive count: the likelihood has no finite maximum.
+        n = rows.count()
+        return {"terms": names, "coef": [None] * p, "se": [None] * p, "n": n, "converged": False,
+                "pearson_chi2": None}
     beta = None
     converged = False
     info = None
@@ -175,7 +182,7 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
             mu = F.exp(eta_b)
         eta = F.log(mu)
         w = mu / (1 + alpha * mu)
-        z = eta + (yv - mu) / mu
+        z = eta + F.try_divide(yv - mu, mu)
         aggs = [F.count(F.lit(1)).alias("n")]
         for i in range(p):
             aggs.append(F.sum(w * xs[i] * z).alias(f"b_{i}"))
@@ -188,7 +195,9 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
             b[i] = r[f"b_{i}"]
             for j in range(i, p):
                 a[i, j] = a[j, i] = r[f"a_{i}_{j}"]
-        new = np.linalg.solve(a, b)
+        # A rank-deficient design (a constant feature on a small slice) has no
+        # unique solution; the minimum-norm one keeps the fit defined.
+        new = np.linalg.lstsq(a, b, rcond=None)[0]
         info = a
         if beta is not None and np.max(np.abs(new - beta) / (np.abs(beta) + 1e-8)) < tol:
             beta = new
@@ -200,7 +209,7 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
     mu = F.exp(eta_b)
     w = mu / (1 + alpha * mu)
     aggs = [F.count(F.lit(1)).alias("n"),
-            F.sum((yv - mu) * (yv - mu) / (mu + alpha * mu * mu)).alias("chi2")]
+            F.sum(F.try_divide((yv - mu) * (yv - mu), mu + alpha * mu * mu)).alias("chi2")]
     for i in range(p):
         for j in range(i, p):
             aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"a_{i}_{j}"))
@@ -209,10 +218,11 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
     for i in range(p):
         for j in range(i, p):
             info[i, j] = info[j, i] = r[f"a_{i}_{j}"]
-    cov = np.linalg.inv(info)
-    se = np.sqrt(np.diag(cov))
-    return {"terms": ["intercept"] + list(features), "coef": beta.tolist(), "se": se.tolist(),
-            "n": r["n"], "converged": converged, "pearson_chi2": r["chi2"]}
+    cov = np.linalg.pinv(info)
+    se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    return {"terms": names, "coef": [float(b) for b in beta],
+            "se": [float(x) for x in se], "n": int(r["n"]), "converged": bool(converged),
+            "pearson_chi2": float(r["chi2"])}
 
 
 def wald_p(z: float) -> float:

@@ -200,7 +200,7 @@ NB_FEATURES = ["dist_km", "pop_density"]
 def negative_binomial_daily(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     rates = demand.zone_daily_rate(spark, data_dir)
     fit = M.negative_binomial(rates, "daily_rides", NB_FEATURES, alpha)
-    rows = [(t, c, s, c / s if s else None, fit["n"], fit["converged"])
+    rows = [(t, c, s, c / s if s and c is not None else None, fit["n"], fit["converged"])
             for t, c, s in zip(fit["terms"], fit["coef"], fit["se"])]
     return spark.createDataFrame(rows, "term string, coef double, se double, z double, n bigint, "
                                        "converged boolean")
@@ -212,7 +212,8 @@ def dispersion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for alpha in (1.0, 0.0):
         fit = M.negative_binomial(rates, "daily_rides", NB_FEATURES, alpha)
         dof = fit["n"] - 1 - len(NB_FEATURES)
-        out.append((alpha, fit["pearson_chi2"], dof, fit["pearson_chi2"] / dof if dof > 0 else None))
+        chi2 = fit["pearson_chi2"]
+        out.append((alpha, chi2, dof, chi2 / dof if dof > 0 and chi2 is not None else None))
     rates.unpersist()
     return spark.createDataFrame(out, "alpha double, pearson_chi2 double, df bigint, dispersion double")
 
