@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import floor_hour
 from ridepulse.operators.broadcast import broadcast_if_small
+from ridepulse.operators.ordering import next_value
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
@@ -29,8 +30,8 @@ def asof_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
     latest_per_time = Window.partitionBy(right_ts).orderBy(F.desc(tiebreak))
     r = (right.where(F.col(right_ts).isNotNull()).select(*keep)
          .withColumn("_rn", F.row_number().over(latest_per_time)).where("_rn = 1").drop("_rn"))
-    # Right side is one row per report time: small, so an ordered window is fine.
-    r = r.withColumn("_valid_to", F.lead(right_ts).over(Window.orderBy(right_ts)))
+    # Each report is valid until the next one; found month by month.
+    r = next_value(r, right_ts, F.trunc(F.col(right_ts), "month"), "_valid_to")
     # Hour of the latest report: later left rows look it up in that bucket.
     last_bucket = r.agg(floor_hour(F.max(right_ts))).scalar()
     end = F.coalesce(F.col("_valid_to") - F.expr("INTERVAL 1 MICROSECOND"), F.col(right_ts))

@@ -1,9 +1,10 @@
 """Station weather reports: hourly and daily cleaning.
 
 The report file is one station's log, so its size is fixed by the period
-(about 30 lines a day) and never by trip volume. Carry-forward runs as a
-window over the file order; the file is small enough to be a single ordered
-partition, and a multi-station feed partitions the window by station.
+(about 30 lines a day) and never by trip volume. Carry-forward follows the file
+order but runs month by month, with a one-row-per-month fix-up for months that
+open with unparsable readings, so no window holds the whole log; a
+multi-station feed also partitions by station.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from ridepulse import config
 from ridepulse.functions.columns import (parse_local_time, plain_number, precip_flag,
                                          present_text, round_hour)
+from ridepulse.operators.ordering import carry_forward
 
 
-def _file_order(by: list[str] | None = None) -> Window:
-    w = Window.orderBy("observed_at", "line_no")
-    if by:
-        w = Window.partitionBy(*by).orderBy("observed_at", "line_no")
-    return w
+FILE_ORDER = ["observed_at", "line_no"]
+
+
+def _month(c: str = "observed_at"):
+    return F.trunc(F.col(c), "month")
 
 
 def clean_hourly_reports(reports: DataFrame, threshold: float = config.WET_THRESHOLD,
@@ -35,11 +37,10 @@ def clean_hourly_reports(reports: DataFrame, threshold: float = config.WET_THRES
         F.coalesce(plain_number(F.col("hourly_wind_speed")), F.lit(0.0)).alias("wind"),
         F.coalesce(plain_number(F.col("hourly_precip")), F.lit(0.0)).alias("precip"),
     )
-    carried = _file_order(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = carry_forward(rows, "temp_parsed", FILE_ORDER, _month(), "temp", by=by)
     return rows.select(
         *(by or []),
-        "line_no", "observed_at",
-        F.last("temp_parsed", ignorenulls=True).over(carried).alias("temp"),
+        "line_no", "observed_at", "temp",
         "wind", "precip",
         precip_flag(F.col("precip"), threshold).alias("precip_flag"),
     )
@@ -69,8 +70,7 @@ def daily_weather(reports: DataFrame, threshold: float = config.WET_THRESHOLD) -
         plain_number(F.col("daily_avg_wind_speed")).alias("daily_wind"),
         F.coalesce(plain_number(F.col("daily_precip")), F.lit(0.0)).alias("daily_precip"),
     )
-    carried = _file_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = rows.withColumn("daily_temp", F.last("temp_parsed", ignorenulls=True).over(carried))
+    filled = carry_forward(rows, "temp_parsed", FILE_ORDER, _month(), "daily_temp")
     first = Window.partitionBy("day").orderBy("observed_at", "line_no")
     return (filled.withColumn("day", F.to_date("observed_at"))
             .where(F.col("day").isNotNull())
