@@ -98,11 +98,17 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["fare", "tip", "trip_total", "trip_miles", "trip_seconds"]
     trips = load_valid_trips(spark, data_dir, ["trip_start", "pu_zone", "pu_wkt"] + measures)
     sparse = agg.hourly_rollup(trips, "pu_zone", floor_hour(F.col("trip_start")), measures)
-    # Dense grid: every zone with a ride by every hour with a ride anywhere. The hours
-    # are one scalar array (bounded by the length of the period), exploded per zone,
-    # so the grid needs no cross join and no broadcast decision.
-    hours = sparse.agg(F.array_sort(F.collect_set("hour_start"))).scalar()
-    grid = sparse.select("zone").distinct().select("zone", F.explode(hours).alias("hour_start"))
+    # Dense grid: every zone with a ride by every hour with a ride anywhere. Only the
+    # first and last hour reach the driver; each zone explodes the hourly range
+    # between them and a semi-join on the (size-checked) distinct hours drops hours
+    # without any ride, so the grid needs no cross join and no collected list.
+    ntz = sparse.schema["hour_start"].dataType
+    lo, hi = sparse.agg(F.min("hour_start"), F.max("hour_start")).first()
+    hours = broadcast_if_small(sparse.select("hour_start").distinct())
+    span = F.sequence(F.lit(str(lo)).cast(ntz), F.lit(str(hi)).cast(ntz), F.expr("INTERVAL 1 HOUR"))
+    grid = (sparse.select("zone").distinct()
+            .select("zone", F.explode(span if lo is not None else F.array().cast(f"array<{ntz.simpleString()}>")).alias("hour_start"))
+            .join(hours, "hour_start", "left_semi"))
     panel = grid.join(sparse, ["zone", "hour_start"], "left").fillna({"num_rides": 0})
     wx = broadcast_if_small(weather_hourly(spark, data_dir).drop("line_no"))
     panel = panel.join(wx, "hour_start", "inner")
