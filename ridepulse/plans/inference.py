@@ -38,8 +38,7 @@ def pickup_gaps(spark: SparkSession, data_dir: str, hours: tuple[int, int] = (6,
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     gaps = joined.where(prev.isNotNull()).select(
         "zone", "trip_id", "trip_start",
-        F.floor((F.unix_micros(F.col("trip_start").cast("timestamp"))
-                 - F.unix_micros(prev.cast("timestamp"))) / 60_000_000).cast("bigint").alias("gap_minutes"))
+        F.timestamp_diff("MINUTE", prev, F.col("trip_start")).cast("bigint").alias("gap_minutes"))
     return gaps.where(F.hour("trip_start").between(*hours))
 
 
