@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ridepulse import config
 from ridepulse.functions.columns import airport_tract, floor_hour
 from ridepulse.operators import stats
-from ridepulse.plans import demand
+from ridepulse.operators.broadcast import broadcast_if_small
+from ridepulse.plans import demand, dimensions
 from ridepulse.sources import tables
 from ridepulse.sources.trips import started_trips
 
@@ -171,3 +172,28 @@ def fare_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in fits[1:]:
         out = out.unionByName(f)
     return out
+
+
+def tract_income_demand_elasticity(spark: SparkSession, data_dir: str, z: float = 1.959964) -> DataFrame:
+    """Cross-tract elasticity of ride demand with respect to median household income.
+
+    Each pickup tract's rides per day is its valid-trip count over the number of
+    days with any valid trip; its logarithm is regressed on the log of the tract's
+    median income. The slope is the elasticity, reported with its standard error
+    and a normal 95% interval. Tracts without a positive income are left out.
+    Trips are reduced to (tract, day) counts map-side before anything else.
+    """
+    trips = _valid(spark, data_dir, ["pu_zone", "trip_start"])
+    per_day = (trips.groupBy(F.col("pu_zone").alias("zone"), F.to_date("trip_start").alias("day"))
+               .agg(F.count(F.lit(1)).alias("c")).persist())
+    days = per_day.select("day").distinct().count()
+    per_tract = per_day.where(F.col("zone").isNotNull()).groupBy("zone").agg(F.sum("c").alias("rides"))
+    incomes = broadcast_if_small(dimensions.census_tracts(spark, data_dir)
+                                 .where(F.col("median_income") > 0).select("zone", "median_income"))
+    pts = per_tract.join(incomes, "zone").select(
+        F.log(F.col("rides") / F.lit(max(days, 1))).alias("y"), F.log("median_income").alias("x"))
+    line = stats.trend_line(pts, "log_rides_per_day_on_log_income", F.col("y"), F.col("x"))
+    return line.select("n", F.col("slope").alias("elasticity"), "intercept", "r2",
+                       F.col("se_slope").alias("se"),
+                       (F.col("slope") - F.lit(z) * F.col("se_slope")).alias("lo"),
+                       (F.col("slope") + F.lit(z) * F.col("se_slope")).alias("hi"))

@@ -18,6 +18,7 @@ def reference_sql(name: str) -> str:
         valid_trips=_text("_valid_trips").split("\n", 1)[1],
         weather_reports_clean=_text("weather_reports_clean"),
         weather_daily=_text("weather_daily"),
+        census_tracts=_text("census_tracts"),
     )
 
 

@@ -27,6 +27,7 @@ JOBS = {
     "weather_daily": demand.weather_daily,
     "trip_weather_asof": demand.trip_weather_asof,
     "census_tracts": dimensions.census_tracts,
+    "tract_income_demand_elasticity": inference.tract_income_demand_elasticity,
 }
 
 
