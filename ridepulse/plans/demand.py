@@ -243,3 +243,28 @@ def trip_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     out = asof_join(trips, reports, "trip_start", "observed_at", "line_no",
                     ["temp", "precip", "precip_flag"])
     return out.select("trip_id", "trip_start", "line_no", "observed_at", "temp", "precip", "precip_flag")
+
+
+def weather_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup tract, how rain moves demand: mean rides in wet hours against dry
+    hours, compared within the same weekday-hour so that rain's own daily pattern
+    does not pass for a demand effect.
+
+    Built on the dense panel (zero-ride hours included). For each (tract, weekday,
+    hour) cell with both wet and dry hours, the wet and dry means are taken; the
+    tract's figures are the averages over those cells, and ``lift`` is their ratio.
+    Both steps are grouped aggregates on keys the panel already spreads out.
+    """
+    panel = build_demand_panel(spark, data_dir)
+    wet = F.col("precip_flag") == "Wet"
+    rides = F.col("num_rides").cast("double")
+    cells = panel.groupBy("zone", "dow", "hour").agg(
+        F.count_if(wet).alias("nw"), F.count_if(~wet).alias("nd"),
+        F.avg(F.when(wet, rides)).alias("wm"), F.avg(F.when(~wet, rides)).alias("dm"))
+    both = F.col("wm").isNotNull() & F.col("dm").isNotNull()
+    out = cells.groupBy("zone").agg(
+        F.sum("nw").cast("bigint").alias("wet_hours"), F.sum("nd").cast("bigint").alias("dry_hours"),
+        F.count_if(both).cast("bigint").alias("cells"),
+        F.avg(F.when(both, F.col("wm"))).alias("wet_mean"),
+        F.avg(F.when(both, F.col("dm"))).alias("dry_mean"))
+    return out.withColumn("lift", F.try_divide(F.col("wet_mean"), F.col("dry_mean")))

@@ -83,9 +83,7 @@ def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame)
     The new content of those partitions is checkpointed before the overwrite, so the
     table is never read and overwritten by the same job.
     """
-    current = spark.read.parquet(clean_table)
-    if "version_fetched_at" not in current.columns:
-        current = current.withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
+    current = _read_versioned(spark, clean_table)
     touched_ids = versions.select("trip_id").distinct()
     old_dates = current.join(touched_ids, "trip_id", "left_semi").select("start_date")
     new_dates = versions.select(F.to_date("trip_start").alias("start_date"))
@@ -98,7 +96,16 @@ def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame)
     fixed = cut_lineage(merged.select(*cols))
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("start_date").parquet(clean_table))
-    return spark.read.parquet(clean_table)
+    return _read_versioned(spark, clean_table)
+
+
+def _read_versioned(spark: SparkSession, clean_table: str) -> DataFrame:
+    """The cleaned trips table with its version column. Partitions that no merge
+    has rewritten have no such column, so schemas are merged and it reads as null."""
+    current = spark.read.option("mergeSchema", "true").parquet(clean_table)
+    if "version_fetched_at" not in current.columns:
+        current = current.withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
+    return current
 
 
 def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def reference_sql(name: str) -> str:
         weather_reports_clean=_text("weather_reports_clean"),
         weather_daily=_text("weather_daily"),
         census_tracts=_text("census_tracts"),
+        weather_hourly=_text("weather_hourly").format(weather_reports_clean=_text("weather_reports_clean")),
     )
 
 

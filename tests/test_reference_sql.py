@@ -28,6 +28,7 @@ JOBS = {
     "trip_weather_asof": demand.trip_weather_asof,
     "census_tracts": dimensions.census_tracts,
     "tract_income_demand_elasticity": inference.tract_income_demand_elasticity,
+    "weather_demand_lift": demand.weather_demand_lift,
 }
 
 
