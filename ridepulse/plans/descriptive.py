@@ -14,6 +14,7 @@ from ridepulse.functions.columns import (TIP_BAND_LABELS, airport_tract, hash_un
 from ridepulse.operators import aggregates as agg
 from ridepulse.operators import stats
 from ridepulse.operators.broadcast import broadcast_if_small
+from ridepulse.operators.ordering import with_row_index
 from ridepulse.plans import demand, dimensions
 from ridepulse.sources import pages, tables
 
@@ -194,16 +195,24 @@ def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.05, see
         "trip_id", "trip_start", "pu_zone", "fare", "trip_miles", "trip_total")
 
 
-def trip_listing_page(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 100) -> DataFrame:
+def trip_listing_page(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 100,
+                      top_k_max: int = 100_000) -> DataFrame:
     """One page of valid trips ordered by (trip_start, trip_id), with 1-based positions.
 
-    The top ``offset + n`` rows are taken with a bounded top-k (no global sort).
+    A shallow page (``offset + n`` at most ``top_k_max``) is a bounded top-k with no
+    global sort. A deeper page would make that heap too large for one task, so
+    positions come from the distributed row index instead and the page is a
+    filter on them.
     """
     trips = _valid(spark, data_dir, ["trip_start", "pu_zone", "fare"])
+    cols = ["trip_id", "trip_start", "pu_zone", "fare"]
     order = [F.asc("trip_start"), F.asc("trip_id")]
+    if offset + n > top_k_max:
+        idx = with_row_index(trips.select(*cols), [F.col("trip_start"), F.col("trip_id")], "position")
+        return (idx.where((F.col("position") > offset) & (F.col("position") <= offset + n))
+                .select(F.col("position").cast("bigint"), *cols))
     top = trips.orderBy(*order).limit(offset + n)
-    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
-                        "trip_id", "trip_start", "pu_zone", "fare")
+    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), *cols)
     return ranked.where(F.col("position") > offset)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ridepulse.operators.ordering import carry_forward, next_value, with_row_index
+from ridepulse.plans.descriptive import trip_listing_page
 
 
 def _ts(month, day, hour=0):
@@ -74,3 +75,11 @@ def test_row_index_is_dense_with_a_hot_value(spark):
     got = with_row_index(df, ["k", "id"], "pos", num_partitions=5).collect()
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     assert sorted((r["pos"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+def test_deep_listing_page_matches_the_top_k_page(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        shallow = trip_listing_page(spark, data_dir, offset=57, n=40).collect()
+        deep = trip_listing_page(spark, data_dir, offset=57, n=40, top_k_max=10).collect()
+        assert [tuple(r) for r in sorted(deep)] == [tuple(r) for r in sorted(shallow)]
+        assert [r["position"] for r in sorted(shallow)] == list(range(58, 98))
