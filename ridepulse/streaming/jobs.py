@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import (floor_hour, parse_local_time, plain_number, precip_flag,
                                          present_text)
+from ridepulse.operators.ordering import carry_forward
 from ridepulse.plans import ingest
 from ridepulse.sources import pages, schemas
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
@@ -188,11 +189,13 @@ def _weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         plain_number(F.col("hourly_dry_bulb_temp")).alias("temp_parsed"),
         F.coalesce(plain_number(F.col("hourly_wind_speed")), F.lit(0.0)).alias("wind"),
         F.coalesce(plain_number(F.col("hourly_precip")), F.lit(0.0)).alias("precip"))
-    # A batch of one station's reports is small: one ordered window per batch.
-    w = Window.orderBy("observed_at", "line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Carried forward month by month inside the batch; rows before the batch's first
+    # valid reading take the value carried over from earlier batches.
+    rows = carry_forward(rows, "temp_parsed", ["observed_at", "line_no"],
+                         F.trunc(F.col("observed_at"), "month"), "_filled")
     out = rows.select(
         "line_no", "observed_at",
-        F.coalesce(F.last("temp_parsed", ignorenulls=True).over(w), F.lit(carried).cast("double")).alias("temp"),
+        F.coalesce(F.col("_filled"), F.lit(carried).cast("double")).alias("temp"),
         "wind", "precip", precip_flag(F.col("precip")).alias("precip_flag")).withColumn("batch_id", F.lit(batch_id))
     overwrite_partitions(out, out_path, ["batch_id"])
     written = spark.read.parquet(out_path).where(F.col("batch_id") == batch_id)
