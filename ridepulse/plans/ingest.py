@@ -78,7 +78,8 @@ def apply_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
 
 def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame) -> DataFrame:
     """Merge latest valid versions into the cleaned trips table at ``clean_table``,
-    rewriting only the start_date partitions that change.
+    rewriting only the start_date partitions that change (the whole table only when
+    a correction empties a date).
 
     The new content of those partitions is checkpointed before the overwrite, so the
     table is never read and overwritten by the same job.
@@ -94,8 +95,16 @@ def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame)
             "pu_area", "do_area", "fare", "tip", "extra_charges", "trip_total", "shared_authorized",
             "trips_pooled", "pu_lat", "pu_lon", "do_lat", "do_lon", "version_fetched_at", "start_date"]
     fixed = cut_lineage(merged.select(*cols))
-    (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("start_date").parquet(clean_table))
+    emptied = dates.join(fixed.select("start_date").distinct(), "start_date", "left_anti").limit(1).count()
+    if emptied:
+        # A date whose last trip moved away has no rows to overwrite it with, so a
+        # dynamic overwrite would keep its old rows: rewrite the whole table instead.
+        untouched = current.join(dates, "start_date", "left_anti").select(*cols)
+        whole = cut_lineage(untouched.unionByName(fixed))
+        whole.write.mode("overwrite").partitionBy("start_date").parquet(clean_table)
+    else:
+        (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("start_date").parquet(clean_table))
     return _read_versioned(spark, clean_table)
 
 

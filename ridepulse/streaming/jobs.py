@@ -9,6 +9,7 @@ from ridepulse.functions.columns import (floor_hour, parse_local_time, plain_num
                                          present_text)
 from ridepulse.operators.ordering import carry_forward
 from ridepulse.plans import ingest
+from ridepulse.session import cut_lineage
 from ridepulse.sources import pages, schemas
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
 from ridepulse.streaming.state import (earlier_batches, file_source, overwrite_partitions, read_or_none,
@@ -149,7 +150,14 @@ def _pages_batch(batch: DataFrame, batch_id: int, root: str, base_path: str) ->
     keep = (current.join(dates, "start_date", "left_semi")
             .join(ids.select("trip_id"), "trip_id", "left_anti"))
     cols = [c for c in fresh.columns]
-    rewrite_partitions(keep.select(*cols).unionByName(fresh.select(*cols)), served_path, ["start_date"])
+    content = cut_lineage(keep.select(*cols).unionByName(fresh.select(*cols)))
+    if dates.join(content.select("start_date").distinct(), "start_date", "left_anti").limit(1).count():
+        # A date whose last trip moved away has no rows to replace it with, so the
+        # served table is rewritten whole rather than partition by partition.
+        whole = cut_lineage(current.join(dates, "start_date", "left_anti").select(*cols).unionByName(content))
+        whole.write.mode("overwrite").partitionBy("start_date").parquet(served_path)
+    else:
+        overwrite_partitions(content, served_path, ["start_date"])
     ids.unpersist()
 
 
