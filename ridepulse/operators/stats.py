@@ -99,29 +99,57 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
                                     F.col("outliers").cast("bigint"))
 
 
+def _pair_moments(k: int, shift: np.ndarray):
+    """Per Arrow batch, the pairwise-complete moment sums of k shifted columns:
+    counts, sums, sums of squares and cross products, flattened into one array."""
+    def run(batches):
+        acc = np.zeros((4, k, k))
+        seen = False
+        for b in batches:
+            x = b.to_numpy(dtype=float, na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            acc += np.stack([m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0])
+            seen = True
+        if seen:
+            yield pd.DataFrame({"part": [acc.ravel()]})
+    return run
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair (diagonal included) over rows where both are present.
 
-    One aggregation computes co-moments for each unordered pair; r is null with
-    fewer than two rows or a constant column.
+    Each Arrow batch reduces its rows to k-by-k moment sums with matrix products;
+    the sums are added up elementwise with map-side combining, so one pass reads the
+    data and only 4k² numbers per partition cross the shuffle. Values are shifted by
+    a sample value of each column first, which keeps the sums free of cancellation.
+    r is null with fewer than two rows or a constant column.
     """
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, sxy = F.col(f"n_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        sxx, syy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-        for a, b in ({(i, j), (j, i)}):
-            structs.append(F.struct(F.lit(cols[a]).alias("x"), F.lit(cols[b]).alias("y"),
-                                    r.alias("corr"), n.cast("bigint").alias("n")))
-    return wide.select(F.inline(F.array(*structs)))
+    spark = df.sparkSession
+    k = len(cols)
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    first = vals.limit(10_000).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]).first()
+    shift = np.array([(first[c] if first is not None and first[c] is not None else 0.0) for c in cols])
+    parts = vals.mapInPandas(_pair_moments(k, shift), "part array<double>")
+    sums = (parts.select(F.posexplode("part").alias("idx", "v")).groupBy("idx")
+            .agg(F.sum("v").alias("v")).collect())
+    acc = np.zeros(4 * k * k)
+    for r in sums:
+        acc[r["idx"]] = r["v"]
+    n, sx, sxx, sxy = acc.reshape(4, k, k)
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            nij = int(round(n[i, j]))
+            r = None
+            if nij >= 2:
+                vi = sxx[i, j] - sx[i, j] ** 2 / nij
+                vj = sxx[j, i] - sx[j, i] ** 2 / nij
+                c = sxy[i, j] - sx[i, j] * sx[j, i] / nij
+                if vi > 1e-12 * max(sxx[i, j], 1e-300) and vj > 1e-12 * max(sxx[j, i], 1e-300):
+                    r = float(min(1.0, max(-1.0, c / math.sqrt(vi * vj))))
+            rows.append((cols[i], cols[j], r, nij))
+    return spark.createDataFrame(rows, "x string, y string, corr double, n bigint")
 
 
 def two_proportion_z(df: DataFrame, group: Column, flag: Column) -> DataFrame:
