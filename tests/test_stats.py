@@ -151,3 +151,16 @@ def test_bootstrap_intervals_are_reproducible_and_bracket_the_mean(spark):
     one = spark.createDataFrame([(4.0,)] * 30, "v double")
     c = stats.bootstrap_mean_ci(one, "v", reps=50, seed="3").first()
     assert (c["lo"], c["mean"], c["hi"]) == (4.0, 4.0, 4.0)
+
+
+def test_corr_matrix_constant_empty_and_offset_columns(spark):
+    x = RNG.normal(0, 1, 500)
+    # A column around 1e9 with unit spread: naive raw sums would cancel.
+    big = 1e9 + x + RNG.normal(0, 0.1, 500)
+    rows = [(float(a), float(b), 5.0, None) for a, b in zip(x, big)]
+    df = spark.createDataFrame(rows, "x double, big double, flat double, empty double").repartition(3)
+    got = {(r["x"], r["y"]): r for r in stats.corr_matrix(df, ["x", "big", "flat", "empty"]).collect()}
+    assert len(got) == 16
+    assert got[("x", "big")]["corr"] == pytest.approx(np.corrcoef(x, big)[0, 1], rel=1e-6)
+    assert got[("x", "flat")]["corr"] is None and got[("x", "flat")]["n"] == 500
+    assert got[("x", "empty")]["corr"] is None and got[("x", "empty")]["n"] == 0
