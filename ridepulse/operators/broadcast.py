@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse import config
+from ridepulse.session import cut_lineage
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The side is cached and counted once; the count proves the bound and the join
-    then reads the cached rows. Beyond the bound the side is left to an ordinary
-    shuffle join.
+    The side is written once to the shared checkpoint folder and counted there; the count
+    proves the bound and the join reads the written rows, so nothing stays cached. Beyond the
+    bound the side is left to an ordinary shuffle join.
     """
-    cached = df.persist()
-    return F.broadcast(cached) if cached.limit(max_rows + 1).count() <= max_rows else cached
+    written = cut_lineage(df)
+    return F.broadcast(written) if written.count() <= max_rows else written
