@@ -6,7 +6,7 @@ source takes every document once and repeats those below the threshold. A larger
 all that a smaller one took, and a rerun takes the same documents.
 
 The threshold comes from histograms, not from sorting: words are summed by source and the first
-16 bits of the hash, and only the one bucket that the target falls into is split again.
+12 bits of the hash, and only the one bucket that the target falls into is split again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.session import cut_lineage
 
-DIGITS, BITS = 3, 16  # three steps of 16 bits; the hash has 48
+DIGITS, BITS = 4, 12  # four steps of 12 bits; the hash has 48
 
 
 def word_count(text: Column | str) -> Column:
