@@ -47,10 +47,9 @@ class BytePairCodec:
         vocab, symbols = spec["model"]["vocab"], byte_symbols()
         self.strings: dict[int, bytes] = {i: bytes(symbols[c] for c in s) for s, i in vocab.items()}
         self.byte_ids = [vocab[c] for c, _ in sorted(symbols.items(), key=lambda x: x[1])]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+        pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
+        self.ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [vocab[left + right] for left, right in pairs]  # by rank
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.strings |= {i: s.encode() for s, i in self.special.items()}
         self._start()
@@ -58,8 +57,8 @@ class BytePairCodec:
     def _start(self) -> None:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
-        self._pieces = Memo(self._encode_piece, 200_000)
-        self._words = Memo(self._encode_word)
+        self._pieces = Memo(self._encode_piece)
+        self._words = Memo(self._encode_word, 1_000_000)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -70,23 +69,25 @@ class BytePairCodec:
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        ids, merges = [self.byte_ids[b] for b in piece], self.merges
+        ids, rank_of, merged = [self.byte_ids[b] for b in piece], self.ranks.get, self.merged
         n = len(ids)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        queue = [(m[0], i, m[1]) for i in range(n - 1) if (m := merges.get((ids[i], ids[i + 1])))]
+        # A queue entry is a rank and a place in one integer: the lowest rank first, then the leftmost.
+        queue = [rank * n + i for i, rank in enumerate(map(rank_of, zip(ids, ids[1:]))) if rank is not None]
         heapq.heapify(queue)
         while queue:
-            _, i, merged = heapq.heappop(queue)
-            j = after[i]
-            if ids[i] < 0 or j < 0 or merges.get((ids[i], ids[j]), (0, -1))[1] != merged:
+            rank, i = divmod(heapq.heappop(queue), n)
+            j, new = after[i], merged[rank]
+            if ids[i] < 0 or j < 0 or (now := rank_of((ids[i], ids[j]))) is None or merged[now] != new:
                 continue  # stale: a neighbour was merged since this entry was queued
-            ids[i], ids[j], after[i] = merged, -1, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-                if m := merges.get((merged, ids[after[i]])):
-                    heapq.heappush(queue, (m[0], i, m[1]))
-            if before[i] >= 0 and (m := merges.get((ids[before[i]], merged))):
-                heapq.heappush(queue, (m[0], before[i], m[1]))
+            k, h = after[j], before[i]
+            ids[i], ids[j], after[i] = new, -1, k
+            if k >= 0:
+                before[k] = i
+                if (rank := rank_of((new, ids[k]))) is not None:
+                    heapq.heappush(queue, rank * n + i)
+            if h >= 0 and (rank := rank_of((ids[h], new))) is not None:
+                heapq.heappush(queue, rank * n + h)
         return [i for i in ids if i >= 0]
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -94,9 +95,13 @@ class BytePairCodec:
 
     def _encode_word(self, word: str) -> bytes | None:
         """A word after one space; None where the space may belong to a longer run."""
+        if word.isalpha():  # one pre-token
+            return self._encode_piece(" " + word)
         if not word or word[0].isspace():
             return None
-        return b"".join(map(self._pieces.__getitem__, PRE_TOKEN.findall(" " + word)))
+        first, *rest = PRE_TOKEN.findall(" " + word)
+        start = self._words[first[1:]] if first[1:].isalpha() else self._pieces[first]
+        return start + b"".join(map(self._pieces.__getitem__, rest))
 
     def encode_ordinary(self, text: str) -> bytes:
         """Ids as packed 32-bit integers; special tokens' strings count as ordinary text.

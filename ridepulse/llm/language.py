@@ -61,7 +61,7 @@ class LanguageModel:
         # Scores of the chunks of text seen so far, one row each; the memo maps a chunk to its row.
         self._room = max(1_000, min(400_000, 8_000_000 // max(1, len(self.languages))))
         self._scores = np.zeros((self._room + 1, len(self.languages)), np.float32)
-        self._rows = Memo(self._row, self._room + 1)
+        self._rows = Memo(self._row, None)
         self._long = np.zeros(len(self.languages))
 
     def __getstate__(self) -> dict:

@@ -32,7 +32,7 @@ class WordIds:
 
     def __init__(self, limit: int = 400_000):
         self.limit, self.hashes = limit, np.zeros(limit, np.uint64)
-        self.ids = Memo(self._number, limit + 1, 1 << 40)
+        self.ids = Memo(self._number, None, 1 << 40)
 
     def _number(self, word: bytes) -> int:
         self.hashes[len(self.ids)] = xxhash.xxh64_intdigest(word)
