@@ -115,6 +115,14 @@ class BytePairCodec:
             return b"".join(map(self._pieces.__getitem__, PRE_TOKEN.findall(text)))
         return b"".join(map(self._pieces.__getitem__, PRE_TOKEN.findall(first))) + b"".join(coded)
 
+    def count_ordinary(self, text: str) -> int:
+        return len(self.encode_ordinary(text)) // 4
+
+    def count_after_space(self, words: list[str]) -> np.ndarray | None:
+        """Tokens of each word after one space; None if a space belongs to a longer run of white space."""
+        coded = list(map(self._words.__getitem__, words))
+        return None if None in coded else np.fromiter(map(len, coded), np.int32, len(coded)) // 4
+
     def encode_packed(self, text: str) -> bytes:
         """Ids as packed 32-bit integers; special tokens' strings become their ids."""
         if not self._special or not any(s in text for s in self.special):

@@ -22,21 +22,23 @@ EDIT = "array<struct<start: int, length: int, replacement: string>>"
 TREE = "struct<text: string, chars: binary, tokens: binary>"
 
 
-def pieces_of(text: str) -> list[str]:
-    """Cut a text at every place where a pre-token must start."""
+def piece_counts(text: str, codec: BytePairCodec) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and tokens of each piece of a text."""
     first, *words = text.split(" ")
-    if all(word and not word[0].isspace() for word in words):
-        return [first, *(" " + word for word in words)]
+    counts = codec.count_after_space(words)
+    if counts is not None:
+        chars = np.fromiter(map(len, words), np.int32, len(words)) + np.int32(1)
+        return np.append(np.int32(len(first)), chars), np.append(np.int32(codec.count_ordinary(first)), counts)
     cuts = [0, *(m.start() for m in STARTS.finditer(text) if m.start()), len(text)]
-    return [text[a:b] for a, b in zip(cuts, cuts[1:])] or [""]
+    return (np.diff(cuts).astype(np.int32),
+            np.array([codec.count_ordinary(text[a:b]) for a, b in zip(cuts, cuts[1:])], np.int32))
 
 
 class TokenTree:
-    """Characters and tokens of a text, by piece. ``encoded`` counts the characters encoded by edits."""
+    """A text with its characters and tokens by piece. ``encoded`` counts the characters encoded by edits."""
 
     def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray, codec: BytePairCodec):
-        ends = np.cumsum(chars).tolist()
-        self.pieces, self.codec, self.encoded = [text[a:b] for a, b in zip([0, *ends], ends)], codec, 0
+        self.text, self.codec, self.encoded, self.leaves = text, codec, 0, len(chars)
         self.size = 1 << max(0, len(chars) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)  # node i has children 2i and 2i+1
         self.sums[self.size:self.size + len(chars)] = np.stack([chars, tokens], axis=1)
@@ -63,42 +65,30 @@ class TokenTree:
                 node += 1
         return node - self.size, before
 
-    @property
-    def length(self) -> int:
-        return int(self.sums[1, 0])
-
     @property
     def tokens(self) -> int:
         return int(self.sums[1, 1])
 
-    @property
-    def text(self) -> str:
-        return "".join(self.pieces)
-
     def edit(self, start: int, length: int, replacement: str) -> None:
         """Replace ``length`` characters from ``start``; positions beyond the text are moved to its end."""
-        start = min(max(start, 0), self.length)
-        end = min(start + max(length, 0), self.length)
-        if not self.length:
-            first, before, last = 0, 0, 0
-        else:
-            # A piece starts at a space and the character after it: both must lie before the edit.
-            first, before = self._find(max(start - 2, 0))
-            last = max(first, self._find(max(end - 1, 0))[0])
-        old = "".join(self.pieces[first:last + 1])
-        new = old[:start - before] + replacement + old[end - before:]
-        self.pieces[first:last + 1] = [new] + [""] * (last - first)
+        start = min(max(start, 0), len(self.text))
+        end = min(start + max(length, 0), len(self.text))
+        # A piece starts at a space and the character after it: both must lie before the edit.
+        first, left = self._find(max(start - 2, 0)) if self.text else (0, 0)
+        last, before_last = self._find(max(end - 1, 0)) if self.text else (0, 0)
+        right = before_last + int(self.sums[self.size + last, 0])
+        touched = self.text[left:start] + replacement + self.text[end:right]
+        self.text = self.text[:start] + replacement + self.text[end:]
         self.sums[self.size + first:self.size + last + 1] = 0
-        self.sums[self.size + first] = len(new), len(self.codec.encode_ordinary(new)) // 4
-        self.encoded += len(new)
+        self.sums[self.size + first] = len(touched), self.codec.count_ordinary(touched)
+        self.encoded += len(touched)
         self._add_up(first, last)
 
 
-def piece_counts(text: str, codec: BytePairCodec) -> tuple[np.ndarray, np.ndarray]:
-    """Characters and tokens of each piece of a text."""
-    pieces = pieces_of(text)
-    return (np.fromiter(map(len, pieces), np.int32, len(pieces)),
-            np.fromiter((len(codec.encode_ordinary(p)) // 4 for p in pieces), np.int32, len(pieces)))
+def _trees(rows: list[tuple[str, bytes, bytes]]) -> pa.Array:
+    columns = zip(*rows) if rows else [()] * 3
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.binary(), pa.binary()])],
+                                      ["text", "chars", "tokens"])
 
 
 def index_tokens(docs: DataFrame, codec: BytePairCodec, *keep: str) -> DataFrame:
@@ -111,41 +101,39 @@ def index_tokens(docs: DataFrame, codec: BytePairCodec, *keep: str) -> DataFrame
 
     @F.arrow_udf(TREE)
     def index(texts: pa.Array) -> pa.Array:
-        texts = [t or "" for t in texts.to_pylist()]
-        counts = [[c.tobytes() for c in piece_counts(t, shared())] for t in texts]
-        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array([c[0] for c in counts], pa.binary()),
-                                           pa.array([c[1] for c in counts], pa.binary())], ["text", "chars", "tokens"])
+        whole = (t.as_py() or "" for t in texts)
+        return _trees([(t, *(c.tobytes() for c in piece_counts(t, shared()))) for t in whole])
 
     return docs.select("doc_id", index("text").alias("tree"), *keep)
 
 
-def edit_documents(indexed: DataFrame, codec: BytePairCodec) -> DataFrame:
+def edit_documents(indexed: DataFrame, codec: BytePairCodec, keep_trees: bool = True) -> DataFrame:
     """Apply each row's ``edits`` to its ``tree`` and count its tokens.
 
     ``edits`` is an array of (start, length, replacement) in characters, applied in order, each to the
     text that the one before it left. Null edits, or an edit with a null start, change nothing; a
     null length is 0 and a null replacement empty. Returns ``doc_id``, ``tokens_before``,
-    ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and the new ``tree``.
+    ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and, with
+    ``keep_trees``, the new ``tree`` for the next round.
     """
     shared = share(indexed.sparkSession, codec)
-    columns = {"tokens_before": pa.int64(), "tokens_after": pa.int64(), "n_edits": pa.int64(), "encoded_chars": pa.int64()}
+    counts = ("tokens_before", "tokens_after", "n_edits", "encoded_chars")
 
-    @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in columns) + f", tree: {TREE}>")
+    @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in counts) + (f", tree: {TREE}>" if keep_trees else ">"))
     def apply(trees: pa.Array, edits: pa.Array) -> pa.Array:
-        rows, texts, chars, tokens = [], [], [], []
-        for tree, changes in zip(trees.to_pylist(), edits.to_pylist()):
-            own = TokenTree(tree["text"], *(np.frombuffer(tree[c], np.int32) for c in ("chars", "tokens")), shared())
-            before, changes = own.tokens, [e for e in changes or () if e and e["start"] is not None]
+        rows, kept = [], []
+        for tree, changes in zip(trees, edits):  # one at a time: the texts of a batch are large
+            own = TokenTree(tree["text"].as_py(), *(np.frombuffer(tree[c].as_py(), np.int32) for c in ("chars", "tokens")), shared())
+            before, changes = own.tokens, [e for e in changes.as_py() or () if e and e["start"] is not None]
             for e in changes:
                 own.edit(e["start"], e["length"] or 0, e["replacement"] or "")
             rows.append((before, own.tokens, len(changes), own.encoded))
-            leaves = own.sums[own.size:own.size + len(own.pieces)].astype(np.int32)
-            texts.append(own.text)
-            chars.append(leaves[:, 0].tobytes())
-            tokens.append(leaves[:, 1].tobytes())
-        new = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(chars, pa.binary()), pa.array(tokens, pa.binary())],
-                                         ["text", "chars", "tokens"])
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)] + [new],
-                                          [*columns, "tree"])
+            if keep_trees:
+                leaves = own.sums[own.size:own.size + own.leaves].astype(np.int32)
+                kept.append((own.text, leaves[:, 0].tobytes(), leaves[:, 1].tobytes()))
+        columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * len(counts))]
+        if keep_trees:
+            columns.append(_trees(kept))
+        return pa.StructArray.from_arrays(columns, [*counts, "tree"][:len(columns)])
 
     return indexed.select("doc_id", apply("tree", F.col("edits").cast(EDIT)).alias("_r")).select("doc_id", "_r.*")
