@@ -107,8 +107,9 @@ def index_tokens(docs: DataFrame, codec: BytePairCodec, *keep: str) -> DataFrame
     return docs.select("doc_id", index("text").alias("tree"), *keep)
 
 
-def edit_documents(indexed: DataFrame, codec: BytePairCodec, keep_trees: bool = True) -> DataFrame:
-    """Apply each row's ``edits`` to its ``tree`` and count its tokens.
+def edit_documents(docs: DataFrame, codec: BytePairCodec, keep_trees: bool = True) -> DataFrame:
+    """Apply each row's ``edits`` to its ``tree`` and count its tokens; without that column, a tree of
+    its ``text`` is made first.
 
     ``edits`` is an array of (start, length, replacement) in characters, applied in order, each to the
     text that the one before it left. Null edits, or an edit with a null start, change nothing; a
@@ -116,14 +117,17 @@ def edit_documents(indexed: DataFrame, codec: BytePairCodec, keep_trees: bool =
     ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and, with
     ``keep_trees``, the new ``tree`` for the next round.
     """
-    shared = share(indexed.sparkSession, codec)
+    shared, indexed = share(docs.sparkSession, codec), "tree" in docs.columns
     counts = ("tokens_before", "tokens_after", "n_edits", "encoded_chars")
 
+    def stored(tree: pa.StructScalar) -> TokenTree:
+        return TokenTree(tree["text"].as_py(), *(np.frombuffer(tree[c].as_py(), np.int32) for c in ("chars", "tokens")), shared())
+
     @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in counts) + (f", tree: {TREE}>" if keep_trees else ">"))
     def apply(trees: pa.Array, edits: pa.Array) -> pa.Array:
         rows, kept = [], []
         for tree, changes in zip(trees, edits):  # one at a time: the texts of a batch are large
-            own = TokenTree(tree["text"].as_py(), *(np.frombuffer(tree[c].as_py(), np.int32) for c in ("chars", "tokens")), shared())
+            own = stored(tree) if indexed else TokenTree.of(tree.as_py() or "", shared())
             before, changes = own.tokens, [e for e in changes.as_py() or () if e and e["start"] is not None]
             for e in changes:
                 own.edit(e["start"], e["length"] or 0, e["replacement"] or "")
@@ -136,4 +140,4 @@ def edit_documents(indexed: DataFrame, codec: BytePairCodec, keep_trees: bool =
             columns.append(_trees(kept))
         return pa.StructArray.from_arrays(columns, [*counts, "tree"][:len(columns)])
 
-    return indexed.select("doc_id", apply("tree", F.col("edits").cast(EDIT)).alias("_r")).select("doc_id", "_r.*")
+    return docs.select("doc_id", apply("tree" if indexed else "text", F.col("edits").cast(EDIT)).alias("_r")).select("doc_id", "_r.*")
