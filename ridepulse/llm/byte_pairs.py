@@ -58,7 +58,7 @@ class BytePairCodec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self._pieces = Memo(self._encode_piece)
-        self._words = Memo(self._encode_word, 1_000_000)
+        self._words = Memo(self._encode_word, 600_000)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -150,10 +150,11 @@ def encode_column(spark: SparkSession, codec: BytePairCodec, text: Column | str)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [shared().encode_packed(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        ids, ends = bytearray(), [0]
+        for text in texts:  # one at a time: the texts of a batch are large
+            ids += shared().encode_packed(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return encode(text)
 

@@ -37,24 +37,19 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, dict[str, int]], totals: dict[str, int], longest: int = 5):
         self.languages, self.longest = sorted(totals), longest
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(column)))
-        words = {}
-        for word, by_lang in counts.items():
-            n = np.zeros(len(column))
-            for lang, k in by_lang.items():
-                n[column[lang]] = k
-            words[word] = n
-            for size in range(1, longest + 1):
-                for gram in self._grams(word, size):
-                    grams[gram] += n
+        seen = np.array([[by_lang.get(lang, 0) for lang in self.languages] for by_lang in counts.values()], float)
+        seen = seen.reshape(len(counts), len(self.languages))
         size = np.array([totals[lang] for lang in self.languages], float)
-        self.words = {w: np.log((n + 0.5) / (size + 0.5 * len(words))).astype(np.float32) for w, n in words.items()}
-        by_size = defaultdict(lambda: np.zeros(len(column)))
-        for gram, n in grams.items():
-            by_size[len(gram)] += n
-        self.grams = {g: np.log((n + 0.5) / (by_size[len(g)] + 0.5 * len(grams))).astype(np.float32)
-                      for g, n in grams.items()}
+        self.words = {word: i for i, word in enumerate(counts)}  # rows of word_scores
+        self.word_scores = np.log((seen + 0.5) / (size + 0.5 * len(counts))).astype(np.float32)
+        self.grams: dict[str, int] = {}  # rows of gram_scores
+        places = [(self.grams.setdefault(gram, len(self.grams)), i) for word, i in self.words.items()
+                  for n in range(1, longest + 1) for gram in self._grams(word, n)]
+        gram, word = np.array(places, np.int32).reshape(-1, 2).T
+        found = np.stack([np.bincount(gram, column[word], len(self.grams)) for column in seen.T], axis=1) if places else seen
+        length = np.array(list(map(len, self.grams)), int)
+        by_length = np.array([found[length == n].sum(0) for n in range(longest + 1)])
+        self.gram_scores = np.log((found + 0.5) / (by_length[length] + 0.5 * len(found))).astype(np.float32)
         self._start()
 
     def _start(self) -> None:
@@ -79,10 +74,10 @@ class LanguageModel:
     def score_word(self, word: str) -> np.ndarray:
         """Log frequency per language of a known word, else the mean over its longest known n-grams."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.word_scores[known]
         for size in range(self.longest, 0, -1):
             if found := [self.grams[g] for g in self._grams(word, size) if g in self.grams]:
-                return np.mean(found, axis=0)
+                return self.gram_scores[found].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
     def _row(self, chunk: str) -> int:
@@ -128,8 +123,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     seen: dict[str, Counter] = defaultdict(Counter)
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            seen[lang].update(text.split())
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            seen[lang].update(text.as_py().split())
         if sum(map(len, seen.values())) > 300_000:
             yield drain()
     yield drain()
@@ -159,7 +154,7 @@ def language_column(spark: SparkSession, model: LanguageModel, text: Column | st
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared().predict(t) for t in texts.to_pylist()]
+        found = [shared().predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 

@@ -60,8 +60,8 @@ def count_grams(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, found = WordIds(), np.zeros((2, buckets), np.int64)
         for batch in batches:
-            for text, good in zip(batch["text"].to_pylist(), batch["good"].to_pylist()):
-                n = np.bincount(grams(words.of(text.split())[1], buckets), minlength=buckets) if text.split() else 0
+            for text, good in zip(batch["text"], batch["good"].to_pylist()):
+                n = np.bincount(grams(words.of(text.as_py().split())[1], buckets), minlength=buckets)
                 found[0] += n
                 if good:
                     found[1] += n
@@ -133,11 +133,12 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, rules: QualityRules = Qua
         ratio, numbers = shared.value, WordIds()
         for texts in batches:
             rows = []
-            for text in texts.to_pylist():
-                words = (text or b"").split()
+            for text in texts:
+                text = text.as_py() or b""
+                words = text.split()
                 ids, hashes = numbers.of(words)
                 score = float(ratio[grams(hashes, len(ratio))].mean()) if words else 0.0
-                rows.append((*surface(text or b"", words, ids), score))
+                rows.append((*surface(text, words, ids), score))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.float64())],
                                              [*COUNTS, "score"])

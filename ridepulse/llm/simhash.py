@@ -54,7 +54,7 @@ def fingerprint_column(text: Column | str, shingle: int = 3, seed: int = 42) ->
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([of(t) for t in texts.to_pylist()], np.uint64).view(np.int64))
+        return pa.array(np.array([of(t.as_py()) for t in texts], np.uint64).view(np.int64))
 
     return fingerprints(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
