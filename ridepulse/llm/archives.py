@@ -141,9 +141,8 @@ def with_revisits(records: DataFrame, latest: Column, min_bytes: int = 1_000) ->
                 .where("n > 1").select("payload_digest", F.col("last.record_id").alias("original")))
     revisit = F.col("original").isNotNull() & (F.col("original") != F.col("record_id")) & (F.octet_length("payload") >= min_bytes)
     return (records.join(broadcast_if_small(repeated), "payload_digest", "left")
-            .withColumn("refers_to", F.when(revisit, F.col("original")))
-            .withColumn("payload", F.when(~revisit, F.col("payload")))
-            .withColumn("record_type", F.when(revisit, "revisit").otherwise(F.col("record_type"))).drop("original"))
+            .withColumns({"refers_to": F.when(revisit, F.col("original")), "payload": F.when(~revisit, F.col("payload")),
+                          "record_type": F.when(revisit, "revisit").otherwise(F.col("record_type"))}).drop("original"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:

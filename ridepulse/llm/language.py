@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.llm.memo import Memo
 from ridepulse.llm.sharing import share
+from ridepulse.session import cut_lineage
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -133,15 +134,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_language_model(labelled: DataFrame, max_words: int = 50_000) -> LanguageModel:
     """Learn from every row of ``labelled`` that has both ``text`` and ``lang``.
 
-    All words are counted; the ``max_words`` most frequent ones (ties in alphabetical order)
-    make up the model, which bounds what reaches the driver and the executors.
+    All words are counted. The model keeps those above the lowest frequency that no more than
+    ``max_words`` words reach, which bounds what goes to the driver and the executors. Frequencies are
+    told apart in steps of a sixteenth of a doubling.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = (rows.mapInArrow(_count_words, "lang string, word string, n long")
-              .groupBy("word", "lang").agg(F.sum("n").alias("n")))
-    by_word = counts.groupBy("word").agg(F.sum("n").alias("total"),
-                                         F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    top = by_word.orderBy(F.desc("total"), "word").limit(max_words).collect()
+    words = cut_lineage(
+        rows.mapInArrow(_count_words, "lang string, word string, n long")
+        .groupBy("word", "lang").agg(F.sum("n").alias("n"))
+        .groupBy("word").agg(F.floor(16 * F.log2(F.sum("n"))).alias("step"),
+                             F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")))
+    lowest, kept = None, 0
+    for step, count in sorted(words.groupBy("step").count().collect(), reverse=True):
+        kept += count
+        if kept > max_words:
+            break
+        lowest = step
+    top = words.where(F.col("step") >= F.lit(lowest)).orderBy("word").collect() if lowest is not None else []
     totals: Counter = Counter()
     for row in top:
         totals.update(row["by_lang"])

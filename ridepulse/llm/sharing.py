@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable
 from typing import TypeVar
@@ -23,6 +24,7 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
     def get() -> T:
         held = vars(packed)
         if "unpacked" not in held:
+            gc.collect()  # what earlier jobs shared may be large, and is freed only now
             held["unpacked"] = pickle.loads(packed.value)
         return held["unpacked"]
 

@@ -44,19 +44,26 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _shrink(level: DataFrame, parent: Column) -> DataFrame:
-    """Add the beta posterior ``bad_a``, ``bad_b`` to rows with ``bad`` of ``n`` pages and a prior share ``parent``.
+def _strength(level: DataFrame) -> float:
+    """How many pages the prior share ``prior`` is worth to rows with ``bad`` of ``n`` pages.
 
     With prior strength k the variance of ``bad`` is n p (1-p) (1 + (n-1) / (k+1)); k comes from
     matching the sum of squared deviations, within 1 to 10,000 pages.
     """
-    p = F.least(F.greatest(parent, F.lit(1e-6)), F.lit(1 - 1e-6))
-    chance = F.col("n") * p * (1 - p)
-    excess, spread = level.agg(F.sum(F.pow(F.col("bad") - F.col("n") * p, 2) - chance), F.sum(chance * (F.col("n") - 1))).first()
+    chance = F.col("n") * F.col("prior") * (1 - F.col("prior"))
+    excess, spread = level.agg(F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - chance),
+                               F.sum(chance * (F.col("n") - 1))).first()
     overlap = max(excess / spread, 1e-4) if spread else 1e-4
-    strength = max(1.0, 1 / overlap - 1)
-    return (level.withColumn("bad_a", F.col("bad") + strength * p)
-            .withColumn("bad_b", F.col("n") - F.col("bad") + strength * (1 - p)))
+    return max(1.0, 1 / overlap - 1)
+
+
+def _with_prior(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Give each member the posterior share of its group without the member's own pages as ``prior``."""
+    strength = _strength(groups)
+    others = groups.select(key, F.col("n").alias("_n"), F.col("bad").alias("_bad"), F.col("prior").alias("_prior"))
+    return (members.join(others, key)
+            .withColumn("prior", (F.col("_bad") - F.col("bad") + strength * F.col("_prior")) / (F.col("_n") - F.col("n") + strength))
+            .drop("_n", "_bad", "_prior"))
 
 
 def host_reputation(outcomes: DataFrame, bound_sd: float = 1.645) -> DataFrame:
@@ -71,16 +78,16 @@ def host_reputation(outcomes: DataFrame, bound_sd: float = 1.645) -> DataFrame:
                         .withColumn("suffix", F.substring_index("host", ".", -1)))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     n, bad = hosts.agg(*sums).first()
-    overall = F.lit((bad or 0) / n if n else 0.0)
-    share = F.col("bad_a") / (F.col("bad_a") + F.col("bad_b"))
-    suffixes = _shrink(hosts.groupBy("suffix").agg(*sums), overall).select("suffix", share.alias("of_suffix"))
-    domains = (_shrink(hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes, "suffix"), F.col("of_suffix"))
-               .select("domain", share.alias("of_domain")))
-    total = F.col("bad_a") + F.col("bad_b")
-    deviation = F.sqrt(F.col("bad_a") * F.col("bad_b") / (total * total * (total + 1)))
-    return (_shrink(hosts.join(domains, "domain"), F.col("of_domain"))
-            .select("host", "n", "bad", share.alias("bad_share"), (share - bound_sd * deviation).alias("lower_bound"),
-                    overall.alias("overall")))
+    overall = F.lit(((bad or 0) + 1) / ((n or 0) + 2))  # between 0 and 1 even when all pages agree
+    suffixes = hosts.groupBy("suffix").agg(*sums).withColumn("prior", overall)
+    domains = _with_prior(hosts.groupBy("domain", "suffix").agg(*sums), suffixes, "suffix")
+    judged = _with_prior(hosts, domains, "domain")
+    strength = _strength(judged)
+    a = F.col("bad") + strength * F.col("prior")
+    b = F.col("n") - F.col("bad") + strength * (1 - F.col("prior"))
+    share, deviation = a / (a + b), F.sqrt(a * b / (a + b + 1)) / (a + b)
+    return judged.select("host", "n", "bad", share.alias("bad_share"), (share - bound_sd * deviation).alias("lower_bound"),
+                         overall.alias("overall"))
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule]) -> DataFrame:
