@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.memo import Memo
-from ridepulse.llm.sharing import share
+from ridepulse.llm.sharing import limit_batches, share
 
 # How byte-level BPE cuts a text before merging: English contractions, then runs of letters,
 # digits or other marks with at most one leading space, then white space.
@@ -146,6 +146,7 @@ def load_codec(path: str) -> BytePairCodec:
 
 def encode_column(spark: SparkSession, codec: BytePairCodec, text: Column | str) -> Column:
     """``array<int>``: the token ids of ``text``. A null text has no tokens."""
+    limit_batches(spark)
     shared = share(spark, codec)
 
     @F.arrow_udf("array<int>")
@@ -161,6 +162,7 @@ def encode_column(spark: SparkSession, codec: BytePairCodec, text: Column | str)
 
 def decode_column(spark: SparkSession, codec: BytePairCodec, ids: Column | str) -> Column:
     """The text of an array of token ids; null for a null array."""
+    limit_batches(spark)
     shared = share(spark, codec)
 
     @F.arrow_udf("string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm.memo import Memo
-from ridepulse.llm.sharing import share
+from ridepulse.llm.sharing import limit_batches, share
 from ridepulse.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -138,6 +138,7 @@ def train_language_model(labelled: DataFrame, max_words: int = 50_000) -> Langua
     ``max_words`` words reach, which bounds what goes to the driver and the executors. Frequencies are
     told apart in steps of a sixteenth of a doubling.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     words = cut_lineage(
         rows.mapInArrow(_count_words, "lang string, word string, n long")
@@ -159,6 +160,7 @@ def train_language_model(labelled: DataFrame, max_words: int = 50_000) -> Langua
 
 def language_column(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
     """``struct<lang_pred, score>`` for a text column."""
+    limit_batches(spark)
     shared = share(spark, model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.memo import Memo
+from ridepulse.llm.sharing import limit_batches
 from ridepulse.operators.broadcast import broadcast_if_small
 
 SYMBOLS = b"#*$%&|<>"
@@ -69,6 +70,7 @@ def count_grams(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16) -
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[0][some]), pa.array(found[1][some])],
                                          names=["bucket", "raw", "good"])
 
+    limit_batches(corpus.sparkSession)
     marks = broadcast_if_small(trusted.select("doc_id").distinct().withColumn("good", F.lit(True)))
     texts = (corpus.select("doc_id", F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
              .join(marks, "doc_id", "left").select("text", "good"))
@@ -126,6 +128,7 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, rules: QualityRules = Qua
     A null, empty or blank text has no words: its counts and score are 0 and the base rules fail it.
     Columns other than ``doc_id`` and ``text`` are ignored; repeated rows get equal verdicts.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in COUNTS) + ", score: double>")

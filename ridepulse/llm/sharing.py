@@ -1,4 +1,4 @@
-"""Broadcast an object whose class executors need not be able to import."""
+"""What jobs with Python tasks over texts share: broadcast objects and the size of their batches."""
 
 from __future__ import annotations
 
@@ -29,3 +29,14 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
         return held["unpacked"]
 
     return get
+
+
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand at most this many rows at once to Python tasks, from now on in this session.
+
+    Spark's default of 10,000 suits numbers. As many texts, held by Spark and by Python, would take
+    hundreds of megabytes in every task.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import connected_components
+from ridepulse.llm.sharing import limit_batches
 from ridepulse.session import cut_lineage
 
 MAX_BITS = 3
@@ -150,6 +151,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
+    limit_batches(docs.sparkSession)
     prints = cut_lineage(docs.select("doc_id", fingerprint_column("text", shingle).alias("print")))
     groups = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     links = (groups.where("first_id IS NOT NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.byte_pairs import BytePairCodec
-from ridepulse.llm.sharing import share
+from ridepulse.llm.sharing import limit_batches, share
 
 STARTS = regex.compile(r" (?=\S)")
 EDIT = "array<struct<start: int, length: int, replacement: string>>"
@@ -97,6 +97,7 @@ def index_tokens(docs: DataFrame, codec: BytePairCodec, *keep: str) -> DataFrame
     Write the result to keep it between rounds of edits. A null text is empty. Strings of special
     tokens count as ordinary text.
     """
+    limit_batches(docs.sparkSession)
     shared = share(docs.sparkSession, codec)
 
     @F.arrow_udf(TREE)
@@ -117,6 +118,7 @@ def edit_documents(docs: DataFrame, codec: BytePairCodec, keep_trees: bool = Tru
     ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and, with
     ``keep_trees``, the new ``tree`` for the next round.
     """
+    limit_batches(docs.sparkSession)
     shared, indexed = share(docs.sparkSession, codec), "tree" in docs.columns
     counts = ("tokens_before", "tokens_after", "n_edits", "encoded_chars")
 
