@@ -15,7 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
 from ridepulse.functions.columns import hash_uniform
-from ridepulse.functions.distributions import norm_cdf, norm_ppf, norm_ppf_np
+from ridepulse.functions.distributions import norm_cdf, norm_ppf
 from ridepulse.operators.ordering import with_row_index
 
 
@@ -120,16 +120,16 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair (diagonal included) over rows where both are present.
 
     Each Arrow batch reduces its rows to k-by-k moment sums with matrix products;
-    the sums are added up elementwise with map-side combining, so one pass reads the
-    data and only 4k² numbers per partition cross the shuffle. Values are shifted by
-    a sample value of each column first, which keeps the sums free of cancellation.
-    r is null with fewer than two rows or a constant column.
+    the sums are added up elementwise with map-side combining, so only 4k² numbers per
+    partition cross the shuffle. Values are measured from their column's mean, found in a
+    first pass over all rows, which keeps the sums free of cancellation. r is null with
+    fewer than two rows or a constant column.
     """
     spark = df.sparkSession
     k = len(cols)
     vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    first = vals.limit(10_000).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]).first()
-    shift = np.array([(first[c] if first is not None and first[c] is not None else 0.0) for c in cols])
+    means = vals.agg(*[F.avg(F.nanvl(c, F.lit(None).cast("double"))).alias(c) for c in cols]).first()
+    shift = np.array([m if m is not None and math.isfinite(m) else 0.0 for m in means])
     parts = vals.mapInPandas(_pair_moments(k, shift), "part array<double>")
     sums = (parts.select(F.posexplode("part").alias("idx", "v")).groupBy("idx")
             .agg(F.sum("v").alias("v")).collect())
@@ -234,7 +234,8 @@ def normal_qq(df: DataFrame, value: str, key: str) -> DataFrame:
     pts = idx.withColumn("theoretical", norm_ppf(m))
     line = pts.agg(F.regr_slope(value, "theoretical").alias("slope"),
                    F.regr_intercept(value, "theoretical").alias("intercept"),
-                   F.corr(value, "theoretical").alias("r"))
+                   F.try_divide(F.regr_sxy(value, "theoretical"),
+                                F.sqrt(F.regr_sxx(value, "theoretical") * F.regr_syy(value, "theoretical"))).alias("r"))
     return pts.crossJoin(F.broadcast(line)).select(
         F.col("i").cast("bigint"), key, "theoretical", F.col(value).alias("value"),
         "slope", "intercept", "r")
@@ -255,32 +256,26 @@ def trend_line(df: DataFrame, name: str, y: Column, x: Column) -> DataFrame:
 
 # --- bootstrap ----------------------------------------------------------------
 
+def _poisson_cdf(rate: float) -> tuple[int, np.ndarray]:
+    """First count, and the CDF from there on, over every count whose mass matters in double precision.
+
+    Masses follow from ratios of neighbours, summed as logarithms, so any rate works alike.
+    """
+    reach = 12 * math.sqrt(rate) + 30
+    first = max(0, math.floor(rate - reach))
+    steps = np.log(rate / np.arange(first + 1, math.ceil(rate + reach) + 1)) if rate > 0 else np.array([-np.inf])
+    mass = np.cumsum(np.concatenate([[0.0], steps]))
+    mass = np.exp(mass - mass.max())
+    return first, np.cumsum(mass) / mass.sum()
+
+
 def _poisson_quantile(u: np.ndarray, lam: np.ndarray) -> np.ndarray:
-    """Inverse CDF of Poisson(lam) at u, vectorised. Exact summation up to lam = 500,
-    Cornish-Fisher normal expansion beyond."""
+    """Inverse CDF of Poisson(lam) at u; each rate's CDF is summed once."""
     out = np.zeros(u.shape, dtype=np.int64)
-    small = lam <= 500
-    if small.any():
-        us, ls = u[small], lam[small]
-        k = np.zeros(us.shape)
-        p = np.exp(-ls)
-        cdf = p.copy()
-        active = us > cdf
-        kmax = int(np.max(ls + 12 * np.sqrt(ls) + 30))
-        for step in range(1, kmax + 1):
-            if not active.any():
-                break
-            p = np.where(active, p * ls / step, p)
-            k = np.where(active, step, k)
-            cdf = np.where(active, cdf + p, cdf)
-            active = active & (us > cdf)
-        out[small] = k.astype(np.int64)
-    big = ~small
-    if big.any():
-        lb = lam[big]
-        z = norm_ppf_np(np.clip(u[big], 1e-15, 1 - 1e-15))
-        q = lb + np.sqrt(lb) * z + (z * z - 1) / 6.0 + (z ** 3 - 7 * z) / (72.0 * np.sqrt(lb))
-        out[big] = np.maximum(0, np.floor(q + 0.5)).astype(np.int64)
+    for rate in np.unique(lam):
+        own = lam == rate
+        first, cdf = _poisson_cdf(float(rate))
+        out[own] = first + np.minimum(np.searchsorted(cdf, u[own]), len(cdf) - 1)
     return out
 
 

@@ -19,7 +19,7 @@ from ridepulse.operators import spatial
 from ridepulse.operators.asof import asof_join
 from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.plans import dimensions
-from ridepulse.session import write_table
+from ridepulse.session import cut_lineage, write_table
 from ridepulse.sources import tables, weather
 from ridepulse.sources.trips import valid_trips
 
@@ -97,7 +97,8 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["fare", "tip", "trip_total", "trip_miles", "trip_seconds"]
     trips = load_valid_trips(spark, data_dir, ["trip_start", "pu_zone", "pu_wkt"] + measures)
-    sparse = agg.hourly_rollup(trips, "pu_zone", floor_hour(F.col("trip_start")), measures)
+    # Written once: the hours, the zones and the panel itself all derive from it.
+    sparse = cut_lineage(agg.hourly_rollup(trips, "pu_zone", floor_hour(F.col("trip_start")), measures))
     # Dense grid: every zone with a ride by every hour with a ride anywhere. Only the
     # first and last hour reach the driver; each zone explodes the hourly range
     # between them and a semi-join on the (size-checked) distinct hours drops hours
@@ -175,7 +176,9 @@ def build_zone_daily_rate(panel: DataFrame, scale: float = 1.0) -> DataFrame:
 
 
 def zone_daily_rate(spark: SparkSession, data_dir: str, scale: float = 1.0) -> DataFrame:
-    return build_zone_daily_rate(build_demand_panel(spark, data_dir), scale)
+    panel = build_demand_panel(spark, data_dir).select(
+        "zone", "hour_start", "num_rides", "is_holiday", "is_airport", "dist_km", "pop_density")
+    return build_zone_daily_rate(cut_lineage(panel), scale)
 
 
 # --- trip-level enrichment ----------------------------------------------------
@@ -263,7 +266,8 @@ def weather_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(wet, rides)).alias("wm"), F.avg(F.when(~wet, rides)).alias("dm"))
     both = F.col("wm").isNotNull() & F.col("dm").isNotNull()
     out = cells.groupBy("zone").agg(
-        F.sum("nw").cast("bigint").alias("wet_hours"), F.sum("nd").cast("bigint").alias("dry_hours"),
+        F.sum(F.when(both, F.col("nw")).otherwise(0)).cast("bigint").alias("wet_hours"),
+        F.sum(F.when(both, F.col("nd")).otherwise(0)).cast("bigint").alias("dry_hours"),
         F.count_if(both).cast("bigint").alias("cells"),
         F.avg(F.when(both, F.col("wm"))).alias("wet_mean"),
         F.avg(F.when(both, F.col("dm"))).alias("dry_mean"))

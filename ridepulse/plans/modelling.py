@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import airport_tract, day_period
 from ridepulse.operators import models as M
 from ridepulse.plans import demand
-from ridepulse.session import table_path, write_table
+from ridepulse.session import cut_lineage, table_path, write_table
 
 SPLIT_COLUMNS = ["zone", "hour_start", "num_rides", "mean_fare", "mean_miles", "dist_km", "bearing",
                  "pop_density", "hour", "dow", "is_wet"]
@@ -173,7 +173,19 @@ def demand_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction").alias("fitted"), (F.col("num_rides") - F.col("prediction")).alias("residual"))
 
 
-DAY_PERIODS = ("earlymorning", "morning", "midday", "lateevening", "evening")
+def zone_hour_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tract, how far the final forest's hourly forecast is off on the held-out weeks, in rides and
+    relative to the tract's mean, with the most predictable tracts ranked first."""
+    split = split_rows(spark, data_dir)
+    model, feats = final_forest(split)
+    miss = F.col("num_rides") - F.col("prediction")
+    zones = M.predict(model, split.where(F.col("role") == "test"), feats).groupBy("zone").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg("num_rides").alias("mean_actual"), F.sqrt(F.avg(miss * miss)).alias("rmse"))
+    return (zones.withColumn("relative_error", F.try_divide(F.col("rmse"), F.col("mean_actual")))
+            .withColumn("predictability_rank", F.rank().over(Window.orderBy("relative_error"))))
+
+
+DAY_PERIODS = ("earlymorning", "morning", "midday", "evening", "lateevening")
 
 
 def demand_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +210,7 @@ NB_FEATURES = ["dist_km", "pop_density"]
 
 
 def negative_binomial_daily(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
-    rates = demand.zone_daily_rate(spark, data_dir)
+    rates = cut_lineage(demand.zone_daily_rate(spark, data_dir))  # every iteration of the fit reads them
     fit = M.negative_binomial(rates, "daily_rides", NB_FEATURES, alpha)
     rows = [(t, c, s, c / s if s and c is not None else None, fit["n"], fit["converged"])
             for t, c, s in zip(fit["terms"], fit["coef"], fit["se"])]
@@ -207,14 +219,13 @@ def negative_binomial_daily(spark: SparkSession, data_dir: str, alpha: float = 1
 
 
 def dispersion_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates = demand.zone_daily_rate(spark, data_dir).persist()
+    rates = cut_lineage(demand.zone_daily_rate(spark, data_dir))
     out = []
     for alpha in (1.0, 0.0):
         fit = M.negative_binomial(rates, "daily_rides", NB_FEATURES, alpha)
         dof = fit["n"] - 1 - len(NB_FEATURES)
         chi2 = fit["pearson_chi2"]
         out.append((alpha, chi2, dof, chi2 / dof if dof > 0 and chi2 is not None else None))
-    rates.unpersist()
     return spark.createDataFrame(out, "alpha double, pearson_chi2 double, df bigint, dispersion double")
 
 

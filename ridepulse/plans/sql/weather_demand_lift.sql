@@ -18,7 +18,8 @@ cells AS (
          avg(rides) FILTER (WHERE wet) AS wm, avg(rides) FILTER (WHERE NOT wet) AS dm
   FROM panel GROUP BY 1, 2, 3),
 t AS (
-  SELECT zone, sum(nw)::BIGINT AS wet_hours, sum(nd)::BIGINT AS dry_hours,
+  SELECT zone, coalesce(sum(nw) FILTER (WHERE wm IS NOT NULL AND dm IS NOT NULL), 0)::BIGINT AS wet_hours,
+         coalesce(sum(nd) FILTER (WHERE wm IS NOT NULL AND dm IS NOT NULL), 0)::BIGINT AS dry_hours,
          count(*) FILTER (WHERE wm IS NOT NULL AND dm IS NOT NULL)::BIGINT AS cells,
          avg(wm) FILTER (WHERE wm IS NOT NULL AND dm IS NOT NULL) AS wet_mean,
          avg(dm) FILTER (WHERE wm IS NOT NULL AND dm IS NOT NULL) AS dry_mean

@@ -19,7 +19,9 @@ PAGE_COLUMNS = [
 
 
 def _with_objects(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_objs", F.from_json("body", _BODY, {"mode": "PERMISSIVE"}))
+    # from_json would read a single object as an array of one; only arrays have a length.
+    return pages.withColumn("_objs", F.when(F.json_array_length("body").isNotNull(),
+                                            F.from_json("body", _BODY, {"mode": "PERMISSIVE"})))
 
 
 def page_objects(pages: DataFrame, typed: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from ridepulse.plans import ingest
 from ridepulse.session import cut_lineage
 from ridepulse.sources import pages, schemas
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
-from ridepulse.streaming.state import (earlier_batches, file_source, overwrite_partitions, read_or_none,
+from ridepulse.streaming.state import (earlier_batches, file_source, overwrite_partitions, read_like, read_or_none,
                                        rewrite_partitions, stream_root)
 
 
@@ -51,7 +51,7 @@ def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarant
     new = new.withColumn("batch_id", F.lit(batch_id))
     overwrite_partitions(new, clean_path, ["start_date", "batch_id"])
     valid.unpersist()
-    return spark.read.parquet(clean_path).where(F.col("batch_id") == batch_id)
+    return read_like(new, clean_path).where(F.col("batch_id") == batch_id)
 
 
 def run_trip_ingest(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> str:
@@ -68,8 +68,11 @@ def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trip records into the cleaned trips table, exactly once per trip_id."""
     source = file_source(data_dir, "trip_records")
     clean = run_trip_ingest(spark, source, stream_root(spark, "trip_ingest", source))
-    return spark.read.parquet(clean).select("trip_id", "trip_start", "start_date", "pu_zone", "do_zone", "fare",
-                                            "tip", "trip_total", "trip_miles", "trip_seconds")
+    columns = ["trip_id", "trip_start", "start_date", "pu_zone", "do_zone", "fare", "tip", "trip_total", "trip_miles", "trip_seconds"]
+    found = read_or_none(spark, clean)
+    if found is None:  # no valid trip has come yet
+        found, _ = ingest.clean_and_quarantine(spark.createDataFrame([], schemas.TRIP_RECORDS))
+    return found.select(*columns)
 
 
 # --- hourly demand --------------------------------------------------------------
@@ -84,12 +87,12 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
              .withColumn("day", F.to_date("hour_start")).withColumn("batch_id", F.lit(batch_id)))
     deltas_path = f"{root}/deltas"
     overwrite_partitions(delta, deltas_path, ["batch_id"])
-    days = [r[0] for r in spark.read.parquet(deltas_path).where(F.col("batch_id") == batch_id)
+    days = [r[0] for r in read_like(delta, deltas_path).where(F.col("batch_id") == batch_id)
             .select("day").distinct().collect()]
     if not days:
         return
     # Recompute the changed days from every batch's deltas and upsert those partitions.
-    changed = (spark.read.parquet(deltas_path).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+    changed = (read_like(delta, deltas_path).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
                .groupBy("day", "zone", "hour_start")
                .agg(F.sum("num_rides").alias("num_rides"), F.sum("fare_sum").alias("fare_sum"),
                     F.sum("fare_n").alias("fare_n")))
@@ -130,14 +133,14 @@ def _pages_batch(batch: DataFrame, batch_id: int, root: str, base_path: str) ->
             .withColumn("batch_id", F.lit(batch_id)))
     log_path, served_path = f"{root}/versions", f"{root}/trips"
     overwrite_partitions(objs, log_path, ["bucket", "batch_id"])
-    mine = spark.read.parquet(log_path).where(F.col("batch_id") == batch_id)
+    mine = read_like(objs, log_path).where(F.col("batch_id") == batch_id)
     ids = mine.select("trip_id", "bucket").distinct().persist()
     buckets = [r[0] for r in ids.select("bucket").distinct().collect()]
     if not buckets:
         ids.unpersist()
         return
     # Latest version over every batch so far, for the trips this batch touched.
-    log = spark.read.parquet(log_path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+    log = read_like(objs, log_path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
     latest = ingest.version_as_trip(ingest.latest_versions(log.join(ids, ["trip_id", "bucket"], "left_semi")))
     base = spark.read.parquet(base_path)
     base_rows = base.join(ids.select("trip_id"), "trip_id", "left_semi")
@@ -206,7 +209,7 @@ def _weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         F.coalesce(F.col("_filled"), F.lit(carried).cast("double")).alias("temp"),
         "wind", "precip", precip_flag(F.col("precip")).alias("precip_flag")).withColumn("batch_id", F.lit(batch_id))
     overwrite_partitions(out, out_path, ["batch_id"])
-    written = spark.read.parquet(out_path).where(F.col("batch_id") == batch_id)
+    written = read_like(out, out_path).where(F.col("batch_id") == batch_id)
     last = written.orderBy(F.desc("observed_at"), F.desc("line_no")).select("temp").first()
     new_state = last["temp"] if last is not None and last["temp"] is not None else carried
     spark.createDataFrame([(batch_id, new_state)], "batch_id long, last_temp double") \

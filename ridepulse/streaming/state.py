@@ -24,6 +24,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``df``, empty while no row has been written to it."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (others are left alone)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -38,6 +38,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="ridepulse-tests-")
     builder = (SparkSession.builder.master("local[4]").appName("ridepulse-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")  # the tree models' split statistics
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()

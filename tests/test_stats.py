@@ -129,14 +129,29 @@ def test_ols_matches_lstsq_and_drops_constant_terms(spark):
 
 
 def test_poisson_quantile_inverts_the_cdf():
-    lam = np.array([0.5, 1.0, 3.0, 7.0, 20.0] * 40)
+    lam = np.array([0.5, 1.0, 3.0, 20.0, 499.0, 501.0, 60_000.0] * 40)
     u = RNG.random(lam.size)
     got = stats._poisson_quantile(u, lam)
-    for ui, li, k in zip(u, lam, got):
-        if li > 10:
-            continue
-        cdf = np.cumsum([math.exp(-li + j * math.log(li) - math.lgamma(j + 1)) for j in range(80)])
-        assert k == int(np.searchsorted(cdf, ui, side="left"))
+    for rate in np.unique(lam):
+        top = int(rate + 20 * math.sqrt(rate) + 40)
+        cdf = np.cumsum([math.exp(-rate + j * math.log(rate) - math.lgamma(j + 1)) for j in range(top)])
+        own = lam == rate
+        assert got[own].tolist() == np.searchsorted(cdf, u[own]).tolist()
+
+
+def test_corr_matrix_of_a_column_that_starts_late_and_far_from_zero(spark):
+    x = RNG.normal(0, 1, 40_000)
+    late = 1e9 + 0.5 * x + RNG.normal(0, 1, 40_000)
+    rows = [(float(a), None if i < 20_000 else float(b)) for i, (a, b) in enumerate(zip(x, late))]
+    got = {(r["x"], r["y"]): r for r in stats.corr_matrix(spark.createDataFrame(rows, "x double, late double"), ["x", "late"]).collect()}
+    assert got["x", "late"]["n"] == 20_000
+    assert got["x", "late"]["corr"] == pytest.approx(np.corrcoef(x[20_000:], late[20_000:])[0, 1], rel=1e-6)
+
+
+def test_normal_qq_of_equal_and_single_values(spark):
+    for n in (1, 5):
+        rows = stats.normal_qq(spark.createDataFrame([(i, 7.0) for i in range(n)], "k int, v double"), "v", "k").collect()
+        assert len(rows) == n and all(r["r"] is None and r["value"] == 7.0 for r in rows)
 
 
 def test_bootstrap_intervals_are_reproducible_and_bracket_the_mean(spark):

@@ -80,3 +80,25 @@ def test_page_upserts_stream_equals_merge(spark, sf001, monkeypatch):
     want = ingest.merge_trip_corrections(spark, sf001).toPandas()
     cols = ["trip_id", "trip_start", "fare", "tip", "trip_total", "version_fetched_at"]
     assert_same_rows(got, want, cols)
+
+
+def test_first_batch_without_usable_rows(spark, sf0001):
+    src_dir, root = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-root-")
+    trips = tables.load(spark, sf0001, "trip_records")
+    (trips.limit(20).withColumn("fare", F.lit(None).cast(trips.schema["fare"].dataType)).coalesce(1)
+     .write.parquet(f"{src_dir}/first"))
+    clean = jobs.run_trip_ingest(spark, f"{src_dir}/*/*.parquet", root)
+    trips.limit(500).coalesce(1).write.parquet(f"{src_dir}/second")
+    jobs.run_trip_ingest(spark, f"{src_dir}/*/*.parquet", root)
+    want = ingest.clean_and_quarantine(trips.limit(500))[0]
+    assert spark.read.parquet(clean).count() == want.count() > 0
+
+
+def test_streams_that_never_get_a_usable_row(spark, sf0001, monkeypatch):
+    src_dir = tempfile.mkdtemp(prefix="stream-src-")
+    for name, column in (("trip_records", "fare"), ("weather_reports", "hourly_dry_bulb_temp")):
+        rows = tables.load(spark, sf0001, name).limit(20)
+        rows.withColumn(column, F.lit(None).cast(rows.schema[column].dataType)).coalesce(1).write.parquet(f"{src_dir}/{name}")
+    monkeypatch.setattr(jobs, "file_source", lambda d, n: f"{src_dir}/{n}/*.parquet")
+    for job in (jobs.streaming_trip_ingest, jobs.streaming_hourly_demand, jobs.streaming_weather_clean):
+        assert job(spark, src_dir).count() == 0
