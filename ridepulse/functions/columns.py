@@ -65,10 +65,6 @@ def floor_hour(ts: Column) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
 
 
-def floor_day(ts: Column) -> Column:
-    return F.to_date(ts).cast("timestamp_ntz")
-
-
 def round_hour(ts: Column) -> Column:
     """Nearest hour; an exact half hour goes to the even hour."""
     h0 = floor_hour(ts)
@@ -86,16 +82,13 @@ def is_holiday(ts: Column, dates: Sequence[str] = config.HOLIDAYS) -> Column:
     return F.coalesce(F.to_date(ts).isin([F.lit(d).cast("date") for d in dates]), F.lit(False))
 
 
-def day_period(hour: Column, first: str = "earlymorning") -> Column:
+# Parts of the day in time order, with the last hour of each.
+DAY_PERIODS = {"earlymorning": 6, "morning": 10, "midday": 14, "afternoon": 17, "evening": 20, "lateevening": 23}
+
+
+def day_period(hour: Column) -> Column:
     """Label of the part of day: 0-6, 7-10, 11-14, 15-17, 18-20, 21-23."""
-    return (
-        F.when(hour.between(0, 6), first)
-        .when(hour.between(7, 10), "morning")
-        .when(hour.between(11, 14), "midday")
-        .when(hour.between(15, 17), "afternoon")
-        .when(hour.between(18, 20), "evening")
-        .when(hour.between(21, 23), "lateevening")
-    )
+    return F.coalesce(*[F.when(hour.between(0, last), name) for name, last in DAY_PERIODS.items()])
 
 
 def ride_length(miles: Column) -> Column:

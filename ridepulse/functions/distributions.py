@@ -141,7 +141,3 @@ def t_two_sided_p(t: float, df: float) -> float:
     if t is None or math.isnan(t) or df <= 0:
         return float("nan")
     return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def norm_cdf_scalar(z: float) -> float:
-    return 0.5 * math.erfc(-z / math.sqrt(2.0))

@@ -73,96 +73,6 @@ def project_point(lon: Column, lat: Column, epsg: int = config.UTM16N_EPSG) -> C
     return F.array(x, y)
 
 
-def project_geometry(geom: Column, epsg: int = config.UTM16N_EPSG) -> Column:
-    """Project every vertex of a WGS84 MultiPolygon, keeping parts, rings and order."""
-    return F.transform(geom, lambda part: F.transform(
-        part, lambda ring: F.transform(ring, lambda v: project_point(v[0], v[1], epsg))))
-
-
-def _edges(ring: Column) -> Column:
-    """Array of [x1, y1, x2, y2] edges of a closed ring."""
-    n = F.size(ring)
-    return F.zip_with(
-        F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1),
-        lambda p, q: F.array(p[0], p[1], q[0], q[1]))
-
-
-def _shifted(ring: Column, ox: Column, oy: Column) -> Column:
-    return F.transform(ring, lambda v: F.array(v[0] - ox, v[1] - oy))
-
-
-def _ring_sums(ring: Column) -> Column:
-    """[2A, 6Mx, 6My] of a ring: signed twice-area and first-moment sums (shoelace)."""
-    def step(acc, e):
-        cross = e[0] * e[3] - e[2] * e[1]
-        return F.array(acc[0] + cross, acc[1] + (e[0] + e[2]) * cross, acc[2] + (e[1] + e[3]) * cross)
-    zero = F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))
-    return F.aggregate(_edges(ring), zero, step)
-
-
-def polygon_moments(geom: Column) -> Column:
-    """struct(area, cx, cy) of a projected MultiPolygon: holes subtracted, any winding.
-
-    Coordinates are shifted to the first vertex before the cross products so the
-    sums keep their precision for coordinates in the millions of metres.
-    """
-    ox = geom[0][0][0][0]
-    oy = geom[0][0][0][1]
-
-    def ring_part(ring, idx):
-        s = _ring_sums(_shifted(ring, ox, oy))
-        # Orient outer rings positive and holes negative, whatever their winding.
-        sign = F.signum(s[0]) * F.when(idx == 0, 1.0).otherwise(-1.0)
-        return F.array(s[0] * sign, s[1] * sign, s[2] * sign)
-
-    def add(acc, v):
-        return F.array(acc[0] + v[0], acc[1] + v[1], acc[2] + v[2])
-
-    zero = F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))
-    per_part = F.transform(geom, lambda part: F.aggregate(
-        F.transform(part, lambda ring, i: ring_part(ring, i)), zero, add))
-    tot = F.aggregate(per_part, zero, add)
-    area = tot[0] / 2
-    return F.struct(
-        area.alias("area"),
-        (tot[1] / (3 * tot[0]) + ox).alias("cx"),
-        (tot[2] / (3 * tot[0]) + oy).alias("cy"),
-    )
-
-
-def _segment_distance(e: Column, px: Column, py: Column) -> Column:
-    dx = e[2] - e[0]
-    dy = e[3] - e[1]
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((px - e[0]) * dx + (py - e[1]) * dy) / len2).otherwise(0.0)
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    qx = e[0] + t * dx
-    qy = e[1] + t * dy
-    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-
-
-def distance_to_point(geom: Column, px: Column, py: Column) -> Column:
-    """Planar distance from a projected MultiPolygon to a point; 0 when it contains it.
-
-    Containment is ray-crossing parity over all rings of a part (holes included);
-    otherwise the minimum point-to-edge distance.
-    """
-    def crossings(ring):
-        def step(acc, e):
-            straddles = (e[1] > py) != (e[3] > py)
-            x_at = (e[2] - e[0]) * (py - e[1]) / (e[3] - e[1]) + e[0]
-            return acc + F.when(straddles & (px < x_at), 1).otherwise(0)
-        return F.aggregate(_edges(ring), F.lit(0), step)
-
-    def ring_min(ring):
-        return F.array_min(F.transform(_edges(ring), lambda e: _segment_distance(e, px, py)))
-
-    inside_any = F.exists(geom, lambda part: F.aggregate(
-        F.transform(part, crossings), F.lit(0), lambda a, b: a + b) % 2 == 1)
-    nearest = F.array_min(F.transform(geom, lambda part: F.array_min(F.transform(part, ring_min))))
-    return F.when(inside_any, F.lit(0.0)).otherwise(nearest)
-
-
 def initial_bearing(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Initial great-circle bearing from point 1 to point 2, degrees in [0, 360)."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions.distributions import norm_cdf_scalar, t_two_sided_p
+from ridepulse.functions.distributions import t_two_sided_p
 from ridepulse.operators.ordering import with_row_index
 
 # Spark's deepest allowed tree: used where a model asks for "unlimited" depth.
@@ -223,7 +223,3 @@ def negative_binomial(df: DataFrame, y: str, features: Sequence[str], alpha: flo
     return {"terms": names, "coef": [float(b) for b in beta],
             "se": [float(x) for x in se], "n": int(r["n"]), "converged": bool(converged),
             "pearson_chi2": float(r["chi2"])}
-
-
-def wald_p(z: float) -> float:
-    return 2 * norm_cdf_scalar(-abs(z))

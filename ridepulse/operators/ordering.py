@@ -39,6 +39,24 @@ def with_row_index(df: DataFrame, order: list[Column | str], index_col: str = "r
             .drop("_pid", "_mid", "_off", "_base"))
 
 
+def running_total(df: DataFrame, order: list[Column | str], amount: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over all earlier rows in the total order ``order`` (unique).
+
+    Rows are range-partitioned on the order and summed within partitions; one sum per
+    partition reaches the driver.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fixed = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+    offsets, running = [], 0
+    for part, total in sorted(fixed.groupBy("_pid").agg(F.sum(amount)).collect()):
+        offsets.append((part, running))
+        running += total
+    earlier = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (fixed.join(F.broadcast(spark.createDataFrame(offsets, "_pid int, _off long")), "_pid")
+            .withColumn(out, F.col("_off") + F.coalesce(F.sum(amount).over(earlier), F.lit(0))).drop("_pid", "_off"))
+
+
 def carry_forward(df: DataFrame, value: str, order: list[str], bucket: Column, out: str,
                   by: list[str] | None = None) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row in the total

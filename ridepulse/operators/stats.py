@@ -16,29 +16,59 @@ from pyspark.sql.types import LongType
 
 from ridepulse.functions.columns import hash_uniform
 from ridepulse.functions.distributions import norm_cdf, norm_ppf
-from ridepulse.operators.ordering import with_row_index
+from ridepulse.operators.broadcast import broadcast_if_small
+from ridepulse.operators.ordering import running_total, with_row_index
+from ridepulse.session import cut_lineage
+
+
+def weighted_quantiles(counts: DataFrame, value: str, weight: str, qs: Sequence[float],
+                       by: Sequence[str] = ()) -> DataFrame:
+    """``by`` columns and ``quantiles``: exact quantiles, linear between order statistics, where each
+    row of ``counts`` stands for ``weight`` equal values.
+
+    ``value`` must be unique within a group. Ranks come from running totals over range
+    partitions, so no task holds all values of a group.
+    """
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("all"))
+    rows = counts.where(F.col(weight) > 0).select(group.alias("_g"), F.col(value).alias("_v"), F.col(weight).alias("_w"))
+    placed = running_total(rows, ["_g", "_v"], "_w", "_before")
+    groups = placed.groupBy("_g").agg(F.min("_before").alias("_start"), F.sum("_w").alias("_n"))
+    first = F.col("_before") - F.col("_start")  # rank of the row's first value, from 0
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < first + F.col("_w")), F.col("_v")))
+
+    places = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    found = placed.join(groups, "_g").groupBy("_g").agg(F.first("_n").alias("_n"), *[
+        at(end(p)).alias(f"{side}_{i}") for i, p in enumerate(places) for side, end in (("lo", F.floor), ("hi", F.ceil))])
+    between = [F.col(f"lo_{i}") + (p - F.floor(p)) * (F.col(f"hi_{i}") - F.col(f"lo_{i}")) for i, p in enumerate(places)]
+    return found.select(*[F.col(f"_g.{c}") for c in by], F.array(*between).alias("quantiles"))
 
 
 def describe(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
     """Count, mean, sample std, min, linear quartiles and max of each column's non-null values.
 
-    Columns are stacked into (name, value) rows so one grouped aggregation serves all.
+    Columns are stacked into (name, value) rows and equal values merged, in one pass over
+    ``df``; every figure then comes from the counts.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value")) for c in cols
     ])).alias("s")).select(f"s.{name}", "s.value").where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy(name).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
+    counts = cut_lineage(long.groupBy(name, "value").agg(F.count(F.lit(1)).alias("c")))
+    totals = cut_lineage(counts.groupBy(name).agg(
+        F.sum("c").alias("count"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max")))
+    off = F.col("value") - F.col("mean")
+    spread = (counts.join(F.broadcast(totals.select(name, "mean")), name)  # one row per column
+              .groupBy(name).agg(F.sum(off * off * F.col("c")).alias("_squares")))
+    quartiles = weighted_quantiles(counts, "value", "c", (0.25, 0.5, 0.75), [name])
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col(name))
     spine = df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
-    return (spine.join(stats, name, "left")
+    q = F.col("quantiles")
+    return (spine.join(totals, name, "left").join(spread, name, "left").join(quartiles, name, "left")
             .select(name, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
-                    F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-                    "max")
+                    F.when(F.col("count") >= 2, F.sqrt(F.try_divide("_squares", F.col("count") - 1))).alias("std"), "min",
+                    q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max")
             .orderBy(order))
 
 
@@ -86,7 +116,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     v = F.col(value).cast("double")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    joined = df.join(F.broadcast(q), by)
+    joined = df.join(broadcast_if_small(q), by)
     agg = joined.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= lo_fence, v)).alias("whisker_lo"),
@@ -152,9 +182,12 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "x string, y string, corr double, n bigint")
 
 
-def two_proportion_z(df: DataFrame, group: Column, flag: Column) -> DataFrame:
-    """z-test of two shares with the pooled share; upper-tail and two-sided p-values."""
-    g = df.agg(
+def two_proportion_z(df: DataFrame, group: Column, flag: Column, by: Sequence[str] = ()) -> DataFrame:
+    """z-test of two shares with the pooled share; upper-tail and two-sided p-values.
+
+    One test over all rows, or one for each combination of the ``by`` columns.
+    """
+    g = df.groupBy(*by).agg(
         F.count_if(group).alias("n1"), F.count_if(~group).alias("n0"),
         F.count_if(group & flag).alias("s1"), F.count_if(~group & flag).alias("s0"))
     p1 = F.try_divide(F.col("s1").cast("double"), F.col("n1"))
@@ -162,36 +195,37 @@ def two_proportion_z(df: DataFrame, group: Column, flag: Column) -> DataFrame:
     p = F.try_divide((F.col("s1") + F.col("s0")).cast("double"), F.col("n1") + F.col("n0"))
     se = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), F.col("n1")) + F.try_divide(F.lit(1.0), F.col("n0"))))
     z = F.when((p > 0) & (p < 1) & (F.col("n1") > 0) & (F.col("n0") > 0), (p1 - p0) / se)
-    out = g.select(F.col("n1").cast("bigint"), F.col("n0").cast("bigint"), p1.alias("p1"), p0.alias("p0"),
+    out = g.select(*by, F.col("n1").cast("bigint"), F.col("n0").cast("bigint"), p1.alias("p1"), p0.alias("p0"),
                    z.alias("z"))
     return out.select("*", norm_cdf(-F.col("z")).alias("p_upper"),
                       (2 * norm_cdf(-F.abs(F.col("z")))).alias("p_two_sided"))
 
 
-def two_mean_z(df: DataFrame, group: Column, value: Column) -> DataFrame:
+def two_mean_z(df: DataFrame, group: Column, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """z-test of two means with population variances; lower-tail and two-sided p-values.
 
-    Rows whose group or value is null are left out.
+    Rows whose group or value is null are left out. One test over all rows, or one for each
+    combination of the ``by`` columns.
     """
-    d = df.where(group.isNotNull() & value.isNotNull()).select(group.alias("_g"), value.cast("double").alias("_v"))
+    d = df.where(group.isNotNull() & value.isNotNull()).select(*by, group.alias("_g"), value.cast("double").alias("_v"))
     g1, g0 = F.col("_g"), ~F.col("_g")
-    a = d.agg(
+    a = d.groupBy(*by).agg(
         F.count_if(g1).alias("n1"), F.count_if(g0).alias("n0"),
         F.avg(F.when(g1, F.col("_v"))).alias("m1"), F.avg(F.when(g0, F.col("_v"))).alias("m0"),
         F.var_pop(F.when(g1, F.col("_v"))).alias("v1"), F.var_pop(F.when(g0, F.col("_v"))).alias("v0"))
     se = F.sqrt(F.try_divide(F.col("v1"), F.col("n1")) + F.try_divide(F.col("v0"), F.col("n0")))
     z = F.when(se > 0, (F.col("m1") - F.col("m0")) / se)
-    out = a.select(F.col("n1").cast("bigint"), F.col("n0").cast("bigint"), "m1", "m0", z.alias("z"))
+    out = a.select(*by, F.col("n1").cast("bigint"), F.col("n0").cast("bigint"), "m1", "m0", z.alias("z"))
     return out.select("*", norm_cdf(F.col("z")).alias("p_lower"),
                       (2 * norm_cdf(-F.abs(F.col("z")))).alias("p_two_sided"))
 
 
-def mean_ci(df: DataFrame, col: str, z: float = 1.959964) -> DataFrame:
-    """Normal interval: mean +- z * population sd / sqrt(n)."""
-    a = df.where(F.col(col).isNotNull()).agg(
+def mean_ci(df: DataFrame, col: str, z: float = 1.959964, by: Sequence[str] = ()) -> DataFrame:
+    """Normal interval, overall or per ``by`` group: mean +- z * population sd / sqrt(n)."""
+    a = df.where(F.col(col).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean"), F.stddev_pop(col).alias("sd"))
     half = F.lit(z) * F.col("sd") / F.sqrt(F.col("n"))
-    return a.select(F.col("n").cast("bigint"), "mean", "sd", (F.col("mean") - half).alias("lo"),
+    return a.select(*by, F.col("n").cast("bigint"), "mean", "sd", (F.col("mean") - half).alias("lo"),
                     (F.col("mean") + half).alias("hi"))
 
 
@@ -199,7 +233,7 @@ def ecdf(df: DataFrame, value: str, key: str) -> DataFrame:
     """Sorted values with y = (i - 1) / (n - 1) (0 when n = 1); ties get distinct y."""
     vals = df.where(F.col(value).isNotNull()).select(key, value)
     idx = with_row_index(vals, [F.col(value), F.col(key)], "i")
-    n = vals.count()
+    n = idx.count()
     y = F.lit(0.0) if n <= 1 else (F.col("i") - 1) / F.lit(float(n - 1))
     return idx.select(key, value, F.col("i").cast("bigint"), y.alias("y"))
 
@@ -226,8 +260,8 @@ def normal_qq(df: DataFrame, value: str, key: str) -> DataFrame:
     """Ordered values against standard normal quantiles of Filliben's positions,
     with the least-squares line of value on theoretical and its correlation."""
     vals = df.where(F.col(value).isNotNull()).select(key, value)
-    n = vals.count()
     idx = with_row_index(vals, [F.col(value), F.col(key)], "i")
+    n = idx.count()
     mn = 0.5 ** (1.0 / n) if n else None
     m = (F.when(F.col("i") == n, F.lit(mn)).when(F.col("i") == 1, F.lit(1 - mn if n else None))
          .otherwise((F.col("i") - 0.3175) / F.lit(n + 0.365)))
@@ -241,17 +275,18 @@ def normal_qq(df: DataFrame, value: str, key: str) -> DataFrame:
         "slope", "intercept", "r")
 
 
-def trend_line(df: DataFrame, name: str, y: Column, x: Column) -> DataFrame:
-    """Least-squares line of y on x over rows where both are present, with the slope's
-    standard error."""
-    a = df.agg(F.regr_count(y, x).alias("n"), F.regr_slope(y, x).alias("slope"),
-               F.regr_intercept(y, x).alias("intercept"), F.regr_r2(y, x).alias("r2"),
-               F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
-    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+def trend_lines(df: DataFrame, fits: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Per named (y, x): the least-squares line of y on x over rows where both are present, with
+    the slope's standard error. All lines come from one aggregation."""
+    sums = df.agg(*[F.struct(
+        F.lit(name).alias("fit"), F.regr_count(y, x).alias("n"), F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"), F.regr_r2(y, x).alias("r2"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy")).alias(name) for name, (y, x) in fits.items()])
+    sse = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
     se = F.when((F.col("n") > 2) & (F.col("sxx") > 0),
                 F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("n") - 2) / F.col("sxx")))
-    return a.select(F.lit(name).alias("fit"), F.col("n").cast("bigint"), "slope", "intercept", "r2",
-                    se.alias("se_slope"))
+    return sums.select(F.inline(F.array(*fits))).select(
+        "fit", F.col("n").cast("bigint"), "slope", "intercept", "r2", se.alias("se_slope"))
 
 
 # --- bootstrap ----------------------------------------------------------------
@@ -284,48 +319,53 @@ def _poisson_weight(u: pd.Series, lam: pd.Series) -> pd.Series:
     return pd.Series(_poisson_quantile(u.to_numpy(dtype=float), lam.to_numpy(dtype=float)))
 
 
-def bootstrap_weights(values: DataFrame, value: str, reps: int, seed: str) -> DataFrame:
-    """(rep, value, weight) with independent Poisson(1) weights per original row.
+def _value_counts(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """(*by, value, c), written once: all that a bootstrap needs to know of the rows."""
+    return cut_lineage(values.where(F.col(value).isNotNull())
+                       .groupBy(*by, F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("c")))
+
 
-    Rows with the same value are merged first: the summed weight of c rows is a
+def bootstrap_weights(counts: DataFrame, reps: int, seed: str, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, rep, value, weight) with independent Poisson(1) weights per original row.
+
+    ``counts`` holds each value once with its number of rows ``c``: their summed weight is a
     single Poisson(c) draw, so work grows with distinct values times replicates,
     not with rows times replicates, and a heavily repeated value costs one row.
     """
-    counts = (values.where(F.col(value).isNotNull())
-              .groupBy(F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("c")))
-    reps_col = F.explode(F.sequence(F.lit(1), F.lit(reps)))
-    w = counts.select("value", "c", reps_col.alias("rep"))
-    u = hash_uniform(F.lit(str(seed)), F.concat_ws("|", F.col("rep").cast("string"),
+    w = counts.select(*by, "value", "c", F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("rep"))
+    u = hash_uniform(F.lit(str(seed)), F.concat_ws("|", *[F.col(c).cast("string") for c in by], F.col("rep").cast("string"),
                                                      F.format_string("%.17g", F.col("value"))))
     return (w.withColumn("weight", _poisson_weight(u, F.col("c").cast("double")))
-            .where(F.col("weight") > 0).select("rep", "value", "weight"))
+            .where(F.col("weight") > 0).select(*by, "rep", "value", "weight"))
+
+
+def _ends(level: float) -> Column:
+    return F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2))
 
 
 def bootstrap_mean_ci(values: DataFrame, value: str, reps: int = 1000, seed: str = "0",
-                      level: float = 0.95) -> DataFrame:
-    w = bootstrap_weights(values, value, reps, seed)
-    means = w.groupBy("rep").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("m"))
-    a = (1 - level) / 2
-    ci = means.agg(F.percentile("m", F.array(F.lit(a), F.lit(1 - a))).alias("_ci"))
-    base = values.where(F.col(value).isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
-    return base.crossJoin(ci).select(F.col("n").cast("bigint"), F.lit(reps).alias("reps"), "mean",
-                                     F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
+                      level: float = 0.95, by: Sequence[str] = ()) -> DataFrame:
+    """Mean and its bootstrap interval, overall or per ``by`` group (rows with a null group are left out)."""
+    counts = _value_counts(values.dropna(subset=list(by)) if by else values, value, by)
+    means = (bootstrap_weights(counts, reps, seed, by).groupBy(*by, "rep")
+             .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("m")))
+    ci = means.groupBy(*by).agg(F.percentile("m", _ends(level)).alias("_ci"))
+    base = counts.groupBy(*by).agg(F.sum("c").alias("n"), F.try_divide(F.sum(F.col("value") * F.col("c")), F.sum("c")).alias("mean"))
+    both = base.join(ci, list(by), "left") if by else base.crossJoin(ci)
+    return both.select(*by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.lit(reps).alias("reps"), "mean",
+                       F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
 
 
 def bootstrap_quantile_ci(values: DataFrame, value: str, qs: Sequence[float] = (0.15, 0.85),
                           reps: int = 1000, seed: str = "0", level: float = 0.95) -> DataFrame:
-    w = bootstrap_weights(values, value, reps, seed)
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    per_rep = w.groupBy("rep").agg(F.percentile("value", qarr, F.col("weight")).alias("qv"))
-    long = per_rep.select("rep", F.posexplode("qv").alias("k", "qval"))
-    a = (1 - level) / 2
-    ci = long.groupBy("k").agg(F.avg("qval").alias("boot_mean"),
-                               F.percentile("qval", F.array(F.lit(a), F.lit(1 - a))).alias("_ci"))
-    sample = (values.where(F.col(value).isNotNull())
-              .agg(F.percentile(F.col(value).cast("double"), qarr).alias("s"))
-              .select(F.posexplode("s").alias("k", "sample")))
+    """Per q: the sample's quantile, and the mean and interval of the replicates' quantiles."""
+    counts = _value_counts(values, value, ())
+    per_rep = weighted_quantiles(bootstrap_weights(counts, reps, seed), "value", "weight", qs, ["rep"])
+    ci = (per_rep.select(F.posexplode("quantiles").alias("k", "qval")).groupBy("k")
+          .agg(F.avg("qval").alias("boot_mean"), F.percentile("qval", _ends(level)).alias("_ci")))
+    sample = weighted_quantiles(counts, "value", "c", qs).select(F.posexplode("quantiles").alias("k", "sample"))
     qdf = values.sparkSession.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "k int, q double")
-    return (qdf.join(sample, "k").join(ci, "k", "left")
+    return (qdf.join(sample, "k", "left").join(ci, "k", "left")
             .select("q", "sample", "boot_mean", F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
             .orderBy("q"))
 

@@ -14,8 +14,9 @@ from ridepulse.functions.columns import (TIP_BAND_LABELS, airport_tract, hash_un
 from ridepulse.operators import aggregates as agg
 from ridepulse.operators import stats
 from ridepulse.operators.broadcast import broadcast_if_small
-from ridepulse.operators.ordering import with_row_index
+from ridepulse.operators.ordering import running_total
 from ridepulse.plans import demand, dimensions
+from ridepulse.session import cut_lineage
 from ridepulse.sources import pages, tables
 
 
@@ -168,7 +169,7 @@ RATE_COLUMNS = ["daily_rides", "dist_km", "pop_density", "inv_dist"]
 
 def rate_pair_density(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Binned joint counts of every ordered pair of columns of the tract daily-rate table."""
-    rates = demand.zone_daily_rate(spark, data_dir)
+    rates = cut_lineage(demand.zone_daily_rate(spark, data_dir))
     cols = RATE_COLUMNS
     b = rates.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
                   *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols]).first()
@@ -195,25 +196,19 @@ def sample_trips(spark: SparkSession, data_dir: str, fraction: float = 0.05, see
         "trip_id", "trip_start", "pu_zone", "fare", "trip_miles", "trip_total")
 
 
-def trip_listing_page(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 100,
-                      top_k_max: int = 100_000) -> DataFrame:
+def trip_listing_page(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 100) -> DataFrame:
     """One page of valid trips ordered by (trip_start, trip_id), with 1-based positions.
 
-    A shallow page (``offset + n`` at most ``top_k_max``) is a bounded top-k with no
-    global sort. A deeper page would make that heap too large for one task, so
-    positions come from the distributed row index instead and the page is a
-    filter on them.
+    Running totals over the trips per start time tell which start times the page covers;
+    only their trips are ordered, however deep the page lies.
     """
     trips = _valid(spark, data_dir, ["trip_start", "pu_zone", "fare"])
-    cols = ["trip_id", "trip_start", "pu_zone", "fare"]
-    order = [F.asc("trip_start"), F.asc("trip_id")]
-    if offset + n > top_k_max:
-        idx = with_row_index(trips.select(*cols), [F.col("trip_start"), F.col("trip_id")], "position")
-        return (idx.where((F.col("position") > offset) & (F.col("position") <= offset + n))
-                .select(F.col("position").cast("bigint"), *cols))
-    top = trips.orderBy(*order).limit(offset + n)
-    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), *cols)
-    return ranked.where(F.col("position") > offset)
+    starts = running_total(trips.groupBy("trip_start").agg(F.count(F.lit(1)).alias("_n")), ["trip_start"], "_n", "_before")
+    on_page = starts.where((F.col("_before") < offset + n) & (F.col("_before") + F.col("_n") > offset)).drop("_n")
+    rank = F.row_number().over(Window.partitionBy("trip_start").orderBy("trip_id"))
+    return (trips.join(broadcast_if_small(on_page), "trip_start")
+            .select((F.col("_before") + rank).cast("bigint").alias("position"), "trip_id", "trip_start", "pu_zone", "fare")
+            .where((F.col("position") > offset) & (F.col("position") <= offset + n)).orderBy("position"))
 
 
 def demand_slice(spark: SparkSession, data_dir: str, zones: Sequence[str] | None = None,
@@ -256,5 +251,3 @@ def append_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("pages").alias("source"), "trip_id", "trip_start", "trip_end", "fare", "tip",
         "trip_total", "trip_miles", "pu_tract", "fetched_at")
     return rec.unionByName(objs, allowMissingColumns=True)
-
-

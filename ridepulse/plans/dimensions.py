@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridepulse import config
 from ridepulse.functions.columns import airport_area, title_case
 from ridepulse.operators import spatial
+from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.session import write_table
 from ridepulse.sources import census, tables
 from ridepulse.sources.trips import valid_trips
@@ -68,7 +69,7 @@ def build_area_dimension(spark: SparkSession, data_dir: str,
     sides = (tables.load(spark, data_dir, "area_sides")
              .where(F.col("ca_id").isNotNull())
              .groupBy("ca_id").agg(F.min(title_case(F.col("side"))).alias("side")))
-    return (measured.join(F.broadcast(sides), measured["area"] == sides["ca_id"], "left")
+    return (measured.join(broadcast_if_small(sides), F.col("area") == F.col("ca_id"), "left")
             .select("area", "community", "side", "area_sq_km", "dist_km",
                     airport_area(F.col("area")).alias("is_airport_area")))
 

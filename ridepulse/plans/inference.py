@@ -11,6 +11,7 @@ from ridepulse.functions.columns import airport_tract, floor_hour
 from ridepulse.operators import stats
 from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.plans import demand, dimensions
+from ridepulse.session import cut_lineage
 from ridepulse.sources import tables
 from ridepulse.sources.trips import started_trips
 
@@ -95,10 +96,10 @@ def tipping_pooled_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.coalesce(F.col("tip") > 0, F.lit(False)))
 
 
-def _rain_z(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+def _rain_z(spark: SparkSession, data_dir: str, measure: str, by: tuple | list = ()) -> DataFrame:
     hourly = demand.build_hourly_demand(spark, data_dir)
     wet = F.when(F.col("precip_flag") == "Wet", True).when(F.col("precip_flag") == "Dry", False)
-    return stats.two_mean_z(hourly, wet, F.col(measure))
+    return stats.two_mean_z(hourly, wet, F.col(measure), by)
 
 
 def rain_duration_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,18 +161,31 @@ def pickup_gap_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = _valid(spark, data_dir, ["fare", "trip_miles", "trip_seconds", "tip"]).withColumn(
         "minutes", F.col("trip_seconds") / 60.0)
-    tipped = trips.where(F.col("tip") > 0)
-    fits = [
-        stats.trend_line(trips, "fare_miles", F.col("fare"), F.col("trip_miles")),
-        stats.trend_line(trips, "fare_minutes", F.col("fare"), F.col("minutes")),
-        stats.trend_line(tipped, "tip_fare", F.col("tip"), F.col("fare")),
-        stats.trend_line(tipped, "tipratio_logminutes", F.try_divide(F.col("tip"), F.col("fare")),
-                         F.when(F.col("minutes") > 0, F.log(F.col("minutes")))),
-    ]
-    out = fits[0]
-    for f in fits[1:]:
-        out = out.unionByName(f)
-    return out
+    tipped = F.when(F.col("tip") > 0, F.col("tip"))
+    return stats.trend_lines(trips, {
+        "fare_miles": (F.col("fare"), F.col("trip_miles")),
+        "fare_minutes": (F.col("fare"), F.col("minutes")),
+        "tip_fare": (tipped, F.col("fare")),
+        "tipratio_logminutes": (F.try_divide(tipped, F.col("fare")), F.when(F.col("minutes") > 0, F.log(F.col("minutes")))),
+    })
+
+
+def tract_total_intervals(spark: SparkSession, data_dir: str, reps: int = 200, seed: str = "7") -> DataFrame:
+    """Per pickup tract, the mean trip total with its normal and bootstrap intervals, all tracts in one job.
+
+    Where the two intervals part, the tract's totals are too few or too skewed for the normal one.
+    """
+    totals = (_valid(spark, data_dir, ["pu_zone", "trip_total"]).where(F.col("pu_zone").isNotNull())
+              .select(F.col("pu_zone").alias("zone"), "trip_total"))
+    totals = cut_lineage(totals)
+    drawn = stats.bootstrap_mean_ci(totals, "trip_total", reps, seed, by=["zone"])
+    return stats.mean_ci(totals, "trip_total", by=["zone"]).join(
+        drawn.select("zone", F.col("lo").alias("boot_lo"), F.col("hi").alias("boot_hi")), "zone")
+
+
+def tract_rain_distance_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup tract, whether trips are shorter or longer in wet hours than in dry ones."""
+    return _rain_z(spark, data_dir, "mean_miles", by=["zone"])
 
 
 def tract_income_demand_elasticity(spark: SparkSession, data_dir: str, z: float = 1.959964) -> DataFrame:
@@ -184,15 +198,15 @@ def tract_income_demand_elasticity(spark: SparkSession, data_dir: str, z: float
     Trips are reduced to (tract, day) counts map-side before anything else.
     """
     trips = _valid(spark, data_dir, ["pu_zone", "trip_start"])
-    per_day = (trips.groupBy(F.col("pu_zone").alias("zone"), F.to_date("trip_start").alias("day"))
-               .agg(F.count(F.lit(1)).alias("c")).persist())
+    per_day = cut_lineage(trips.groupBy(F.col("pu_zone").alias("zone"), F.to_date("trip_start").alias("day"))
+                          .agg(F.count(F.lit(1)).alias("c")))
     days = per_day.select("day").distinct().count()
     per_tract = per_day.where(F.col("zone").isNotNull()).groupBy("zone").agg(F.sum("c").alias("rides"))
     incomes = broadcast_if_small(dimensions.census_tracts(spark, data_dir)
                                  .where(F.col("median_income") > 0).select("zone", "median_income"))
     pts = per_tract.join(incomes, "zone").select(
         F.log(F.col("rides") / F.lit(max(days, 1))).alias("y"), F.log("median_income").alias("x"))
-    line = stats.trend_line(pts, "log_rides_per_day_on_log_income", F.col("y"), F.col("x"))
+    line = stats.trend_lines(pts, {"log_rides_per_day_on_log_income": (F.col("y"), F.col("x"))})
     return line.select("n", F.col("slope").alias("elasticity"), "intercept", "r2",
                        F.col("se_slope").alias("se"),
                        (F.col("slope") - F.lit(z) * F.col("se_slope")).alias("lo"),

@@ -82,7 +82,8 @@ def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame)
     a correction empties a date).
 
     The new content of those partitions is checkpointed before the overwrite, so the
-    table is never read and overwritten by the same job.
+    table is never read and overwritten by the same job. After a stop during the overwrite,
+    write the cleaned trips again and merge anew, as ``merge_trip_corrections`` always does.
     """
     current = _read_versioned(spark, clean_table)
     touched_ids = versions.select("trip_id").distinct()
@@ -101,9 +102,9 @@ def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame)
         # dynamic overwrite would keep its old rows: rewrite the whole table instead.
         untouched = current.join(dates, "start_date", "left_anti").select(*cols)
         whole = cut_lineage(untouched.unionByName(fixed))
-        whole.write.mode("overwrite").partitionBy("start_date").parquet(clean_table)
+        whole.hint("rebalance", "start_date").write.mode("overwrite").partitionBy("start_date").parquet(clean_table)
     else:
-        (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fixed.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("start_date").parquet(clean_table))
     return _read_versioned(spark, clean_table)
 

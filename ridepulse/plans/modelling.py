@@ -10,7 +10,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridepulse.functions.columns import airport_tract, day_period
+from ridepulse.functions.columns import DAY_PERIODS, airport_tract, day_period
 from ridepulse.operators import models as M
 from ridepulse.plans import demand
 from ridepulse.session import cut_lineage, table_path, write_table
@@ -185,9 +185,6 @@ def zone_hour_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predictability_rank", F.rank().over(Window.orderBy("relative_error"))))
 
 
-DAY_PERIODS = ("earlymorning", "morning", "midday", "evening", "lateevening")
-
-
 def demand_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of ln(hourly rides) on distance, trip total, rain, airport and calendar dummies
     (baselines: afternoon, Monday)."""
@@ -197,7 +194,7 @@ def demand_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = {"dist_km": F.col("dist_km"), "mean_total": F.col("mean_total"),
              "is_wet": (F.col("precip_flag") == "Wet").cast("double"),
              "is_airport": airport_tract(F.col("zone")).cast("double")}
-    terms |= {f"day_period_{p}": (period == p).cast("double") for p in DAY_PERIODS}
+    terms |= {f"day_period_{p}": (period == p).cast("double") for p in DAY_PERIODS if p != "afternoon"}
     terms |= {f"dow_{d}": (F.col("dow") == d).cast("double") for d in range(1, 7)}
     rows = M.ols(h, F.log(F.col("num_rides").cast("double")), terms)
     return spark.createDataFrame([(r["term"], r["coef"], r["se"], r["t"], r["p_value"], r["r2"], r["n"])
@@ -252,5 +249,3 @@ def trip_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 11
                                            *[F.avg(c).alias(f"mean_{c}") for c in SEGMENT_FEATURES])
     n = feats.count()
     return prof.withColumn("share", F.col("n_trips") / F.lit(float(max(n, 1)))).orderBy("segment")
-
-

@@ -40,12 +40,16 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back."""
+    """Write ``df`` as a Parquet table and return the table read back.
+
+    Rows of a partition are brought together first, in pieces of an even size, so a task does
+    not write a file for every partition.
+    """
     spark = df.sparkSession
     path = table_path(spark, name)
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import (floor_hour, parse_local_time, plain_number, precip_flag,
                                          present_text)
 from ridepulse.operators.ordering import carry_forward
 from ridepulse.plans import ingest
-from ridepulse.session import cut_lineage
-from ridepulse.sources import pages, schemas
+from ridepulse.sources import pages, schemas, tables
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
 from ridepulse.streaming.state import (earlier_batches, file_source, overwrite_partitions, read_like, read_or_none,
                                        rewrite_partitions, stream_root)
@@ -86,7 +85,7 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
                   F.count("fare").alias("fare_n"))
              .withColumn("day", F.to_date("hour_start")).withColumn("batch_id", F.lit(batch_id)))
     deltas_path = f"{root}/deltas"
-    overwrite_partitions(delta, deltas_path, ["batch_id"])
+    overwrite_partitions(delta, deltas_path, ["day", "batch_id"])
     days = [r[0] for r in read_like(delta, deltas_path).where(F.col("batch_id") == batch_id)
             .select("day").distinct().collect()]
     if not days:
@@ -122,67 +121,58 @@ def hourly_view(spark: SparkSession, root: str) -> DataFrame:
 
 # --- page upserts ---------------------------------------------------------------
 
-def _version_bucket(trip_id):
-    return F.pmod(F.xxhash64(trip_id), F.lit(64)).cast("int")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _pages_batch(batch: DataFrame, batch_id: int, root: str, base_path: str) -> None:
-    spark = batch.sparkSession
-    objs = (pages.page_objects(batch).where(F.col("trip_id").isNotNull())
-            .withColumn("bucket", _version_bucket(F.col("trip_id")))
-            .withColumn("batch_id", F.lit(batch_id)))
-    log_path, served_path = f"{root}/versions", f"{root}/trips"
+def _pages_batch(batch: DataFrame, batch_id: int, root: str, buckets: int) -> None:
+    """Log the batch's trip versions, then write anew the buckets of served trips that they touch.
+
+    A served bucket always comes from the base trips and the log, never from its own earlier
+    content. So a batch that was stopped while writing loses nothing: it is applied again.
+    """
+    objs = pages.page_objects(batch).where(F.col("trip_id").isNotNull()).select("*", _bucket(buckets), F.lit(batch_id).alias("batch_id"))
+    log_path = f"{root}/versions"
     overwrite_partitions(objs, log_path, ["bucket", "batch_id"])
-    mine = read_like(objs, log_path).where(F.col("batch_id") == batch_id)
-    ids = mine.select("trip_id", "bucket").distinct().persist()
-    buckets = [r[0] for r in ids.select("bucket").distinct().collect()]
-    if not buckets:
-        ids.unpersist()
+    log = read_like(objs, log_path)
+    touched = [r[0] for r in log.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+    if not touched:
+        return
+    own = F.col("bucket").isin(touched)
+    latest = ingest.version_as_trip(ingest.latest_versions(log.where(own & (F.col("batch_id") <= batch_id))))
+    base = batch.sparkSession.read.parquet(f"{root}/base").where(own)
+    overwrite_partitions(ingest.apply_versions(base, latest).select("*", _bucket(buckets)), f"{root}/trips", ["bucket"])
+
+
+def _start_serving(spark: SparkSession, data_dir: str, root: str, buckets: int) -> None:
+    """Write the base trips and, from them, the first served ones. The table ``ready`` is written last, so
+    a start that was cut short begins again."""
+    if read_or_none(spark, f"{root}/ready") is not None:
         return
-    # Latest version over every batch so far, for the trips this batch touched.
-    log = read_like(objs, log_path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
-    latest = ingest.version_as_trip(ingest.latest_versions(log.join(ids, ["trip_id", "bucket"], "left_semi")))
-    base = spark.read.parquet(base_path)
-    base_rows = base.join(ids.select("trip_id"), "trip_id", "left_semi")
-    fresh = ingest.apply_versions(base_rows, latest)
-    served = read_or_none(spark, served_path)
-    current = served if served is not None else base.withColumn(
-        "version_fetched_at", F.lit(None).cast("timestamp_ntz"))
-    old_dates = current.join(ids.select("trip_id"), "trip_id", "left_semi").select("start_date")
-    dates = old_dates.union(fresh.select("start_date")).distinct()
-    keep = (current.join(dates, "start_date", "left_semi")
-            .join(ids.select("trip_id"), "trip_id", "left_anti"))
-    cols = [c for c in fresh.columns]
-    content = cut_lineage(keep.select(*cols).unionByName(fresh.select(*cols)))
-    if dates.join(content.select("start_date").distinct(), "start_date", "left_anti").limit(1).count():
-        # A date whose last trip moved away has no rows to replace it with, so the
-        # served table is rewritten whole rather than partition by partition.
-        whole = cut_lineage(current.join(dates, "start_date", "left_anti").select(*cols).unionByName(content))
-        whole.write.mode("overwrite").partitionBy("start_date").parquet(served_path)
-    else:
-        overwrite_partitions(content, served_path, ["start_date"])
-    ids.unpersist()
-
-
-def streaming_page_upserts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    valid, _ = ingest.clean_and_quarantine(tables.load(spark, data_dir, "trip_records"))
+    overwrite_partitions(valid.select("*", _bucket(buckets)), f"{root}/base", ["bucket"])
+    served = ingest.apply_versions(spark.read.parquet(f"{root}/base"), ingest.version_as_trip(
+        ingest.latest_versions(pages.page_objects(spark.createDataFrame([], schemas.TRIP_PAGES)))))
+    overwrite_partitions(served.select("*", _bucket(buckets)), f"{root}/trips", ["bucket"])
+    spark.range(1).write.mode("overwrite").parquet(f"{root}/ready")
+
+
+def streaming_page_upserts(spark: SparkSession, data_dir: str, max_files: int | None = None,
+                           buckets: int = 64) -> DataFrame:
     """Apply JSON trip pages as they arrive to the cleaned trips table; per trip the latest
-    fetch wins whatever the arrival order, and replayed pages change nothing."""
+    fetch wins whatever the arrival order, and replayed pages change nothing.
+
+    Trips are kept in ``buckets`` by a hash of their id; a batch reads and writes only those it touches.
+    """
     source = file_source(data_dir, "trip_pages")
-    root = stream_root(spark, "page_upserts", source)
-    base_path = f"{root}/base"
-    if read_or_none(spark, base_path) is None:
-        from ridepulse.sources import tables
-        valid, _ = ingest.clean_and_quarantine(tables.load(spark, data_dir, "trip_records"))
-        valid.write.mode("overwrite").partitionBy("start_date").parquet(base_path)
-    if read_or_none(spark, f"{root}/trips") is None:
-        (spark.read.parquet(base_path).withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
-         .write.mode("overwrite").partitionBy("start_date").parquet(f"{root}/trips"))
+    root = stream_root(spark, f"page_upserts_{buckets}", source)
+    _start_serving(spark, data_dir, root, buckets)
     reader = spark.readStream.schema(schemas.TRIP_PAGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    _run(reader.parquet(source), lambda df, bid: _pages_batch(df, bid, root, base_path), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/trips").select("trip_id", "trip_start", "fare", "tip", "trip_total",
-                                                      "version_fetched_at")
+    _run(reader.parquet(source), lambda df, bid: _pages_batch(df, bid, root, buckets), f"{root}/_checkpoint")
+    return read_or_none(spark, f"{root}/trips").select(
+        "trip_id", "trip_start", "fare", "tip", "trip_total", "version_fetched_at")
 
 
 # --- weather cleaning -------------------------------------------------------------

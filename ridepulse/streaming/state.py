@@ -31,7 +31,7 @@ def read_like(df: DataFrame, path: str) -> DataFrame:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (others are left alone)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

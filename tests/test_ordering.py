@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ridepulse.operators.ordering import carry_forward, next_value, with_row_index
+from ridepulse.plans.demand import load_valid_trips
 from ridepulse.plans.descriptive import trip_listing_page
 
 
@@ -77,9 +78,11 @@ def test_row_index_is_dense_with_a_hot_value(spark):
     assert sorted((r["pos"], r["id"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
-def test_deep_listing_page_matches_the_top_k_page(spark, sf001, odd):
-    for data_dir in (sf001, odd):
-        shallow = trip_listing_page(spark, data_dir, offset=57, n=40).collect()
-        deep = trip_listing_page(spark, data_dir, offset=57, n=40, top_k_max=10).collect()
-        assert [tuple(r) for r in sorted(deep)] == [tuple(r) for r in sorted(shallow)]
-        assert [r["position"] for r in sorted(shallow)] == list(range(58, 98))
+def test_listing_pages_match_a_plain_ordered_pass(spark, sf0001, odd):
+    columns = ["trip_id", "trip_start", "pu_zone", "fare"]
+    for data_dir in (sf0001, odd):
+        trips = load_valid_trips(spark, data_dir, columns).select(*columns).collect()
+        rows = [(i + 1, *t) for i, t in enumerate(sorted(trips, key=lambda t: (t["trip_start"], t["trip_id"])))]
+        for offset, n in ((0, 10), (57, 40), (len(rows) - 3, 10), (len(rows), 5)):
+            page = trip_listing_page(spark, data_dir, offset, n).collect()
+            assert [tuple(r) for r in page] == rows[offset:offset + n]

@@ -179,3 +179,56 @@ def test_corr_matrix_constant_empty_and_offset_columns(spark):
     assert got[("x", "big")]["corr"] == pytest.approx(np.corrcoef(x, big)[0, 1], rel=1e-6)
     assert got[("x", "flat")]["corr"] is None and got[("x", "flat")]["n"] == 500
     assert got[("x", "empty")]["corr"] is None and got[("x", "empty")]["n"] == 0
+
+
+def test_weighted_quantiles_match_numpy_per_group(spark):
+    rows = [(g, float(v), int(c)) for g in ("a", "b", None) for v, c in zip(RNG.permutation(60)[:25] / 4, RNG.integers(0, 9, 25))]
+    rows.append(("one", 3.5, 1))
+    qs = (0.0, 0.15, 0.5, 0.85, 1.0)
+    got = {r["g"]: r["quantiles"] for r in stats.weighted_quantiles(
+        spark.createDataFrame(rows, "g string, v double, c long"), "v", "c", qs, ["g"]).collect()}
+    assert set(got) == {"a", "b", None, "one"}
+    for group, found in got.items():
+        own = [(v, c) for g, v, c in rows if g == group]
+        assert found == pytest.approx(np.quantile(np.repeat(*map(np.array, zip(*own))), qs))
+
+
+def test_describe_of_a_single_and_a_missing_value(spark):
+    one, none = stats.describe(spark.createDataFrame([(2.0, None)], "a double, b double"), ["a", "b"]).collect()
+    assert tuple(one) == ("a", 1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0)
+    assert tuple(none) == ("b", 0, *[None] * 7)
+
+
+def test_bootstrap_quantiles_bracket_the_sample(spark):
+    v = RNG.gamma(2.0, 15.0, 500).round(1)
+    got = stats.bootstrap_quantile_ci(spark.createDataFrame([(float(x),) for x in v], "v double"), "v", reps=200).collect()
+    assert [r["sample"] for r in got] == pytest.approx(np.quantile(v, [0.15, 0.85]).tolist())
+    draws = np.quantile(RNG.choice(v, (400, len(v))), [0.15, 0.85], axis=1)
+    for r, own in zip(got, draws):
+        assert r["lo"] <= r["sample"] <= r["hi"]
+        assert r["boot_mean"] == pytest.approx(own.mean(), rel=0.03)
+
+
+def test_inference_by_group_equals_each_group_alone(spark):
+    rows = [(str(g), bool(RNG.random() < 0.4), float(RNG.normal(10 + g, 3))) for g in range(3) for _ in range(80)]
+    df = spark.createDataFrame(rows, "g string, wet boolean, v double")
+    for run in (lambda d, by: stats.two_mean_z(d, F.col("wet"), F.col("v"), by),
+                lambda d, by: stats.two_proportion_z(d, F.col("wet"), F.col("v") > 11, by),
+                lambda d, by: stats.mean_ci(d, "v", by=by)):
+        for r in run(df, ["g"]).collect():
+            assert tuple(r)[1:] == pytest.approx(tuple(run(df.where(F.col("g") == r["g"]), []).first()))
+    for r in stats.bootstrap_mean_ci(df, "v", reps=100, by=["g"]).collect():
+        own = [v for g, _, v in rows if g == r["g"]]
+        assert r["n"] == 80 and r["mean"] == pytest.approx(np.mean(own)) and r["lo"] < r["mean"] < r["hi"]
+
+
+def test_trend_lines(spark):
+    x = RNG.normal(0, 1, 100)
+    y = 3 - 2 * x + RNG.normal(0, 0.3, 100)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(1.0, None)], "x double, y double")
+    line, flat = stats.trend_lines(df, {"line": (F.col("y"), F.col("x")), "flat": (F.col("y"), F.lit(1.0))}).collect()
+    slope, intercept = np.polyfit(x, y, 1)
+    rest = y - slope * x - intercept
+    se = math.sqrt(rest @ rest / 98 / ((x - x.mean()) @ (x - x.mean())))
+    assert (line["n"], line["slope"], line["intercept"], line["se_slope"]) == pytest.approx((100, slope, intercept, se))
+    assert flat["slope"] is None and flat["se_slope"] is None

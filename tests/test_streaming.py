@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.plans import demand, ingest
@@ -82,6 +83,31 @@ def test_page_upserts_stream_equals_merge(spark, sf001, monkeypatch):
     assert_same_rows(got, want, cols)
 
 
+def test_page_upserts_recover_from_a_stop_while_writing(spark, sf0001, monkeypatch):
+    src_dir = tempfile.mkdtemp(prefix="stream-src-")
+    table = pq.read_table(tables.table_location(sf0001, "trip_pages"))
+    for i in range(3):
+        step = -(-table.num_rows // 3)
+        pq.write_table(table.slice(i * step, step), os.path.join(src_dir, f"page-{i}.parquet"))
+    monkeypatch.setattr(jobs, "file_source", lambda d, n: f"{src_dir}/page-*.parquet")
+    write, served = jobs.overwrite_partitions, []
+
+    def stopped(df, path, by):
+        if path.endswith("/trips"):
+            served.append(path)
+            if len(served) == 2:  # the first write starts the table, the second is a batch's
+                write(df.where("trip_id > '5'"), path, by)
+                raise RuntimeError("stopped by the test with half of the rows written")
+        write(df, path, by)
+
+    monkeypatch.setattr(jobs, "overwrite_partitions", stopped)
+    with pytest.raises(Exception, match="stopped by the test"):
+        jobs.streaming_page_upserts(spark, sf0001, max_files=1, buckets=4)
+    got = jobs.streaming_page_upserts(spark, sf0001, max_files=1, buckets=4)
+    want = ingest.merge_trip_corrections(spark, sf0001)
+    assert_same_rows(got.toPandas(), want.toPandas(), got.columns)
+
+
 def test_first_batch_without_usable_rows(spark, sf0001):
     src_dir, root = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-root-")
     trips = tables.load(spark, sf0001, "trip_records")
