@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.distributions import t_two_sided_p
 from ridepulse.operators.ordering import with_row_index
+from ridepulse.session import cut_lineage
 
 # Spark's deepest allowed tree: used where a model asks for "unlimited" depth.
 MAX_TREE_DEPTH = 30
@@ -116,15 +117,17 @@ def ols(df: DataFrame, y: Column, terms: dict[str, Column]) -> list[dict]:
     One aggregation collects X'X, X'y and y'y; terms without variation are dropped.
     """
     names = ["intercept"] + list(terms)
-    xs = [F.lit(1.0)] + [c.cast("double") for c in terms.values()]
-    yy = y.cast("double")
+    p = len(names)
+    # Written once, so that the many sums below read plain columns instead of repeating each term's expression.
+    design = cut_lineage(df.select(y.cast("double").alias("y"), F.lit(1.0).alias("x0"),
+                                   *[c.cast("double").alias(f"x{i + 1}") for i, c in enumerate(terms.values())]))
+    yy, xs = F.col("y"), [F.col(f"x{i}") for i in range(p)]
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(yy * yy).alias("yy"), F.sum(yy).alias("sy")]
-    p = len(xs)
     for i in range(p):
         aggs.append(F.sum(xs[i] * yy).alias(f"xy_{i}"))
         for j in range(i, p):
             aggs.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
-    r = df.agg(*aggs).first()
+    r = design.agg(*aggs).first()
     n = r["n"]
     xtx = np.zeros((p, p))
     xty = np.zeros(p)
