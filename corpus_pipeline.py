@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridepulse.llm import byte_pairs, exact_dedup, language, mixing, queries, simhash
 from ridepulse.operators.broadcast import broadcast_if_small
@@ -20,8 +21,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
+    """Drop documents whose language can't be told: those without any letter.
+
+    Without any labelled text to learn from, only the letters are looked for.
+    """
     model = language.train_language_model(docs.where(~queries.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_column(spark, model, "text")["lang_pred"] != language.UNDETERMINED)
 
 

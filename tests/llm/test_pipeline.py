@@ -7,6 +7,8 @@ import random
 import corpus_pipeline
 from ridepulse.llm import queries
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tokenizer_path, tmp_path):
     rng = random.Random(7)
@@ -16,8 +18,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tokenizer_path
     rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in clean.items()]
     rows += [(100, clean[3].replace(" ", " \n", 5), "en", "a", 1), (101, clean[4] + " more", "en", "b", 1)]  # an exact and a near copy
     rows += [(102, None, None, None, None), (103, "123 !!", "en", "a", 1), (104, "", "en", "a", 0)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    docs = spark.createDataFrame(rows, schema)
+    docs = spark.createDataFrame(rows, SCHEMA)
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, "").write.parquet(str(tmp_path / name))
@@ -30,3 +31,9 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tokenizer_path
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     codec = queries.document_codec()
     assert len(tokens) == docs.count() and all(r.token_ids == codec.encode(clean.get(r.doc_id, clean[4] + " more")) for r in tokens)
+
+
+def test_without_any_language_to_learn_texts_with_letters_stay(spark):
+    texts = ["the house", None, "", "12 !?", "été", "猫", "7 b"]
+    docs = spark.createDataFrame([(i, t, None, "a", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 4, 5, 6}
