@@ -16,8 +16,12 @@ from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.session import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the doc_id if just one row has it, else a number above 2**62 made from the text."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_repeated"))
+    made = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    return (docs.join(broadcast_if_small(repeated), "doc_id", "left")
+            .select(*docs.columns, F.coalesce(F.when(F.col("_repeated").isNull(), F.col("doc_id")), made).alias("_key")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,13 +36,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents equal but for white space, keep the one with the smallest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Of documents equal but for white space, keep the one with the smallest id, and that once."""
+    return exact_dedup.distinct_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=3).where("doc_id <> component_id"))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Documents without an id, or with one that other texts have too, come after all others. No two
+    documents may have the same text.
+    """
+    keyed = _with_keys(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(broadcast_if_small(copies), "_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

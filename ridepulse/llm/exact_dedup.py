@@ -120,3 +120,21 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                     F.when(compared, F.coalesce("group_size", F.lit(1))).otherwise(1).cast("long").alias("group_size"),
                     F.when(compared, F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True))).otherwise(True).alias("kept"),
                     "text_sha256"))
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, but of those with equal texts only the one with the smallest doc_id.
+
+    A row without a doc_id stays only if no row with one has its text. Rows that repeat a doc_id and its
+    text leave one, the smallest by the other columns, which must be of types that Spark can order.
+    Only rows whose text's hash occurs again are shuffled.
+    """
+    hashed = docs.withColumn("_hash", F.xxhash64(normalised("text")))
+    hashes = cut_lineage(hashed.select("_hash"))
+    # The hash stands in for the doc_id, which can be missing or repeated.
+    again = broadcast_if_small(suspects(hashes.select(F.col("_hash").alias("doc_id"), F.col("_hash").alias("hash")))
+                               .withColumnRenamed("doc_id", "_hash"))
+    order = ["doc_id", *(c for c in docs.columns if c != "doc_id")]
+    first = (hashed.join(again, "_hash", "left_semi").groupBy(F.sha2(normalised("text"), 256))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), *order)).alias("_row")))
+    return hashed.join(again, "_hash", "left_anti").select(docs.columns).union(first.select("_row.*").select(docs.columns))

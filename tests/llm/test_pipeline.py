@@ -37,3 +37,17 @@ def test_without_any_language_to_learn_texts_with_letters_stay(spark):
     texts = ["the house", None, "", "12 !?", "été", "猫", "7 b"]
     docs = spark.createDataFrame([(i, t, None, "a", 1) for i, t in enumerate(texts)], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 4, 5, 6}
+
+
+def test_repeated_rows_and_rows_without_id_leave_one_copy(spark, tmp_path):
+    rng = random.Random(3)
+    one, two, three, four = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=4_000)) for _ in range(4))
+    rows = [(1, one), (1, one), (1, one.replace(" ", "  ", 1)), (None, one), (None, two), (None, two), (2, three), (2, one), (2, four),
+            (None, three + " more"), (None, four + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA).repartition(3)
+    corpus_pipeline.drop_exact_copies(spark, docs, "").write.parquet(str(tmp_path / "exact"))
+    exact = spark.read.parquet(str(tmp_path / "exact"))
+    texts = lambda found: sorted((r.doc_id or 0, " ".join(r.text.split())) for r in found.collect())
+    assert texts(exact) == sorted([(1, one), (0, two), (2, three), (2, four), (0, three + " more"), (0, four + " more")])
+    near = texts(corpus_pipeline.drop_near_copies(spark, exact, ""))
+    assert len(near) == 4 and {t.removesuffix(" more") for _, t in near} == {one, two, three, four}
