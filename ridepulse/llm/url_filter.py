@@ -9,6 +9,7 @@ even the lower bound of its share lies above what is accepted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,14 @@ from pyspark.sql import functions as F
 from ridepulse.session import cut_lineage
 
 
+# Common suffixes of several labels under which sites are registered.
+SUFFIXES = (
+    "co.uk", "org.uk", "me.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "edu.au", "gov.au", "co.nz", "org.nz", "co.za",
+    "org.za", "com.br", "org.br", "gov.br", "com.ar", "com.mx", "com.co", "com.pe", "com.tr", "com.cn", "org.cn", "com.hk", "com.tw",
+    "com.sg", "com.my", "co.jp", "or.jp", "ne.jp", "ac.jp", "co.kr", "or.kr", "co.in", "co.id", "co.th", "co.il", "com.ua", "com.pl",
+)
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """``target`` is a host, a slash and the start of a path: ``example.org/news``. The rule covers
@@ -44,6 +53,16 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def domain_and_suffix(host: Column | str, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """A host's registered domain, and the suffix below it: the longest of ``suffixes`` that fits, else the last label."""
+    last = lambda n: F.substring_index(host, ".", -n)
+    domain, suffix = last(2), last(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        listed = last(n).isin([s for s in suffixes if s.count(".") + 1 == n])
+        domain, suffix = F.when(listed, last(n + 1)).otherwise(domain), F.when(listed, last(n)).otherwise(suffix)
+    return domain, suffix
+
+
 def _strength(level: DataFrame) -> float:
     """How many pages the prior share ``prior`` is worth to rows with ``bad`` of ``n`` pages.
 
@@ -66,16 +85,17 @@ def _with_prior(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
             .drop("_n", "_bad", "_prior"))
 
 
-def host_reputation(outcomes: DataFrame, bound_sd: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, bound_sd: float = 1.645, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Per ``host`` of ``outcomes`` (host, bad: boolean, or null without a label): labelled pages ``n``,
     ``bad`` ones, the posterior ``bad_share``, its lower bound (``bound_sd`` standard deviations
     below) and ``overall``, the bad share of all labelled pages.
 
-    The registered domain is taken to be a host's last two labels, the suffix its last one.
+    The suffix is the one of ``suffixes`` that a host ends in, else its last label; the registered domain
+    has one label more.
     """
+    domain, suffix = domain_and_suffix("host", suffixes)
     hosts = cut_lineage(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if(F.col("bad")).alias("bad"))
-                        .withColumn("domain", F.substring_index("host", ".", -2))
-                        .withColumn("suffix", F.substring_index("host", ".", -1)))
+                        .withColumn("domain", domain).withColumn("suffix", suffix))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     n, bad = hosts.agg(*sums).first()
     overall = F.lit(((bad or 0) + 1) / ((n or 0) + 2))  # between 0 and 1 even when all pages agree
@@ -90,7 +110,7 @@ def host_reputation(outcomes: DataFrame, bound_sd: float = 1.645) -> DataFrame:
                          overall.alias("overall"))
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule]) -> DataFrame:
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): ``page_id``, ``host``, ``path``, ``rule`` (the
     longest that fits, or null), ``verdict`` (``allow`` or ``block``), ``bad_share`` and ``lower_bound``.
 
@@ -98,11 +118,12 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule]) ->
     its host's lower bound exceeds the bad share of all labelled pages. A null url, or one without
     ``://``, has an empty host and path; all such pages share one reputation. With no labels at all
     nothing is blocked but by rules. Repeated rows get equal verdicts, and a page with several
-    outcomes is bad if one of them is. Other columns of both tables are ignored.
+    outcomes is bad if one of them is. Other columns of both tables are ignored. ``suffixes`` are those of
+    several labels, like ``co.uk``, under which sites are registered.
     """
     known = outcomes.select("page_id", "bad").where("page_id IS NOT NULL").groupBy("page_id").agg(F.max("bad").alias("bad"))
     parts = cut_lineage(pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")))
-    reputation = host_reputation(parts.join(known, "page_id", "left").select("host", "bad"))
+    reputation = host_reputation(parts.join(known, "page_id", "left").select("host", "bad"), suffixes=suffixes)
     blocking = [r.target for r in rules if not r.allow]
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocking)).otherwise(F.col("lower_bound") > F.col("overall"))
     return (parts.join(reputation, "host").withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))

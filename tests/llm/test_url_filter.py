@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ridepulse.llm.queries import URL_RULES
-from ridepulse.llm.url_filter import UrlRule, filter_urls, host_reputation
+from ridepulse.llm.url_filter import UrlRule, domain_and_suffix, filter_urls, host_reputation
 
 URLS = {  # url: (host, path, rule, verdict)
     None: ("", "", None, "allow"),
@@ -44,3 +44,13 @@ def test_only_hosts_that_are_surely_bad_are_blocked(spark):
     got = filter_urls(spark.createDataFrame(pages, "page_id long, url string"),
                       spark.createDataFrame(outcomes, "page_id long, bad boolean"), [UrlRule(True, "good.net/")]).collect()
     assert {r.host for r in got if r.verdict == "block"} == {"bad.net"}
+
+
+def test_sites_under_a_suffix_of_two_labels_are_told_apart(spark):
+    outcomes = [(f"{i}.bad.co.uk", True) for i in range(60)] + [(f"{i}.good{i % 9}.co.uk", False) for i in range(600)]
+    outcomes += [("new.bad.co.uk", None), ("new.good1.co.uk", None)]
+    got = {r.host: r for r in host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()}
+    assert got["new.bad.co.uk"].bad_share > 0.5 > 0.1 > got["new.good1.co.uk"].bad_share
+    hosts = {"a.b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "a.b.uk": ("b.uk", "uk"), "x.y.z.co.uk": ("y.z.co.uk", "z.co.uk"), "": ("", "")}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", *domain_and_suffix("host", ["co.uk", "z.co.uk"])).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == hosts
