@@ -29,7 +29,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class WordIds:
-    """Numbers words as they come, below 2**21 so that three fit one integer, and hashes them."""
+    """Numbers words as they come, and hashes them. Only texts beyond ``limit`` words get numbers above it."""
 
     def __init__(self, limit: int = 400_000):
         self.limit, self.hashes = limit, np.zeros(limit, np.uint64)
@@ -109,7 +109,11 @@ def surface(text: bytes, words: list[bytes], ids: np.ndarray) -> tuple[int, ...]
     chars = len(visible.decode("utf-8", "replace"))
     repeats = 0
     if len(ids) > 3:
-        windows = (ids[:-2] << 42) | (ids[1:-1] << 21) | ids[2:]
+        if ids.max() < 1 << 21:
+            windows = (ids[:-2] << 42) | (ids[1:-1] << 21) | ids[2:]
+        else:  # three numbers don't fit one integer, so the pairs are numbered first
+            _, pairs = np.unique((ids[:-2] << 32) | ids[1:-1], return_inverse=True)
+            windows = (pairs << 32) | ids[2:]
         _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
         again = np.flatnonzero(times[which] > 1)
         covered = np.zeros(len(ids), bool)

@@ -40,6 +40,13 @@ def test_texts_longer_than_the_word_table():
     assert (small.of(words[:3])[1] == hashes[:3]).all()
 
 
+def test_windows_of_texts_with_millions_of_distinct_words():
+    many = 1 << 21
+    for ids, repeated in (([0, many, 5, 1, 0, 5], 0), ([0, many, 5, 0, many, 5], 6)):
+        words = [str(i).encode() for i in ids]
+        assert quality.surface(b" ".join(words), words, np.array(ids, np.int64))[-1] == repeated
+
+
 def test_score_tells_planted_junk_from_text_like_the_trusted(spark, documents):
     rng = random.Random(4)
     words = [f"word{i}" for i in range(200)]
