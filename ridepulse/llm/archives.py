@@ -57,21 +57,29 @@ def timestamp(date: str) -> str:
 
 
 def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
-    """Records of one ARC file as ``RECORD`` rows, without its version block.
+    """Records of one ARC file as ``RECORD`` rows. Its version block is a ``warcinfo`` record, whose uri is the archive's own name.
 
     Lines that are no header for the file's version are skipped until one is. URLs may hold spaces. A
     record that the file ends in the middle of is kept and marked ``truncated``.
     """
     stream, fields, offset = opened(content), ARC_FIELDS[1], 0
+    record_id = lambda start: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{start}')}>"
     while line := stream.readline():
         start, offset = offset, offset + len(line)
         parts = line.rstrip(b"\r\n").decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
         if line.startswith(b"filedesc:"):
-            parts = parts if parts[-1].isdigit() else ["0"]
-            block = stream.read(int(parts[-1]))
+            length = int(parts[-1]) if parts[-1].isdigit() else 0
+            block = stream.read(length)
             version = block.split(b" ", 1)[0]
             fields = ARC_FIELDS[int(version) if version in (b"1", b"2") else 1]
             offset += len(block)
+            about = line.rstrip(b"\r\n").decode("utf-8", "replace")
+            parts = about.rsplit(" ", len(fields) - 1)
+            if len(parts) != len(fields):  # a version 2 archive may open with a header of version 1
+                parts = about.rsplit(" ", len(ARC_FIELDS[1]) - 1)
+            header = dict(zip(ARC_FIELDS[1], parts))
+            yield (record_id(start), "warcinfo", None, header["url"].removeprefix("filedesc:").removeprefix("//"),
+                   timestamp(header.get("date", "")), header.get("mime"), sha1_base32(block), len(block) < length, b"", block)
             continue
         if len(parts) != len(fields) or not parts[-1].isdigit():
             continue
@@ -79,7 +87,7 @@ def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
         block = stream.read(int(header["length"]))
         offset += len(block)
         http, payload = split_http(block)
-        yield (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{start}')}>", "response" if http else "resource", None,
+        yield (record_id(start), "response" if http else "resource", None,
                header["url"], timestamp(header["date"]), header["mime"], sha1_base32(payload),
                len(block) < int(header["length"]), http, payload)
 
@@ -97,7 +105,8 @@ def parse_warc(name: str, content: bytes) -> Iterator[tuple]:
         length = int(header.get("content-length", 0))
         block = stream.read(length)
         http, payload = split_http(block)
-        yield (header.get("warc-record-id"), header.get("warc-type"), header.get("warc-refers-to"), header.get("warc-target-uri"),
+        yield (header.get("warc-record-id"), header.get("warc-type"), header.get("warc-refers-to"),
+               header.get("warc-target-uri", header.get("warc-filename")),
                header.get("warc-date"), header.get("warc-identified-payload-type"), header.get("warc-payload-digest"),
                "warc-truncated" in header or len(block) < length, http, payload)
 
@@ -133,13 +142,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def with_revisits(records: DataFrame, latest: Column, min_bytes: int = 1_000) -> DataFrame:
     """Turn records into revisits of the last one, by ``latest``, that has an equal payload.
 
-    Payloads below ``min_bytes`` stay as they are. Equal ``latest`` values go to the larger record id.
+    Payloads below ``min_bytes`` and ``warcinfo`` records stay as they are. Equal ``latest`` values go to the larger record id.
     ``records`` is read twice; only digests are shuffled, and only those that repeat are joined back.
     """
-    repeated = (records.where(F.octet_length("payload") >= min_bytes)
+    compared = (F.octet_length("payload") >= min_bytes) & (F.col("record_type") != "warcinfo")
+    repeated = (records.where(compared)
                 .groupBy("payload_digest").agg(F.max(F.struct(latest.alias("latest"), "record_id")).alias("last"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("payload_digest", F.col("last.record_id").alias("original")))
-    revisit = F.col("original").isNotNull() & (F.col("original") != F.col("record_id")) & (F.octet_length("payload") >= min_bytes)
+    revisit = F.col("original").isNotNull() & (F.col("original") != F.col("record_id")) & compared
     return (records.join(broadcast_if_small(repeated), "payload_digest", "left")
             .withColumns({"refers_to": F.when(revisit, F.col("original")), "payload": F.when(~revisit, F.col("payload")),
                           "record_type": F.when(revisit, "revisit").otherwise(F.col("record_type"))}).drop("original"))
@@ -154,7 +164,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     block = F.concat("http_header", F.coalesce("payload", F.lit(b"")))
     header = F.concat_ws(
         "", F.lit("WARC/1.1\r\n"), line("WARC-Type", "record_type"), line("WARC-Record-ID", "record_id"),
-        line("WARC-Date", "date"), line("WARC-Target-URI", "uri"), line("WARC-Identified-Payload-Type", "mime"),
+        line("WARC-Date", "date"),
+        F.when(F.col("record_type") == "warcinfo", line("WARC-Filename", "uri")).otherwise(line("WARC-Target-URI", "uri")), line("WARC-Identified-Payload-Type", "mime"),
         line("WARC-Payload-Digest", "payload_digest"), line("WARC-Refers-To", "refers_to"),
         F.when(F.col("record_type") == "revisit", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"),
         F.when(F.col("truncated"), "WARC-Truncated: length\r\n"),

@@ -32,14 +32,16 @@ def test_records_follow_declared_lengths():
     records = [("http://a/x y", http(LONG)), ("dns:a", b"1.2.3.4"), ("http://b/", http(b"")), ("http://c/", b"")]
     for version in (1, 2):
         for content in (arc(version, records), gzip.compress(arc(version, records))):
-            rows = list(archives.parse_arc("f.arc", content))
+            info, *rows = archives.parse_arc("f.arc", content)
+            assert info[1:6] == ("warcinfo", None, "f.arc", "2001-01-01T00:00:00Z", "text/plain")
+            assert info[9] == f"{version} 0 Tests\nfields\n\n".encode() and info[0] not in {r[0] for r in rows}
             assert [(r[3], r[8] + r[9]) for r in rows] == records
             assert [r[1] for r in rows] == ["response", "resource", "response", "resource"]
             assert {r[4] for r in rows} == {"2001-02-03T04:05:06Z"} and len({r[0] for r in rows}) == 4
     cut = list(archives.parse_arc("f.arc", arc(1, records[:1])[:-50]))
-    assert len(cut) == 1 and cut[0][7]
+    assert [(r[1], r[7]) for r in cut] == [("warcinfo", False), ("response", True)]
     junk = arc(1, records[:1]) + b"not a header\n" + arc(1, records[1:2])
-    assert [r[3] for r in archives.parse_arc("f.arc", junk)] == ["http://a/x y", "dns:a"]
+    assert [r[3] for r in archives.parse_arc("f.arc", junk)] == ["f.arc", "http://a/x y", "f.arc", "dns:a"]
     assert list(archives.parse_arc("f.arc", b"")) == []
 
 
@@ -54,7 +56,10 @@ def test_conversion_round_trip(spark, tmp_path):
         (tmp_path / "arc" / f"{i}.arc").write_bytes(arc(i + 1, [(f"http://h/{k}", http(b)) for k, b in enumerate(bodies) if k % 2 == i]))
     records = archives.with_revisits(archives.read_arc(spark, str(tmp_path / "arc")), latest=F.col("uri"))
     archives.write_warc(records, str(tmp_path / "warc"))
-    rows = {r.uri: r for r in archives.read_warc(spark, str(tmp_path / "warc")).select("*", archives.digest_hex("payload_digest").alias("hex")).collect()}
+    found = archives.read_warc(spark, str(tmp_path / "warc")).select("*", archives.digest_hex("payload_digest").alias("hex")).collect()
+    about = sorted((r.uri, bytes(r.payload)) for r in found if r.record_type == "warcinfo")
+    assert about == [("f.arc", f"{version} 0 Tests\nfields\n\n".encode()) for version in (1, 2)]
+    rows = {r.uri: r for r in found if r.record_type != "warcinfo"}
     assert len(rows) == len(bodies)
     for k, body in enumerate(bodies):
         row = rows[f"http://h/{k}"]
