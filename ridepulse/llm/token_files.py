@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.byte_pairs import BytePairCodec
+from ridepulse.llm.fast_encoding import FastEncoder
 from ridepulse.llm.sharing import share, small_batches
 from ridepulse.operators.broadcast import broadcast_if_small
 
@@ -115,7 +116,7 @@ def write_token_files(docs: DataFrame, codec: BytePairCodec, path: str, end_id:
     A file holds some 16 million ids; only a longer document makes a larger one.
     """
     spark = docs.sparkSession
-    shared, order = share(spark, codec), ["doc_id", F.xxhash64("text")]
+    shared, order = share(spark, FastEncoder(codec)), ["doc_id", F.xxhash64("text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number, held, doc_ids, documents = TaskContext.get().partitionId(), 0, 0, [], []
