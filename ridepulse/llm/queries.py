@@ -136,7 +136,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 32) -
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     shares = [float(v / model.total_variance) if model.total_variance else None for v in model.variances]
     explained = F.element_at(F.lit(shares) if model.total_variance else F.array_repeat(F.lit(None).cast("double"), len(shares)), F.col("pos") + 1)
-    return (whitening.whiten(whole, model).select("vec_id", deviation.alias("deviation"), F.posexplode_outer("whitened"))
+    return (whitening.whiten(whole, model).select("vec_id", deviation.alias("deviation"), "whitened")
+            .select("vec_id", "deviation", F.posexplode_outer("whitened"))
             .select("vec_id", (F.col("pos") + 1).alias("component"), n.cast("long").alias("n"), "deviation",
                     F.col("col").alias("whitened"), explained.alias("explained"),
                     F.lit(whitening.identity_error(whole, model)).cast("double").alias("identity_error")))
