@@ -47,7 +47,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     bits = np.frexp(excess)[1]  # the length of each number in bits
     width = int(np.searchsorted(np.bincount(bits).cumsum(), SHARE_PACKED * len(ids)))
     large = np.flatnonzero(bits > width)
-    packed = np.packbits(((excess[:, None] >> np.arange(width)) & 1).astype(np.uint8), bitorder="little")
+    every_bit = np.unpackbits(excess.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    packed = np.packbits(every_bit[:, :width], bitorder="little")
     return (struct.pack(FRAME, smallest, width, len(large)) + packed.tobytes()
             + large.astype("<u2").tobytes() + (excess[large] >> width).astype("<u4").tobytes())
 
@@ -56,8 +57,10 @@ def unpack_block(data: memoryview, count: int) -> np.ndarray:
     """The ``count`` token ids that ``pack_block`` was given."""
     smallest, width, n_large = struct.unpack_from(FRAME, data)
     middle = struct.calcsize(FRAME) + (count * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data[struct.calcsize(FRAME):middle], np.uint8), count=count * width, bitorder="little")
-    ids = bits.reshape(count, width) @ (1 << np.arange(width, dtype=np.int64)) + smallest
+    every_bit = np.zeros((count, 32), np.uint8)
+    every_bit[:, :width] = np.unpackbits(np.frombuffer(data[struct.calcsize(FRAME):middle], np.uint8),
+                                         count=count * width, bitorder="little").reshape(count, width)
+    ids = np.packbits(every_bit, bitorder="little").view("<u4").astype(np.int64) + smallest
     places = np.frombuffer(data, "<u2", n_large, middle)
     ids[places] += np.frombuffer(data, "<u4", n_large, middle + 2 * n_large).astype(np.int64) << width
     return ids.astype("<i4")
