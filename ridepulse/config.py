@@ -23,6 +23,8 @@ WET_THRESHOLD = 0.01
 # Daily precipitation at or above which a day counts as heavy rain.
 HEAVY_RAIN_THRESHOLD = 0.1
 
+# Longitude and latitude in degrees, as boundaries come.
+WGS84_EPSG = 4326
 # Projections: UTM zone 16N on GRS80 for measuring, spherical Web Mercator for maps.
 UTM16N_EPSG = 26916
 WEB_MERCATOR_EPSG = 3857

@@ -68,6 +68,8 @@ def project_point(lon: Column, lat: Column, epsg: int = config.UTM16N_EPSG) -> C
         x, y = _utm_xy(lon, lat)
     elif epsg == config.WEB_MERCATOR_EPSG:
         x, y = _mercator_xy(lon, lat)
+    elif epsg == config.WGS84_EPSG:
+        x, y = lon, lat
     else:
         raise ValueError(f"unsupported EPSG code {epsg}")
     return F.array(x, y)

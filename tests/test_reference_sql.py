@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridepulse.plans import demand, descriptive, dimensions, inference
+from ridepulse.plans import demand, descriptive, dimensions, inference, places
 from ridepulse.plans.sql import available, reference_sql
 from tests.helpers import assert_same_rows, duck
 
@@ -28,6 +28,7 @@ JOBS = {
     "trip_weather_asof": demand.trip_weather_asof,
     "census_tracts": dimensions.census_tracts,
     "tract_income_demand_elasticity": inference.tract_income_demand_elasticity,
+    "origin_destination_flows": places.origin_destination_flows,
     "weather_demand_lift": demand.weather_demand_lift,
 }
 
