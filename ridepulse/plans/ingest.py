@@ -1,14 +1,18 @@
 """Ingest jobs: cleaned trips with a quarantine, JSON page versions, and the merge of
-corrected versions into the cleaned trips table."""
+corrected versions into the stored trips and their hourly demand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridepulse.functions.columns import floor_hour
+from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.session import cut_lineage, table_path, write_table
 from ridepulse.sources import pages, tables
+from ridepulse.sources.schemas import CORRECTED_TRIPS as CORRECTED
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
+from ridepulse.versions import read_current, replace_partitions, replace_table
 
 QUARANTINE_COLUMNS = ["trip_id", "trip_start_text", "fare", "trip_miles", "reason"]
 MERGE_FIELDS = ["trip_start", "trip_end", "trip_seconds", "trip_miles", "pu_zone", "do_zone", "pu_area",
@@ -76,53 +80,111 @@ def apply_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
     return out.withColumn("start_date", F.to_date("trip_start"))
 
 
-def merge_pages_into(spark: SparkSession, clean_table: str, versions: DataFrame) -> DataFrame:
-    """Merge latest valid versions into the cleaned trips table at ``clean_table``,
-    rewriting only the start_date partitions that change (the whole table only when
-    a correction empties a date).
+def with_corrections(current: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trips of all dates that ``versions`` touch, with the versions applied, and these dates.
 
-    The new content of those partitions is checkpointed before the overwrite, so the
-    table is never read and overwritten by the same job. After a stop during the overwrite,
-    write the cleaned trips again and merge anew, as ``merge_trip_corrections`` always does.
+    A trip that a version moves to another date touches both.
     """
-    current = _read_versioned(spark, clean_table)
-    touched_ids = versions.select("trip_id").distinct()
-    old_dates = current.join(touched_ids, "trip_id", "left_semi").select("start_date")
-    new_dates = versions.select(F.to_date("trip_start").alias("start_date"))
-    dates = old_dates.union(new_dates).distinct()
-    affected = current.join(dates, "start_date", "left_semi")
-    merged = apply_versions(affected, versions)
-    cols = ["trip_id", "trip_start", "trip_end", "trip_seconds", "trip_miles", "pu_zone", "do_zone",
-            "pu_area", "do_area", "fare", "tip", "extra_charges", "trip_total", "shared_authorized",
-            "trips_pooled", "pu_lat", "pu_lon", "do_lat", "do_lon", "version_fetched_at", "start_date"]
-    fixed = cut_lineage(merged.select(*cols))
-    emptied = dates.join(fixed.select("start_date").distinct(), "start_date", "left_anti").limit(1).count()
-    if emptied:
-        # A date whose last trip moved away has no rows to overwrite it with, so a
-        # dynamic overwrite would keep its old rows: rewrite the whole table instead.
-        untouched = current.join(dates, "start_date", "left_anti").select(*cols)
-        whole = cut_lineage(untouched.unionByName(fixed))
-        whole.hint("rebalance", "start_date").write.mode("overwrite").partitionBy("start_date").parquet(clean_table)
-    else:
-        (fixed.hint("rebalance", "start_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("start_date").parquet(clean_table))
-    return _read_versioned(spark, clean_table)
-
-
-def _read_versioned(spark: SparkSession, clean_table: str) -> DataFrame:
-    """The cleaned trips table with its version column. Partitions that no merge
-    has rewritten have no such column, so schemas are merged and it reads as null."""
-    current = spark.read.option("mergeSchema", "true").parquet(clean_table)
-    if "version_fetched_at" not in current.columns:
-        current = current.withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
-    return current
+    moved_from = current.join(broadcast_if_small(versions.select("trip_id")), "trip_id", "left_semi").select("start_date")
+    dates = cut_lineage(moved_from.union(versions.select(F.to_date("trip_start"))).distinct())  # a row per date
+    return apply_versions(current.join(F.broadcast(dates), "start_date", "left_semi"), versions).select(CORRECTED.names), dates
+
+
+def read_corrected(spark: SparkSession, table: str) -> DataFrame:
+    """The stored trips with the version that each was last corrected to."""
+    return read_current(spark, table, "start_date", CORRECTED)
+
+
+def store_trips(raw: DataFrame, table: str) -> None:
+    """Store the valid trips of raw records, none of them corrected, as the table's whole content."""
+    trips = clean_and_quarantine(raw)[0].withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
+    replace_table(trips.select(CORRECTED.names), table, "start_date")
+
+
+def page_versions(raw_pages: DataFrame) -> DataFrame:
+    """The latest version of each trip on the pages, where it is valid. Written once, as merging reads it several times."""
+    return cut_lineage(version_as_trip(latest_versions(pages.page_objects(raw_pages))))
+
+
+def merge_pages_into(spark: SparkSession, table: str, versions: DataFrame) -> DataFrame:
+    """Merge latest valid versions into the stored trips and return these.
+
+    Only dates that change are written, and all of them take effect at once: a merge that is stopped
+    leaves the table as it was, and one that is repeated changes nothing.
+    """
+    merged, dates = with_corrections(read_corrected(spark, table), versions)
+    replace_partitions(merged, table, "start_date", dates)
+    return read_corrected(spark, table)
 
 
 def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest records, then upsert the latest page version of each trip (latest fetch wins)."""
-    ingest_trip_records(spark, data_dir, "trips_corrected")
-    objs = pages.page_objects(tables.load(spark, data_dir, "trip_pages"))
-    versions = version_as_trip(latest_versions(objs))
-    merged = merge_pages_into(spark, table_path(spark, "trips_corrected"), versions)
+    """Store the trip records, then merge the latest page version of each trip into them."""
+    table = table_path(spark, "trips_corrected")
+    store_trips(tables.load(spark, data_dir, "trip_records"), table)
+    merged = merge_pages_into(spark, table, page_versions(tables.load(spark, data_dir, "trip_pages")))
     return merged.select("trip_id", "trip_start", "fare", "tip", "extra_charges", "trip_total", "trip_miles",
                          "trip_seconds", "pu_zone", "do_zone", "version_fetched_at")
+
+
+# --- hourly demand that follows corrections -----------------------------------
+
+CELL = ["zone", "hour_start"]
+SUMS = {"fare": "fare", "tip": "tip", "trip_total": "total"}  # trip column -> name in the hourly table
+HOURLY = "zone string, hour_start timestamp_ntz, rides bigint, fare double, tip double, total double, day date"
+
+
+def in_cells(trips: DataFrame) -> DataFrame:
+    """Trips with their cell: pickup tract and hour of start. Those without a tract have none."""
+    return trips.where("pu_zone IS NOT NULL").withColumns({"zone": F.col("pu_zone"), "hour_start": floor_hour(F.col("trip_start"))})
+
+
+def cell_sums(trips: DataFrame) -> DataFrame:
+    """Rides and summed money per cell."""
+    return in_cells(trips).groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("rides"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for c, name in SUMS.items()])
+
+
+def changed_cells(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The cells, before or after, of trips that a version adds or changes in cell or money."""
+    compared = [*CELL, *SUMS]
+    images = lambda trips: trips.withColumns({"zone": F.col("pu_zone"), "hour_start": floor_hour(F.col("trip_start"))})
+    before = (images(current.join(broadcast_if_small(versions.select("trip_id")), "trip_id", "left_semi"))
+              .select("trip_id", F.struct(*compared).alias("before")))
+    both = images(versions).select("trip_id", F.struct(*compared).alias("after")).join(before, "trip_id", "left")
+    return (both.where(~F.col("before").eqNullSafe(F.col("after")))
+            .select(F.explode(F.array(*[F.struct(*[F.col(f"{image}.{c}") for c in CELL]) for image in ("before", "after")])).alias("cell"))
+            .select("cell.*").where("zone IS NOT NULL").distinct())
+
+
+def restate_hours(spark: SparkSession, trips_table: str, hourly_table: str, versions: DataFrame) -> DataFrame:
+    """Merge latest valid versions into the stored trips and the stored hourly table; returns the cells that they
+    touch, with the figures before and after.
+
+    Only the trips of touched dates are read again, and only these dates are written. The hours are
+    stored before the trips: after a stop in between, a repeated call finds the same cells and ends the work.
+    """
+    current = read_corrected(spark, trips_table)
+    cells = broadcast_if_small(changed_cells(current, versions))
+    merged, dates = with_corrections(current, versions)
+    merged = cut_lineage(merged)
+    old = current.join(F.broadcast(dates), "start_date", "left_semi")
+    figures = lambda trips, when: cell_sums(trips).select(*CELL, *[F.col(c).alias(f"{c}_{when}") for c in ("rides", *SUMS.values())])
+    restated = cells.join(figures(old, "before"), CELL, "left").join(figures(merged, "after"), CELL, "left")
+    restated = cut_lineage(restated.fillna(0).select(
+        *CELL, *[f"{c}_{when}" for c in ("rides", *SUMS.values()) for when in ("before", "after")]))
+    after = restated.where("rides_after > 0").select(
+        *CELL, *[F.col(f"{c}_after").alias(c) for c in ("rides", *SUMS.values())], F.to_date("hour_start").alias("day"))
+    days = restated.select(F.to_date("hour_start").alias("day")).distinct()
+    others = (read_current(spark, hourly_table, "day", HOURLY).join(broadcast_if_small(days), "day", "left_semi")
+              .join(cells, CELL, "left_anti"))
+    replace_partitions(others.unionByName(after), hourly_table, "day", days)
+    replace_partitions(merged, trips_table, "start_date", dates)
+    return restated
+
+
+def restate_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trips and their hourly demand, then restate the hours that the corrections on the pages touch."""
+    trips, hourly = table_path(spark, "trips_restated"), table_path(spark, "hourly_restated")
+    store_trips(tables.load(spark, data_dir, "trip_records"), trips)
+    replace_table(cell_sums(read_corrected(spark, trips)).withColumn("day", F.to_date("hour_start")), hourly, "day")
+    return restate_hours(spark, trips, hourly, page_versions(tables.load(spark, data_dir, "trip_pages")))

@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs. Every source is read with one of these."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 TRIP_RECORDS = StructType([
@@ -37,6 +37,18 @@ TRIP_PAGES = StructType([
 # One object of a trip page body: the trip record fields without the WKT points.
 PAGE_TRIP = StructType([f for f in TRIP_RECORDS.fields if not f.name.endswith("_wkt")])
 
+# A stored trip that corrections can change; version_fetched_at is null until one does.
+CORRECTED_TRIPS = StructType([
+    StructField("trip_id", StringType()),
+    StructField("trip_start", TimestampNTZType()),
+    StructField("trip_end", TimestampNTZType()),
+    StructField("pu_zone", StringType()),
+    StructField("do_zone", StringType()),
+    *[f for f in PAGE_TRIP.fields if f.name not in ("trip_id", "trip_start", "trip_end", "pu_tract", "do_tract")],
+    StructField("version_fetched_at", TimestampNTZType()),
+    StructField("start_date", DateType()),
+])
+
 WEATHER_REPORTS = StructType([
     StructField("line_no", LongType()),
     StructField("report_time", StringType()),
