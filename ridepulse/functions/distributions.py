@@ -8,6 +8,7 @@ model terms. Spark has no built-in erf or inverse normal.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -38,52 +39,11 @@ def norm_cdf(z: Column) -> Column:
 
 
 def norm_ppf_np(p: np.ndarray) -> np.ndarray:
-    """Standard normal quantile (Wichura 1988, algorithm AS 241, PPND16)."""
+    """Standard normal quantile; NaN outside [0, 1]."""
     p = np.asarray(p, dtype=float)
-    out = np.full(p.shape, np.nan)
-    q = p - 0.5
-    central = np.abs(q) <= 0.425
-    if central.any():
-        qc = q[central]
-        r = 0.180625 - qc * qc
-        num = (((((((2509.0809287301226727 * r + 33430.575583588128105) * r
-                    + 67265.770927008700853) * r + 45921.953931549871457) * r
-                  + 13731.693765509461125) * r + 1971.5909503065514427) * r
-                + 133.14166789178437745) * r + 3.387132872796366608)
-        den = (((((((5226.495278852545925 * r + 28729.085735721942674) * r
-                    + 39307.89580009271061) * r + 21213.794301586595867) * r
-                  + 5394.1960214247511077) * r + 687.1870074920579083) * r
-                + 42.313330701600911252) * r + 1.0)
-        out[central] = qc * num / den
-    tail = ~central & (p > 0) & (p < 1)
-    if tail.any():
-        pt = p[tail]
-        qt = q[tail]
-        r = np.where(qt < 0, pt, 1.0 - pt)
-        r = np.sqrt(-np.log(r))
-        near = r <= 5.0
-        val = np.empty(r.shape)
-        rn = r[near] - 1.6
-        val[near] = ((((((((7.7454501427834140764e-4 * rn + 0.0227238449892691845833) * rn
-                           + 0.24178072517745061177) * rn + 1.27045825245236838258) * rn
-                         + 3.64784832476320460504) * rn + 5.7694972214606914055) * rn
-                       + 4.6303378461565452959) * rn + 1.42343711074968357734)
-                     / (((((((1.05075007164441684324e-9 * rn + 5.475938084995344946e-4) * rn
-                             + 0.0151986665636164571966) * rn + 0.14810397642748007459) * rn
-                           + 0.68976733498510000455) * rn + 1.6763848301838038494) * rn
-                         + 2.05319162663775882187) * rn + 1.0))
-        rf = r[~near] - 5.0
-        val[~near] = ((((((((2.01033439929228813265e-7 * rf + 2.71155556874348757815e-5) * rf
-                            + 0.0012426609473880784386) * rf + 0.026532189526576123093) * rf
-                          + 0.29656057182850489123) * rf + 1.7848265399172913358) * rf
-                        + 5.4637849111641143699) * rf + 6.6579046435011037772)
-                      / (((((((2.04426310338993978564e-15 * rf + 1.4215117583164458887e-7) * rf
-                              + 1.8463183175100546818e-5) * rf + 7.868691311456132591e-4) * rf
-                            + 0.0148753612908506148525) * rf + 0.13692988092273580531) * rf
-                          + 0.59983220655588793769) * rf + 1.0))
-        out[tail] = np.where(qt < 0, -val, val)
-    out[p == 0] = -np.inf
-    out[p == 1] = np.inf
+    out = np.select([p == 0, p == 1], [-np.inf, np.inf], np.nan)
+    inside = (p > 0) & (p < 1)
+    out[inside] = list(map(NormalDist().inv_cdf, p[inside]))
     return out
 
 

@@ -31,6 +31,20 @@ def hourly_rollup(trips: DataFrame, zone: str, hour: Column,
                  *[F.avg(m).alias(HOURLY_MEANS[m]) for m in measures]))
 
 
+def hourly_sums(trips: DataFrame, by: dict[str, Column], measures: Sequence[str]) -> DataFrame:
+    """Per group: ``num_rides``, and the sum and number of each measure's values, from which ``hourly_means`` are made."""
+    return (trips.groupBy(*[c.alias(name) for name, c in by.items()])
+            .agg(F.count(F.lit(1)).alias("num_rides"),
+                 *[f(m).alias(f"{name}_{m}") for m in measures for name, f in (("sum", F.sum), ("n", F.count))]))
+
+
+def hourly_means(sums: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """As ``hourly_rollup``, from ``hourly_sums`` over finer groups."""
+    return sums.groupBy(*by).agg(
+        F.sum("num_rides").alias("num_rides"),
+        *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(HOURLY_MEANS[m]) for m in measures])
+
+
 def calendar_fields(df: DataFrame, ts: str) -> DataFrame:
     """Add year, month, dow (Monday 0) and hour of ``ts``."""
     c = F.col(ts)
@@ -52,17 +66,17 @@ def rate_by_group(df: DataFrame, group: list[Column], flag: Column) -> DataFrame
 def week_heatmap(df: DataFrame, zone: str, dow: str, hour: str, value: str) -> DataFrame:
     """Weekday-by-hour sums per zone: 7 rows of 24 hour columns for every zone, gaps 0.
 
-    One aggregation with conditional sums builds the 24 columns; the 7 weekdays of
+    Sums per hour are gathered to at most 24 a row, which then become columns; the 7 weekdays of
     every zone come from exploding a literal 0..6 array over the distinct zones.
     """
-    sums = df.groupBy(zone, dow).agg(*[
-        F.sum(F.when(F.col(hour) == h, F.col(value)).otherwise(0)).cast("bigint").alias(f"h{h:02d}")
-        for h in range(24)])
+    cells = df.groupBy(zone, dow, hour).agg(F.sum(value).alias("_sum"))
+    hours = F.map_from_entries(F.collect_list(F.struct(hour, "_sum")))
+    sums = cells.groupBy(zone, dow).agg(hours.alias("_hours"))
     zones = df.select(zone).distinct().withColumn(dow, F.explode(F.sequence(F.lit(0), F.lit(6))))
     names = F.element_at(F.array(*[F.lit(n) for n in (
         "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")]),
         F.col(dow) + 1)
     grid = zones.join(sums, [zone, dow], "left")
     return grid.select(zone, F.col(dow).cast("int").alias(dow), names.alias("day_name"),
-                       *[F.coalesce(F.col(f"h{h:02d}"), F.lit(0)).cast("bigint").alias(f"h{h:02d}")
+                       *[F.coalesce(F.try_element_at("_hours", F.lit(h)), F.lit(0)).cast("bigint").alias(f"h{h:02d}")
                          for h in range(24)])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
@@ -220,6 +220,18 @@ def two_mean_z(df: DataFrame, group: Column, value: Column, by: Sequence[str] =
                       (2 * norm_cdf(-F.abs(F.col("z")))).alias("p_two_sided"))
 
 
+def adjust_p_values(tests: DataFrame, p: str, out: str, by: Sequence[str]) -> DataFrame:
+    """Add ``out``: p values adjusted for testing many groups at once (Benjamini and Hochberg 1995).
+
+    The adjusted value is the smallest p' m / r(p') over all p' >= p of the ``by`` group, where m is its number of
+    p values and r(p') that of those up to p'. A null p value doesn't count and stays null.
+    """
+    upto = Window.partitionBy(*by, F.col(p).isNull()).orderBy(p)  # equal values share a rank
+    scaled = tests.withColumn("_scaled", F.col(p) * F.count(F.lit(1)).over(Window.partitionBy(*by, F.col(p).isNull())) / F.count(F.lit(1)).over(upto))
+    above = Window.partitionBy(*by, F.col(p).isNull()).orderBy(F.desc(p))
+    return scaled.withColumn(out, F.min("_scaled").over(above)).drop("_scaled")
+
+
 def mean_ci(df: DataFrame, col: str, z: float = 1.959964, by: Sequence[str] = ()) -> DataFrame:
     """Normal interval, overall or per ``by`` group: mean +- z * population sd / sqrt(n)."""
     a = df.where(F.col(col).isNotNull()).groupBy(*by).agg(

@@ -97,17 +97,19 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["fare", "tip", "trip_total", "trip_miles", "trip_seconds"]
     trips = load_valid_trips(spark, data_dir, ["trip_start", "pu_zone", "pu_wkt"] + measures)
-    # Written once: the hours, the zones and the panel itself all derive from it.
-    sparse = cut_lineage(agg.hourly_rollup(trips, "pu_zone", floor_hour(F.col("trip_start")), measures))
+    # Written once, so that trips are read once: the zones' points, the hours and the panel itself all derive from it.
+    sums = cut_lineage(agg.hourly_sums(trips.where(F.col("pu_zone").isNotNull()), {
+        "zone": F.col("pu_zone"), "hour_start": floor_hour(F.col("trip_start")), "pu_wkt": F.col("pu_wkt")}, measures))
+    sparse = agg.hourly_means(sums, ["zone", "hour_start"], measures)
     # Dense grid: every zone with a ride by every hour with a ride anywhere. Only the
     # first and last hour reach the driver; each zone explodes the hourly range
     # between them and a semi-join on the (size-checked) distinct hours drops hours
     # without any ride, so the grid needs no cross join and no collected list.
-    ntz = sparse.schema["hour_start"].dataType
-    lo, hi = sparse.agg(F.min("hour_start"), F.max("hour_start")).first()
-    hours = broadcast_if_small(sparse.select("hour_start").distinct())
+    ntz = sums.schema["hour_start"].dataType
+    lo, hi = sums.agg(F.min("hour_start"), F.max("hour_start")).first()
+    hours = broadcast_if_small(sums.select("hour_start").distinct())
     span = F.sequence(F.lit(str(lo)).cast(ntz), F.lit(str(hi)).cast(ntz), F.expr("INTERVAL 1 HOUR"))
-    grid = (sparse.select("zone").distinct()
+    grid = (sums.select("zone").distinct()
             .select("zone", F.explode(span if lo is not None else F.array().cast(f"array<{ntz.simpleString()}>")).alias("hour_start"))
             .join(hours, "hour_start", "left_semi"))
     panel = grid.join(sparse, ["zone", "hour_start"], "left").fillna({"num_rides": 0})
@@ -121,7 +123,7 @@ def build_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = broadcast_if_small(dimensions.build_zone_dimension(spark, data_dir, impute_income=True))
     # One row per pickup zone, derived from the trips: left to adaptive execution,
     # which broadcasts it once its runtime size is known.
-    bearings = spatial.zone_bearing(spatial.zone_points(trips))
+    bearings = spatial.zone_bearing(spatial.zone_points(sums, "zone", number=F.col("num_rides")))
     areas = broadcast_if_small(dimensions.build_area_dimension(spark, data_dir)
                                .select(F.col("area").alias("_area"), "side"))
     panel = (panel.join(zones.select("zone", "area", "median_income", "pop_density", "dist_km"), "zone", "left")

@@ -105,6 +105,8 @@ def week_heatmap(spark: SparkSession, data_dir: str, start: str | None = None,
         hourly = hourly.where(F.to_date("hour_start") >= F.lit(start).cast("date"))
     if end is not None:
         hourly = hourly.where(F.to_date("hour_start") <= F.lit(end).cast("date"))
+    # Written first: the sums on top of the whole demand plan would be too much code for one generated method.
+    hourly = cut_lineage(hourly.select("zone", "dow", "hour", "num_rides"))
     return agg.week_heatmap(hourly, "zone", "dow", "hour", "num_rides")
 
 

@@ -188,6 +188,22 @@ def tract_rain_distance_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rain_z(spark, data_dir, "mean_miles", by=["zone"])
 
 
+def tract_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pickup tract, whether rain changes the duration and distance of trips, and whether pooled rides tip less often.
+
+    With hundreds of tracts some differ by chance, so p values are also adjusted over the tracts of each test.
+    """
+    hourly = cut_lineage(demand.build_hourly_demand(spark, data_dir).select("zone", "precip_flag", "mean_seconds", "mean_miles"))
+    wet = F.when(F.col("precip_flag") == "Wet", True).when(F.col("precip_flag") == "Dry", False)
+    columns = ["zone", "test", "n1", "n0", "m1", "m0", "z", "p_two_sided"]
+    trips = _valid(spark, data_dir, ["pu_zone", "trips_pooled", "tip"]).where("pu_zone IS NOT NULL").withColumnRenamed("pu_zone", "zone")
+    tests = (stats.two_proportion_z(trips, F.coalesce(F.col("trips_pooled") > 1, F.lit(False)), F.coalesce(F.col("tip") > 0, F.lit(False)), ["zone"])
+             .withColumnsRenamed({"p1": "m1", "p0": "m0"}).withColumn("test", F.lit("pooled_tip")).select(columns))
+    for test, measure in (("rain_seconds", "mean_seconds"), ("rain_miles", "mean_miles")):
+        tests = tests.unionByName(stats.two_mean_z(hourly, wet, F.col(measure), ["zone"]).withColumn("test", F.lit(test)).select(columns))
+    return stats.adjust_p_values(tests.where("n1 > 0 AND n0 > 0"), "p_two_sided", "p_adjusted", ["test"])
+
+
 def tract_income_demand_elasticity(spark: SparkSession, data_dir: str, z: float = 1.959964) -> DataFrame:
     """Cross-tract elasticity of ride demand with respect to median household income.
 
