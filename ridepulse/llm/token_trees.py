@@ -1,52 +1,72 @@
 """Token counts that follow edits without encoding the whole text again.
 
 A document keeps a segment tree. Its leaves are the pieces of the text that start at a single space
-before a visible character, where a pre-token always starts whatever surrounds it, so the
+before a visible ASCII character, where a pre-token always starts whatever surrounds it, so the
 counts of the pieces add up. Every inner node holds the characters and tokens below it. An edit
 walks down to the pieces it touches, encodes only these, and updates the sums above them.
+
+A stored tree is its text and one byte a piece; everything else follows from the text. Edits are stored
+as the pieces that they changed, so an edited document needs no second tree.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.byte_pairs import BytePairCodec
+from ridepulse.llm.fast_encoding import FastEncoder
 from ridepulse.llm.sharing import limit_batches, share
 
-STARTS = regex.compile(r" (?=\S)")
 EDIT = "array<struct<start: int, length: int, replacement: string>>"
-TREE = "struct<text: string, chars: binary, tokens: binary>"
+TREE = "struct<text: string, tokens: binary>"
+CHANGES = "array<struct<start: int, length: int, text: string, tokens: int>>"
+MANY = 255  # stands for this many tokens or more; the exact numbers then follow the last piece's byte
+
+
+def piece_borders(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece of a text starts, and the last one ends, in characters and in UTF-8 bytes."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    starts = np.flatnonzero((chars[:-1] == 32) & (chars[1:] > 32) & (chars[1:] < 127))
+    borders = np.concatenate([[0], starts[starts > 0], [len(chars)]])
+    sizes = 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+    return borders, np.concatenate([[0], np.cumsum(sizes)])[borders]
+
+
+def piece_tokens(text: str, encoder: FastEncoder) -> np.ndarray:
+    """Tokens of each piece of a text."""
+    ends = np.cumsum(encoder.lengths[encoder.encode_ordinary(text)])
+    return np.diff(np.searchsorted(ends, piece_borders(text)[1], side="right"))
 
 
-def piece_counts(text: str, codec: BytePairCodec) -> tuple[np.ndarray, np.ndarray]:
-    """Characters and tokens of each piece of a text."""
-    first, *words = text.split(" ")
-    counts = codec.count_after_space(words)
-    if counts is not None:
-        chars = np.fromiter(map(len, words), np.int32, len(words)) + np.int32(1)
-        return np.append(np.int32(len(first)), chars), np.append(np.int32(codec.count_ordinary(first)), counts)
-    cuts = [0, *(m.start() for m in STARTS.finditer(text) if m.start()), len(text)]
-    return (np.diff(cuts).astype(np.int32),
-            np.array([codec.count_ordinary(text[a:b]) for a, b in zip(cuts, cuts[1:])], np.int32))
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    return np.minimum(tokens, MANY).astype(np.uint8).tobytes() + tokens[tokens >= MANY].astype("<i4").tobytes()
+
+
+def unpack_tokens(packed: bytes, pieces: int) -> np.ndarray:
+    tokens = np.frombuffer(packed, np.uint8, pieces).astype(np.int64)
+    tokens[tokens == MANY] = np.frombuffer(packed, "<i4", offset=pieces)
+    return tokens
 
 
 class TokenTree:
-    """A text with its characters and tokens by piece. ``encoded`` counts the characters encoded by edits."""
+    """A text with its characters and tokens by piece. ``encoded`` counts the characters encoded by edits, and
+    ``changes`` has the pieces that they changed."""
 
-    def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray, codec: BytePairCodec):
-        self.text, self.codec, self.encoded, self.leaves = text, codec, 0, len(chars)
+    def __init__(self, text: str, tokens: np.ndarray | bytes, encoder: FastEncoder):
+        chars = np.diff(piece_borders(text)[0])
+        tokens = unpack_tokens(tokens, len(chars)) if isinstance(tokens, bytes) else tokens
+        self.text, self.encoder, self.encoded, self.changes = text, encoder, 0, []
         self.size = 1 << max(0, len(chars) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)  # node i has children 2i and 2i+1
         self.sums[self.size:self.size + len(chars)] = np.stack([chars, tokens], axis=1)
         self._add_up(0, self.size - 1)
 
     @classmethod
-    def of(cls, text: str, codec: BytePairCodec) -> TokenTree:
-        return cls(text, *piece_counts(text, codec), codec)
+    def of(cls, text: str, encoder: FastEncoder) -> TokenTree:
+        return cls(text, piece_tokens(text, encoder), encoder)
 
     def _add_up(self, first: int, last: int) -> None:
         """Renew the sums above a range of leaves."""
@@ -74,72 +94,80 @@ class TokenTree:
         start = min(max(start, 0), len(self.text))
         end = min(start + max(length, 0), len(self.text))
         # A piece starts at a space and the character after it: both must lie before the edit.
-        first, left = self._find(max(start - 2, 0)) if self.text else (0, 0)
+        left = self._find(max(start - 2, 0))[1] if self.text else 0
         last, before_last = self._find(max(end - 1, 0)) if self.text else (0, 0)
         right = before_last + int(self.sums[self.size + last, 0])
         touched = self.text[left:start] + replacement + self.text[end:right]
-        self.text = self.text[:start] + replacement + self.text[end:]
-        self.sums[self.size + first:self.size + last + 1] = 0
-        self.sums[self.size + first] = len(touched), self.codec.count_ordinary(touched)
         self.encoded += len(touched)
-        self._add_up(first, last)
+        self.change(left, right - left, touched, len(self.encoder.encode_ordinary(touched)))
 
-
-def _trees(rows: list[tuple[str, bytes, bytes]]) -> pa.Array:
-    columns = zip(*rows) if rows else [()] * 3
-    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.binary(), pa.binary()])],
-                                      ["text", "chars", "tokens"])
+    def change(self, start: int, length: int, text: str, tokens: int) -> None:
+        """Replace whole pieces, ``length`` characters from ``start``, by one with known tokens."""
+        first, last = (self._find(start)[0], self._find(start + length - 1)[0]) if self.text else (0, 0)
+        self.text = self.text[:start] + text + self.text[start + length:]
+        self.sums[self.size + first:self.size + last + 1] = 0
+        self.sums[self.size + first] = len(text), tokens
+        self.changes.append((start, length, text, tokens))
+        self._add_up(first, last)
 
 
 def index_tokens(docs: DataFrame, codec: BytePairCodec, *keep: str) -> DataFrame:
-    """``doc_id``, ``tree`` and the columns ``keep``: every text with its characters and tokens by piece.
+    """``doc_id``, ``tree`` and the columns ``keep``: every text with its tokens by piece.
 
     Write the result to keep it between rounds of edits. A null text is empty. Strings of special
     tokens count as ordinary text.
     """
     limit_batches(docs.sparkSession)
-    shared = share(docs.sparkSession, codec)
+    shared = share(docs.sparkSession, FastEncoder(codec))
 
     @F.arrow_udf(TREE)
     def index(texts: pa.Array) -> pa.Array:
-        whole = (t.as_py() or "" for t in texts)
-        return _trees([(t, *(c.tobytes() for c in piece_counts(t, shared()))) for t in whole])
+        packed = pa.array([pack_tokens(piece_tokens(t.as_py() or "", shared())) for t in texts], pa.binary())
+        return pa.StructArray.from_arrays([texts.fill_null(""), packed], ["text", "tokens"])
 
     return docs.select("doc_id", index("text").alias("tree"), *keep)
 
 
-def edit_documents(docs: DataFrame, codec: BytePairCodec, keep_trees: bool = True) -> DataFrame:
-    """Apply each row's ``edits`` to its ``tree`` and count its tokens; without that column, a tree of
-    its ``text`` is made first.
+def _tree(stored: pa.StructScalar, changes: pa.ListScalar | None, encoder: FastEncoder) -> TokenTree:
+    """A stored tree after the changes of earlier edits."""
+    tree = TokenTree(stored["text"].as_py(), stored["tokens"].as_py(), encoder)
+    for c in (changes.as_py() if changes is not None else None) or ():
+        tree.change(c["start"], c["length"], c["text"], c["tokens"])
+    return tree
+
+
+def edit_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Apply each row's ``edits`` to its ``tree`` and count its tokens.
 
     ``edits`` is an array of (start, length, replacement) in characters, applied in order, each to the
     text that the one before it left. Null edits, or an edit with a null start, change nothing; a
     null length is 0 and a null replacement empty. Returns ``doc_id``, ``tokens_before``,
-    ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and, with
-    ``keep_trees``, the new ``tree`` for the next round.
+    ``tokens_after``, ``n_edits``, ``encoded_chars`` (characters encoded for the edits) and ``changes``: all
+    pieces changed so far. For the next round, store these and give them back beside the same tree.
     """
     limit_batches(docs.sparkSession)
-    shared, indexed = share(docs.sparkSession, codec), "tree" in docs.columns
+    shared = share(docs.sparkSession, FastEncoder(codec))
     counts = ("tokens_before", "tokens_after", "n_edits", "encoded_chars")
-
-    def stored(tree: pa.StructScalar) -> TokenTree:
-        return TokenTree(tree["text"].as_py(), *(np.frombuffer(tree[c].as_py(), np.int32) for c in ("chars", "tokens")), shared())
-
-    @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in counts) + (f", tree: {TREE}>" if keep_trees else ">"))
-    def apply(trees: pa.Array, edits: pa.Array) -> pa.Array:
-        rows, kept = [], []
-        for tree, changes in zip(trees, edits):  # one at a time: the texts of a batch are large
-            own = stored(tree) if indexed else TokenTree.of(tree.as_py() or "", shared())
-            before, changes = own.tokens, [e for e in changes.as_py() or () if e and e["start"] is not None]
-            for e in changes:
-                own.edit(e["start"], e["length"] or 0, e["replacement"] or "")
-            rows.append((before, own.tokens, len(changes), own.encoded))
-            if keep_trees:
-                leaves = own.sums[own.size:own.size + own.leaves].astype(np.int32)
-                kept.append((own.text, leaves[:, 0].tobytes(), leaves[:, 1].tobytes()))
+    change = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("text", pa.string()), ("tokens", pa.int32())]))
+
+    @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in counts) + f", changes: {CHANGES}>")
+    def apply(trees: pa.Array, earlier: pa.Array, edits: pa.Array) -> pa.Array:
+        rows, changed = [], []
+        for stored, changes, wanted in zip(trees, earlier, edits):  # one at a time: the texts of a batch are large
+            tree = _tree(stored, changes, shared())
+            before, wanted = tree.tokens, [e for e in wanted.as_py() or () if e and e["start"] is not None]
+            for e in wanted:
+                tree.edit(e["start"], e["length"] or 0, e["replacement"] or "")
+            rows.append((before, tree.tokens, len(wanted), tree.encoded))
+            changed.append([dict(zip(("start", "length", "text", "tokens"), c)) for c in tree.changes])
         columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * len(counts))]
-        if keep_trees:
-            columns.append(_trees(kept))
-        return pa.StructArray.from_arrays(columns, [*counts, "tree"][:len(columns)])
+        return pa.StructArray.from_arrays([*columns, pa.array(changed, change)], [*counts, "changes"])
+
+    earlier = F.col("changes") if "changes" in docs.columns else F.lit(None)
+    return docs.select("doc_id", apply("tree", earlier.cast(CHANGES), F.col("edits").cast(EDIT)).alias("_r")).select("doc_id", "_r.*")
+
 
-    return docs.select("doc_id", apply("tree" if indexed else "text", F.col("edits").cast(EDIT)).alias("_r")).select("doc_id", "_r.*")
+def edited_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``: each row's ``tree`` after its ``changes``. Index these anew once changes grow many."""
+    change = lambda text, c: F.concat(F.substring(text, F.lit(1), c["start"]), c["text"], F.substring(text, c["start"] + c["length"] + 1, F.length(text)))
+    return docs.select("doc_id", F.aggregate(F.coalesce("changes", F.array().cast(CHANGES)), F.col("tree.text"), change).alias("text"))
