@@ -102,14 +102,14 @@ def reproject(shapes: DataFrame, key: str, epsg: int = config.UTM16N_EPSG) -> Da
     return geo.select(F.col("key").alias(key), F.transform("_p", lambda s: s["_part"]).alias("geometry"))
 
 
-def zone_points(trips: DataFrame, zone: str = "pu_zone", wkt: str = "pu_wkt", number: Column = F.lit(1)) -> DataFrame:
+def zone_points(trips: DataFrame, zone: str = "pu_zone", wkt: str = "pu_wkt", number: Column | None = None) -> DataFrame:
     """Each zone's point: the most frequent WKT text among its trips (ties: smaller text).
 
-    Trips reach the shuffle only as partial (zone, wkt) counts. ``number`` is the trips that a row stands for.
+    Trips reach the shuffle only as partial (zone, wkt) counts. ``number`` is the trips that a row stands for, 1 if not given.
     """
     counts = (trips.where(F.col(zone).isNotNull() & F.col(wkt).isNotNull())
               .groupBy(F.col(zone).alias("zone"), F.col(wkt).alias("wkt"))
-              .agg(F.sum(number).alias("n_trips")))
+              .agg(F.sum(F.lit(1) if number is None else number).alias("n_trips")))
     w = Window.partitionBy("zone").orderBy(F.desc("n_trips"), F.asc("wkt"))
     nums = r"POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)"
     return (counts
