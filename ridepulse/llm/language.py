@@ -1,9 +1,8 @@
 """Language identification by known words, backing off to character n-grams.
 
-Training counts every word of the labelled texts per language and keeps the most frequent
-ones. A text's score for a language is the sum over its words of the word's log frequency in
-that language. A word that training did not keep is scored by its longest character n-grams
-that are known, trying progressively shorter ones.
+Training counts every word of a sample of labelled texts, drawn for each language alone. A text's score
+for a language is the sum over its words of the word's log frequency in that language. A word that
+training did not see is scored by its longest character n-grams that are known, trying progressively shorter ones.
 """
 
 from __future__ import annotations
@@ -14,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.memo import Memo
 from ridepulse.llm.sharing import limit_batches, share
-from ridepulse.session import cut_lineage
+from ridepulse.operators.broadcast import broadcast_if_small
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -109,53 +108,44 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
 
+def draw_labelled(labelled: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
+    """``lang`` and ``text``: different texts of each language, in the order of a hash, until they have ``max_chars``
+    characters or are ``max_rows``. The text that passes the bound is still whole."""
+    rows = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang IS NOT NULL AND text IS NOT NULL AND text <> ''")
+    order = Window.partitionBy("lang").orderBy("hash")
+    before = F.coalesce(F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    drawn = (rows.select("lang", "hash", F.length("text").alias("chars")).distinct()
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_rows)  # applied before the shuffle, too
+             .withColumn("before", before).where(F.col("before") < max_chars).select("lang", "hash"))
+    return rows.join(broadcast_if_small(drawn), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, word, n) per task, sent on whenever the distinct words held grow many."""
-    def drain() -> pa.RecordBatch:
-        rows = Counter()
-        for lang, counts in seen.items():
-            for chunk, n in counts.items():
-                for word in words_of(chunk):
-                    rows[lang, word] += n
-        seen.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in rows], pa.string()), pa.array([k[1] for k in rows], pa.string()),
-             pa.array(list(rows.values()), pa.int64())], names=["lang", "word", "n"])
-
-    seen: dict[str, Counter] = defaultdict(Counter)
+    """(lang, word, n) per task."""
+    seen: Counter = Counter()
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            seen[lang].update(text.as_py().split())
-        if sum(map(len, seen.values())) > 300_000:
-            yield drain()
-    yield drain()
+            seen.update((lang, word) for word in words_of(text.as_py()))
+    langs, words = zip(*seen) if seen else ((), ())
+    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                     names=["lang", "word", "n"])
 
 
-def train_language_model(labelled: DataFrame, max_words: int = 50_000) -> LanguageModel:
-    """Learn from every row of ``labelled`` that has both ``text`` and ``lang``.
+def train_language_model(labelled: DataFrame, max_rows: int = 1_000, max_chars: int = 400_000) -> LanguageModel:
+    """Learn from rows of ``labelled`` that have both ``text`` and ``lang``.
 
-    All words are counted. The model keeps those above the lowest frequency that no more than
-    ``max_words`` words reach, which bounds what goes to the driver and the executors. Frequencies are
-    told apart in steps of a sixteenth of a doubling.
+    Of each language, up to ``max_rows`` different texts are drawn, and no more once they have ``max_chars`` characters. This
+    bounds the model, which goes to the driver and the executors. Every word of these texts counts, however
+    rare, and a rare language gets as many as a common one.
     """
     limit_batches(labelled.sparkSession)
-    rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    words = cut_lineage(
-        rows.mapInArrow(_count_words, "lang string, word string, n long")
-        .groupBy("word", "lang").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.floor(16 * F.log2(F.sum("n"))).alias("step"),
-                             F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")))
-    lowest, kept = None, 0
-    for step, count in sorted(words.groupBy("step").count().collect(), reverse=True):
-        kept += count
-        if kept > max_words:
-            break
-        lowest = step
-    top = words.where(F.col("step") >= F.lit(lowest)).orderBy("word").collect() if lowest is not None else []
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
     totals: Counter = Counter()
-    for row in top:
-        totals.update(row["by_lang"])
-    return LanguageModel({r["word"]: r["by_lang"] for r in top}, dict(totals))
+    for lang, word, n in (draw_labelled(labelled, max_rows, max_chars).mapInArrow(_count_words, "lang string, word string, n long")
+                          .groupBy("lang", "word").agg(F.sum("n")).orderBy("word", "lang").toLocalIterator()):
+        counts[word][lang] = n
+        totals[lang] += n
+    return LanguageModel(counts, dict(totals))
 
 
 def language_column(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
