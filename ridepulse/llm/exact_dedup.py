@@ -129,12 +129,12 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     text leave one, the smallest by the other columns, which must be of types that Spark can order.
     Only rows whose text's hash occurs again are shuffled.
     """
-    hashed = docs.withColumn("_hash", F.xxhash64(normalised("text")))
-    hashes = cut_lineage(hashed.select("_hash"))
+    # The row is packed, so that its columns may have any names.
+    hashed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(normalised("text")).alias("hash"))
+    hashes = cut_lineage(hashed.select("hash"))
     # The hash stands in for the doc_id, which can be missing or repeated.
-    again = broadcast_if_small(suspects(hashes.select(F.col("_hash").alias("doc_id"), F.col("_hash").alias("hash")))
-                               .withColumnRenamed("doc_id", "_hash"))
-    order = ["doc_id", *(c for c in docs.columns if c != "doc_id")]
-    first = (hashed.join(again, "_hash", "left_semi").groupBy(F.sha2(normalised("text"), 256))
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), *order)).alias("_row")))
-    return hashed.join(again, "_hash", "left_anti").select(docs.columns).union(first.select("_row.*").select(docs.columns))
+    again = broadcast_if_small(suspects(hashes.select(F.col("hash").alias("doc_id"), "hash")).withColumnRenamed("doc_id", "hash"))
+    order = [F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id"), F.col("row")]
+    first = (hashed.join(again, "hash", "left_semi").groupBy(normalised("row.text"))
+             .agg(F.min(F.struct(*order)).alias("first")))
+    return hashed.join(again, "hash", "left_anti").select("row.*").union(first.select("first.row.*"))

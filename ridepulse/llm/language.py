@@ -149,7 +149,10 @@ def train_language_model(labelled: DataFrame, max_rows: int = 1_000, max_chars:
 
 
 def language_column(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
-    """``struct<lang_pred, score>`` for a text column."""
+    """``struct<lang_pred, score>`` for a text column.
+
+    Declared nondeterministic, so that a filter on it above doesn't work it out a second time.
+    """
     limit_batches(spark)
     shared = share(spark, model)
 
@@ -159,7 +162,7 @@ def language_column(spark: SparkSession, model: LanguageModel, text: Column | st
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

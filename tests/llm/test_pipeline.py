@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ridepulse.llm import queries
 
@@ -51,3 +53,20 @@ def test_repeated_rows_and_rows_without_id_leave_one_copy(spark, tmp_path):
     assert texts(exact) == sorted([(1, one), (0, two), (2, three), (2, four), (0, three + " more"), (0, four + " more")])
     near = texts(corpus_pipeline.drop_near_copies(spark, exact, ""))
     assert len(near) == 4 and {t.removesuffix(" more") for _, t in near} == {one, two, three, four}
+
+
+def test_any_column_names_and_predicted_languages(spark, tokenizer_path, tmp_path):
+    rng = random.Random(4)
+    words = {"en": "the of and house tree river".split(), "es": "el de y casa piedra río".split()}  # made-up texts
+    rows = [(i, " ".join(rng.choices(words[lang], k=300)), lang if i % 5 else None) for i, lang in enumerate(["en", "es"] * 40)]
+    docs = spark.createDataFrame([*rows, (900, rows[7][1], "es")], "doc_id long, text string, lang string")
+    names = ["_hash", "_key", "key", "hash", "row", "found", "repeated", "times", "count", "a.b"]
+    docs = docs.select("*", F.lit("a").alias("source"), *[F.lit(n).alias(n) for n in names])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, "").write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        assert docs.columns == columns
+        assert all(r[n] == n for r in docs.collect() for n in names)
+        assert {(r.doc_id, r.lang) for r in docs.collect()} <= {(i, ["en", "es"][i % 2]) for i in range(80)} | {(900, "es")}
+    assert 900 not in {r.doc_id for r in docs.collect()}
