@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.llm import byte_pairs, exact_dedup, language, mixing, queries, simhash
@@ -16,23 +16,32 @@ from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.session import table_path
 
 
+def _row(docs: DataFrame) -> Column:
+    """A document's columns packed as one, so that they may have any names."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def _with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: the doc_id if just one row has it, else a number above 2**62 made from the text."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_repeated"))
+    """``key``, ``text`` and ``row``: the key is the doc_id if just one row has it, else a number above 2**62 made from the text."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("repeated"))
     made = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
-    return (docs.join(broadcast_if_small(repeated), "doc_id", "left")
-            .select(*docs.columns, F.coalesce(F.when(F.col("_repeated").isNull(), F.col("doc_id")), made).alias("_key")))
+    return (docs.select("doc_id", "text", _row(docs)).join(broadcast_if_small(repeated), "doc_id", "left")
+            .select(F.coalesce(F.when(F.col("repeated").isNull(), F.col("doc_id")), made).alias("key"), "text", "row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter.
+    """Drop documents whose language can't be told: those without any letter. Where ``lang`` is null, it becomes
+    the predicted language.
 
     Without any labelled text to learn from, only the letters are looked for.
     """
     model = language.train_language_model(docs.where(~queries.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language_column(spark, model, "text")["lang_pred"] != language.UNDETERMINED)
+    found = docs.select(_row(docs), language.language_column(spark, model, "text").alias("found"))
+    filled = F.coalesce("row.lang", "found.lang_pred").alias("lang")
+    return (found.where(F.col("found.lang_pred") != language.UNDETERMINED)
+            .select(*[filled if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,9 +56,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     documents may have the same text.
     """
     keyed = _with_keys(docs)
-    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(broadcast_if_small(copies), "_key", "left_anti").select(docs.columns)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(broadcast_if_small(copies), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
