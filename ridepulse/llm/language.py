@@ -40,24 +40,27 @@ class LanguageModel:
         seen = np.array([[by_lang.get(lang, 0) for lang in self.languages] for by_lang in counts.values()], float)
         seen = seen.reshape(len(counts), len(self.languages))
         size = np.array([totals[lang] for lang in self.languages], float)
-        self.words = {word: i for i, word in enumerate(counts)}  # rows of word_scores
-        self.word_scores = np.log((seen + 0.5) / (size + 0.5 * len(counts))).astype(np.float32)
-        self.grams: dict[str, int] = {}  # rows of gram_scores
-        places = [(self.grams.setdefault(gram, len(self.grams)), i) for word, i in self.words.items()
+        self.words = {word: i for i, word in enumerate(counts)}  # rows of scores; those of n-grams follow
+        word_scores = np.log((seen + 0.5) / (size + 0.5 * len(counts))).astype(np.float32)
+        grams: dict[str, int] = {}
+        places = [(grams.setdefault(gram, len(grams)), i) for word, i in self.words.items()
                   for n in range(1, longest + 1) for gram in self._grams(word, n)]
         gram, word = np.array(places, np.int32).reshape(-1, 2).T
-        found = np.stack([np.bincount(gram, column[word], len(self.grams)) for column in seen.T], axis=1) if places else seen
-        length = np.array(list(map(len, self.grams)), int)
+        found = np.stack([np.bincount(gram, column[word], len(grams)) for column in seen.T], axis=1) if places else seen
+        length = np.array(list(map(len, grams)), int)
         by_length = np.array([found[length == n].sum(0) for n in range(longest + 1)])
-        self.gram_scores = np.log((found + 0.5) / (by_length[length] + 0.5 * len(found))).astype(np.float32)
+        gram_scores = np.log((found + 0.5) / (by_length[length] + 0.5 * len(found))).astype(np.float32)
+        self.scores = np.concatenate([word_scores, gram_scores])
+        self.grams = {gram: i + len(counts) for gram, i in grams.items()}
         self._start()
 
     def _start(self) -> None:
         # Scores of the chunks of text seen so far, one row each; the memo maps a chunk to its row.
-        self._room = max(1_000, min(400_000, 8_000_000 // max(1, len(self.languages))))
+        self._room = max(1_000, min(800_000, 16_000_000 // max(1, len(self.languages))))
         self._scores = np.zeros((self._room + 1, len(self.languages)), np.float32)
         self._rows = Memo(self._row, None)
-        self._long = np.zeros(len(self.languages))
+        self._new: list[tuple[int, int]] = []  # rows still without a score, and how many rows of scores each takes
+        self._new_found: list[int] = []
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -71,29 +74,45 @@ class LanguageModel:
         padded = f" {word} " if size > 1 else word
         return [padded[i:i + size] for i in range(len(padded) - size + 1)]
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Log frequency per language of a known word, else the mean over its longest known n-grams."""
+    def _found(self, word: str) -> list[int]:
+        """Rows of ``scores`` whose mean is the word's score: its own if it is known, else its longest known n-grams'."""
         if (known := self.words.get(word)) is not None:
-            return self.word_scores[known]
+            return [known]
+        get = self.grams.get
         for size in range(self.longest, 0, -1):
-            if found := [self.grams[g] for g in self._grams(word, size) if g in self.grams]:
-                return self.gram_scores[found].mean(0)
-        return np.zeros(len(self.languages), np.float32)
+            if found := [i for i in map(get, self._grams(word, size)) if i is not None]:
+                return found
+        return []
 
     def _row(self, chunk: str) -> int:
-        score = sum(map(self.score_word, words_of(chunk)), np.zeros(len(self.languages)))
-        if len(chunk) > self._rows.longest:  # not kept, so it is summed on the side; row 0 is all zero
-            self._long += score
-            return 0
-        self._scores[len(self._rows) + 1] = score
-        return len(self._rows) + 1
+        row = len(self._rows) + 1
+        if len(chunk) > self._rows.longest:  # not kept, so its words are summed on the side, in row 0
+            row = 0
+        for word in words_of(chunk):
+            if found := self._found(word):
+                self._new.append((row, len(found)))
+                self._new_found.extend(found)
+        return row
+
+    def _score_new(self, first: int) -> None:
+        """Work out the scores of all rows from ``first`` on, and row 0, at once."""
+        self._scores[first:len(self._rows) + 1] = 0
+        self._scores[0] = 0
+        if self._new:
+            rows, sizes = np.array(self._new, np.int64).T
+            sums = np.add.reduceat(self.scores[self._new_found], np.cumsum(sizes) - sizes)
+            np.add.at(self._scores, rows, sums / sizes[:, None].astype(np.float32))
+        self._new, self._new_found = [], []
 
     def _sum(self, chunks: list[str]) -> np.ndarray:
         if len(self._rows) + len(chunks) > self._room:  # rows are given out anew, but never within one sum
             self._rows.clear()
-        self._long[:] = 0
+        first = len(self._rows) + 1
         rows = np.fromiter(map(self._rows.__getitem__, chunks), np.int32, len(chunks))
-        return self._scores[rows].sum(0, dtype=float) + self._long
+        self._score_new(first)
+        long = self._scores[0].astype(float)
+        self._scores[0] = 0
+        return self._scores[rows].sum(0, dtype=float) + long
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability under equal priors."""
