@@ -45,31 +45,46 @@ def weighted_quantiles(counts: DataFrame, value: str, weight: str, qs: Sequence[
     return found.select(*[F.col(f"_g.{c}") for c in by], F.array(*between).alias("quantiles"))
 
 
-def describe(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
+def _in_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows that belong to a group: those without a null in ``by``."""
+    return df.dropna(subset=list(by)) if by else df
+
+
+def _per_group(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each group's figures to its rows; without ``by``, ``figures`` is a single row."""
+    return rows.join(figures, list(by)) if by else rows.crossJoin(F.broadcast(figures))
+
+
+def describe(df: DataFrame, cols: Sequence[str], name: str = "measure", by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample std, min, linear quartiles and max of each column's non-null values.
 
-    Columns are stacked into (name, value) rows and equal values merged, in one pass over
-    ``df``; every figure then comes from the counts.
+    One row per column, or one for each column and combination of the ``by`` columns (rows with a null
+    group are left out). Columns are stacked into (name, value) rows and equal values merged, in one pass
+    over ``df``; every figure then comes from the counts.
     """
-    long = df.select(F.explode(F.array(*[
+    keys = [*by, name]
+    long = _in_groups(df, by).select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("s")).select(f"s.{name}", "s.value").where(F.col("value").isNotNull())
-    counts = cut_lineage(long.groupBy(name, "value").agg(F.count(F.lit(1)).alias("c")))
-    totals = cut_lineage(counts.groupBy(name).agg(
+    ])).alias("s")).select(*by, f"s.{name}", "s.value")
+    # A column's missing values are counted under a null value, so that a group without any value has its row.
+    counted = cut_lineage(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")))
+    counts = counted.where(F.col("value").isNotNull())
+    totals = cut_lineage(counts.groupBy(*keys).agg(
         F.sum("c").alias("count"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max")))
     off = F.col("value") - F.col("mean")
-    spread = (counts.join(F.broadcast(totals.select(name, "mean")), name)  # one row per column
-              .groupBy(name).agg(F.sum(off * off * F.col("c")).alias("_squares")))
-    quartiles = weighted_quantiles(counts, "value", "c", (0.25, 0.5, 0.75), [name])
+    means = totals.select(*keys, "mean")
+    spread = (counts.join(means if by else F.broadcast(means), keys)  # one row per column
+              .groupBy(*keys).agg(F.sum(off * off * F.col("c")).alias("_squares")))
+    quartiles = weighted_quantiles(counts, "value", "c", (0.25, 0.5, 0.75), keys)
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col(name))
-    spine = df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
+    spine = counted.select(*keys).distinct() if by else df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
     q = F.col("quantiles")
-    return (spine.join(totals, name, "left").join(spread, name, "left").join(quartiles, name, "left")
-            .select(name, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+    return (spine.join(totals, keys, "left").join(spread, keys, "left").join(quartiles, keys, "left")
+            .select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
                     F.when(F.col("count") >= 2, F.sqrt(F.try_divide("_squares", F.col("count") - 1))).alias("std"), "min",
                     q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max")
-            .orderBy(order))
+            .orderBy(*by, order))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
@@ -250,55 +265,101 @@ def ecdf(df: DataFrame, value: str, key: str) -> DataFrame:
     return idx.select(key, value, F.col("i").cast("bigint"), y.alias("y"))
 
 
-def ecdf_at(df: DataFrame, value: str, xs: dict[str, float]) -> DataFrame:
+def ecdf_at(df: DataFrame, value: str, xs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Interpolated ECDF F(x) = (c - 1 + (x - a) / (b - a)) / (n - 1) at each x,
-    from one aggregation (no sort): c values <= x, a the largest of them, b the next."""
+    from one aggregation (no sort): c values <= x, a the largest of them, b the next.
+
+    One row over all values, or one for each combination of the ``by`` columns.
+    """
     v = F.col(value).cast("double")
     aggs = [F.count(F.lit(1)).alias("n")]
     for name, x in xs.items():
         aggs += [F.count_if(v <= x).alias(f"c_{name}"), F.max(F.when(v <= x, v)).alias(f"a_{name}"),
                  F.min(F.when(v > x, v)).alias(f"b_{name}")]
-    a = df.where(v.isNotNull()).agg(*aggs)
+    a = _in_groups(df, by).where(v.isNotNull()).groupBy(*by).agg(*aggs)
     outs = []
     for name, x in xs.items():
         c, lo, hi, n = F.col(f"c_{name}"), F.col(f"a_{name}"), F.col(f"b_{name}"), F.col("n")
         f = (F.when(n < 2, None).when(c == 0, 0.0).when(c == n, 1.0)
              .otherwise((c - 1 + (F.lit(x) - lo) / (hi - lo)) / (n - 1)))
         outs.append(f.alias(name))
-    return a.select(F.col("n").cast("bigint"), *outs)
+    return a.select(*by, F.col("n").cast("bigint"), *outs)
 
 
-def normal_qq(df: DataFrame, value: str, key: str) -> DataFrame:
+def normal_qq(df: DataFrame, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Ordered values against standard normal quantiles of Filliben's positions,
-    with the least-squares line of value on theoretical and its correlation."""
-    vals = df.where(F.col(value).isNotNull()).select(key, value)
-    idx = with_row_index(vals, [F.col(value), F.col(key)], "i")
-    n = idx.count()
-    mn = 0.5 ** (1.0 / n) if n else None
-    m = (F.when(F.col("i") == n, F.lit(mn)).when(F.col("i") == 1, F.lit(1 - mn if n else None))
-         .otherwise((F.col("i") - 0.3175) / F.lit(n + 0.365)))
+    with the least-squares line of value on theoretical and its correlation.
+
+    One plot of all values, or one for each combination of the ``by`` columns. A group's positions
+    follow from those in the order of all rows, so no task sorts a whole group.
+    """
+    vals = _in_groups(df, by).where(F.col(value).isNotNull()).select(*by, key, value)
+    placed = with_row_index(vals, [*[F.col(c) for c in by], F.col(value), F.col(key)], "_row")
+    sizes = placed.groupBy(*by).agg((F.min("_row") - 1).alias("_before"), F.count(F.lit(1)).alias("_n"))
+    idx = _per_group(placed, sizes, by).withColumn("i", F.col("_row") - F.col("_before"))
+    last = F.pow(F.lit(0.5), 1 / F.col("_n"))
+    m = (F.when(F.col("i") == F.col("_n"), last).when(F.col("i") == 1, 1 - last)
+         .otherwise((F.col("i") - 0.3175) / (F.col("_n") + 0.365)))
     pts = idx.withColumn("theoretical", norm_ppf(m))
-    line = pts.agg(F.regr_slope(value, "theoretical").alias("slope"),
-                   F.regr_intercept(value, "theoretical").alias("intercept"),
-                   F.try_divide(F.regr_sxy(value, "theoretical"),
-                                F.sqrt(F.regr_sxx(value, "theoretical") * F.regr_syy(value, "theoretical"))).alias("r"))
-    return pts.crossJoin(F.broadcast(line)).select(
-        F.col("i").cast("bigint"), key, "theoretical", F.col(value).alias("value"),
+    line = pts.groupBy(*by).agg(F.regr_slope(value, "theoretical").alias("slope"),
+                                F.regr_intercept(value, "theoretical").alias("intercept"),
+                                F.try_divide(F.regr_sxy(value, "theoretical"),
+                                             F.sqrt(F.regr_sxx(value, "theoretical") * F.regr_syy(value, "theoretical"))).alias("r"))
+    return _per_group(pts, line, by).select(
+        *by, F.col("i").cast("bigint"), key, "theoretical", F.col(value).alias("value"),
         "slope", "intercept", "r")
 
 
-def trend_lines(df: DataFrame, fits: dict[str, tuple[Column, Column]]) -> DataFrame:
+def trend_lines(df: DataFrame, fits: dict[str, tuple[Column, Column]], by: Sequence[str] = ()) -> DataFrame:
     """Per named (y, x): the least-squares line of y on x over rows where both are present, with
-    the slope's standard error. All lines come from one aggregation."""
-    sums = df.agg(*[F.struct(
+    the slope's standard error. All lines, also those of every combination of the ``by`` columns, come from one aggregation."""
+    sums = _in_groups(df, by).groupBy(*by).agg(*[F.struct(
         F.lit(name).alias("fit"), F.regr_count(y, x).alias("n"), F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"), F.regr_r2(y, x).alias("r2"), F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy")).alias(name) for name, (y, x) in fits.items()])
+        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy")).alias(f"_{name}") for name, (y, x) in fits.items()])
     sse = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
     se = F.when((F.col("n") > 2) & (F.col("sxx") > 0),
                 F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("n") - 2) / F.col("sxx")))
-    return sums.select(F.inline(F.array(*fits))).select(
-        "fit", F.col("n").cast("bigint"), "slope", "intercept", "r2", se.alias("se_slope"))
+    return sums.select(*by, F.inline(F.array(*[f"_{name}" for name in fits]))).select(
+        *by, "fit", F.col("n").cast("bigint"), "slope", "intercept", "r2", se.alias("se_slope"))
+
+
+def trend_bands(df: DataFrame, fits: dict[str, tuple[Column, Column]], by: Sequence[str] = (), log_x: Sequence[str] = (),
+                points: int = 100, z: float = 1.959964) -> DataFrame:
+    """The lines of ``trend_lines`` at ``points`` equally spaced x, with the band that holds the mean of y.
+
+    The band is y +- z s sqrt(1/n + (u - m)^2 / S), with m the mean of u, S the sum of its squared deviations and
+    s^2 the squared residuals over n - 2. u is x, or its logarithm for the fits named in ``log_x``, which
+    leave out x <= 0. Fits of fewer than three rows or a single x have no band and no row. Residuals are
+    summed in a second pass: taken from the sums of squares they would drown in rounding where points lie on a line.
+    """
+    pairs = {name: (y.cast("double"), F.when(x > 0, F.log(x)) if name in log_x else x.cast("double"), x.cast("double"))
+             for name, (y, x) in fits.items()}
+    rows = _in_groups(df, by).select(*by, *[
+        F.when(y.isNotNull() & u.isNotNull(), F.struct(y.alias("y"), u.alias("u"), x.alias("x"))).alias(f"_{name}")
+        for name, (y, u, x) in pairs.items()])
+    lines = cut_lineage(rows.groupBy(*by).agg(*[F.struct(
+        F.lit(name).alias("fit"), F.count(f"_{name}").alias("n"), F.regr_slope(f"_{name}.y", f"_{name}.u").alias("slope"),
+        F.avg(f"_{name}.u").alias("m"), F.avg(f"_{name}.y").alias("mean_y"), F.regr_sxx(f"_{name}.y", f"_{name}.u").alias("sxx"),
+        F.min(f"_{name}.x").alias("first"), F.max(f"_{name}.x").alias("last")).alias(f"line_{name}") for name in fits]))
+
+    def residual(name: str) -> Column:
+        line, row = F.col(f"line_{name}"), F.col(f"_{name}")
+        return row["y"] - line["mean_y"] - line["slope"] * (row["u"] - line["m"])
+
+    squares = _per_group(rows, broadcast_if_small(lines) if by else lines, by).groupBy(*by).agg(
+        *[F.sum(residual(name) ** 2).alias(f"sse_{name}") for name in fits])
+    each = _per_group(lines, squares, by).select(*by, F.explode(F.array(*[
+        F.struct(F.col(f"line_{name}").alias("line"), F.col(f"sse_{name}").alias("sse")) for name in fits])).alias("f")).select(*by, "f.line.*", "f.sse")
+    step = F.col("point") / F.lit(float(points - 1))
+    u = F.when(F.col("fit").isin(*log_x), F.log("x")).otherwise(F.col("x")) if log_x else F.col("x")
+    half = z * F.sqrt(F.col("sse") / (F.col("n") - 2)) * F.sqrt(1 / F.col("n") + (u - F.col("m")) ** 2 / F.col("sxx"))
+    return (each.where("n > 2 AND first < last AND sxx > 0")
+            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .withColumn("x", F.when(F.col("point") == points - 1, F.col("last")).otherwise(F.col("first") + (F.col("last") - F.col("first")) * step))
+            .withColumns({"y": F.col("mean_y") + F.col("slope") * (u - F.col("m")), "_half": half})
+            .select(*by, "fit", "point", F.col("n").cast("bigint"), "x", "y", (F.col("y") - F.col("_half")).alias("lo"),
+                    (F.col("y") + F.col("_half")).alias("hi")))
 
 
 # --- bootstrap ----------------------------------------------------------------
@@ -369,36 +430,31 @@ def bootstrap_mean_ci(values: DataFrame, value: str, reps: int = 1000, seed: str
 
 
 def bootstrap_quantile_ci(values: DataFrame, value: str, qs: Sequence[float] = (0.15, 0.85),
-                          reps: int = 1000, seed: str = "0", level: float = 0.95) -> DataFrame:
-    """Per q: the sample's quantile, and the mean and interval of the replicates' quantiles."""
-    counts = _value_counts(values, value, ())
-    per_rep = weighted_quantiles(bootstrap_weights(counts, reps, seed), "value", "weight", qs, ["rep"])
-    ci = (per_rep.select(F.posexplode("quantiles").alias("k", "qval")).groupBy("k")
+                          reps: int = 1000, seed: str = "0", level: float = 0.95, by: Sequence[str] = ()) -> DataFrame:
+    """Per q, and ``by`` group if given: the sample's quantile, and the mean and interval of the replicates' quantiles."""
+    counts = _value_counts(_in_groups(values, by), value, by)
+    per_rep = weighted_quantiles(bootstrap_weights(counts, reps, seed, by), "value", "weight", qs, [*by, "rep"])
+    ci = (per_rep.select(*by, F.posexplode("quantiles").alias("k", "qval")).groupBy(*by, "k")
           .agg(F.avg("qval").alias("boot_mean"), F.percentile("qval", _ends(level)).alias("_ci")))
-    sample = weighted_quantiles(counts, "value", "c", qs).select(F.posexplode("quantiles").alias("k", "sample"))
+    sample = weighted_quantiles(counts, "value", "c", qs, by).select(*by, F.posexplode("quantiles").alias("k", "sample"))
     qdf = values.sparkSession.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "k int, q double")
-    return (qdf.join(sample, "k", "left").join(ci, "k", "left")
-            .select("q", "sample", "boot_mean", F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
-            .orderBy("q"))
+    return ((sample.join(F.broadcast(qdf), "k") if by else qdf.join(sample, "k", "left")).join(ci, [*by, "k"], "left")
+            .select(*by, "q", "sample", "boot_mean", F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
+            .orderBy(*by, "q"))
 
 
-def poisson_pmf_table(counts: DataFrame, col: str, kmax: int = 99) -> DataFrame:
-    """Poisson rate = mean of ``col``; fitted mass beside observed share for k = 0..kmax."""
-    spark = counts.sparkSession
-    s = counts.agg(F.avg(col).alias("rate"), F.count(F.lit(1)).alias("n_hours")).first()
-    rate, n = s["rate"], int(s["n_hours"])
-    spine = spark.range(0, kmax + 1).select(F.col("id").cast("int").alias("k"))
+def poisson_pmf_table(counts: DataFrame, col: str, kmax: int = 99, by: Sequence[str] = ()) -> DataFrame:
+    """Poisson rate = mean of ``col``; fitted mass beside observed share for k = 0..kmax, overall or per ``by`` group."""
+    rows = _in_groups(counts, by)
+    fits = rows.groupBy(*by).agg(F.avg(col).alias("rate"), F.count(F.lit(1)).alias("n_hours"))
+    spine = fits.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(kmax))))
     ln_fact = F.aggregate(F.sequence(F.lit(1), F.greatest(F.col("k"), F.lit(1))), F.lit(0.0),
                           lambda acc, j: acc + F.when(F.col("k") > 0, F.log(j.cast("double"))).otherwise(0.0))
-    obs = counts.groupBy(F.col(col).cast("int").alias("k")).agg(F.count(F.lit(1)).alias("_c"))
-    if rate is None:
-        pmf = F.lit(None).cast("double")
-    elif rate == 0:
-        pmf = F.when(F.col("k") == 0, 1.0).otherwise(0.0)
-    else:
-        pmf = F.exp(F.col("k") * math.log(rate) - rate - ln_fact)
-    return (spine.join(obs, "k", "left")
-            .select("k", F.lit(rate).cast("double").alias("rate"), pmf.alias("pmf"),
-                    (F.coalesce("_c", F.lit(0)) / F.lit(max(n, 1))).alias("observed"),
-                    F.lit(n).cast("bigint").alias("n_hours"))
-            .orderBy("k"))
+    obs = rows.groupBy(*by, F.col(col).cast("int").alias("k")).agg(F.count(F.lit(1)).alias("_c"))
+    pmf = (F.when(F.col("rate") == 0, F.when(F.col("k") == 0, 1.0).otherwise(0.0))
+           .otherwise(F.exp(F.col("k") * F.log("rate") - F.col("rate") - ln_fact)))
+    return (spine.join(obs, [*by, "k"], "left")
+            .select(*by, "k", F.col("rate").cast("double").alias("rate"), pmf.alias("pmf"),
+                    (F.coalesce("_c", F.lit(0)) / F.greatest("n_hours", F.lit(1))).alias("observed"),
+                    F.col("n_hours").cast("bigint").alias("n_hours"))
+            .orderBy(*by, "k"))

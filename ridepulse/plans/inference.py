@@ -227,3 +227,30 @@ def tract_income_demand_elasticity(spark: SparkSession, data_dir: str, z: float
                        F.col("se_slope").alias("se"),
                        (F.col("slope") - F.lit(z) * F.col("se_slope")).alias("lo"),
                        (F.col("slope") + F.lit(z) * F.col("se_slope")).alias("hi"))
+
+
+def expected_total_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a pickup in each tract brings in: the mean trip total with its 95% interval, and the range of the middle 70%."""
+    totals = (_valid(spark, data_dir, ["pu_zone", "trip_total"]).where("pu_zone IS NOT NULL AND trip_total IS NOT NULL")
+              .select(F.col("pu_zone").alias("zone"), "trip_total"))
+    totals = cut_lineage(totals)
+    counts = totals.groupBy("zone", "trip_total").agg(F.count(F.lit(1)).alias("c"))
+    middle = stats.weighted_quantiles(counts, "trip_total", "c", (0.15, 0.85), ["zone"])
+    return stats.mean_ci(totals, "trip_total", by=["zone"]).join(middle, "zone").select(
+        "zone", "n", "mean", "sd", "lo", "hi", F.col("quantiles")[0].alias("q15"), F.col("quantiles")[1].alias("q85"))
+
+
+def fare_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend lines of fares and tips of unshared trips with their 95% band, at 100 points each: for the whole city
+    (zone ``all``) and for every pickup tract."""
+    trips = _valid(spark, data_dir, ["pu_zone", "fare", "trip_miles", "trip_seconds", "tip", "trips_pooled"]).where("trips_pooled = 1")
+    trips = cut_lineage(trips.select(F.col("pu_zone").alias("zone"), "fare", "trip_miles", "tip", (F.col("trip_seconds") / 60.0).alias("minutes")))
+    tipped = F.when(F.col("tip") > 0, F.col("tip"))
+    fits = {
+        "fare_miles": (F.col("fare"), F.col("trip_miles")),
+        "fare_minutes": (F.col("fare"), F.col("minutes")),
+        "tip_fare": (tipped, F.col("fare")),
+        "tipratio_logminutes": (tipped / F.col("fare"), F.col("minutes")),
+    }
+    city = stats.trend_bands(trips, fits, log_x=["tipratio_logminutes"]).select(F.lit("all").alias("zone"), "*")
+    return city.unionByName(stats.trend_bands(trips, fits, ["zone"], ["tipratio_logminutes"]))

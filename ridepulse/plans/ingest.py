@@ -188,3 +188,38 @@ def restate_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     store_trips(tables.load(spark, data_dir, "trip_records"), trips)
     replace_table(cell_sums(read_corrected(spark, trips)).withColumn("day", F.to_date("hour_start")), hourly, "day")
     return restate_hours(spark, trips, hourly, page_versions(tables.load(spark, data_dir, "trip_pages")))
+
+
+# --- every version of a trip --------------------------------------------------
+
+VERSIONED = ["trip_start", "pu_zone", "do_zone", "trip_seconds", "trip_miles", "fare", "tip", "extra_charges", "trip_total"]
+HISTORY = ("trip_id string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, trip_start timestamp_ntz, pu_zone string, "
+           "do_zone string, trip_seconds double, trip_miles double, fare double, tip double, extra_charges double, trip_total double")
+
+
+def version_history(trips: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every version of each trip with the period in which it was current.
+
+    ``trips`` are the trips as first recorded, current from the outset (``valid_from`` is null), ``objects`` those of the pages.
+    Of a trip's valid objects with the same fetch time the last one counts, and a version that changes none of the
+    ``VERSIONED`` columns is left out. The last version's ``valid_to`` is null.
+    """
+    values = F.struct(*VERSIONED)
+    recorded = trips.select("trip_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), values.alias("values"))
+    zoned = objects.where(F.col("trip_id").isNotNull() & invalid_reason().isNull()).withColumnsRenamed({"pu_tract": "pu_zone", "do_tract": "do_zone"})
+    fetched = (zoned.groupBy("trip_id", F.col("fetched_at").alias("valid_from"))
+               .agg(F.max_by(values, F.struct("page_id", "pos")).alias("values")))
+    in_time = Window.partitionBy("trip_id").orderBy("valid_from")  # null, the record itself, comes first
+    changes = (recorded.unionByName(fetched).withColumn("_before", F.lag("values").over(in_time))
+               .where(~F.col("values").eqNullSafe(F.col("_before"))))
+    return changes.select("trip_id", F.row_number().over(in_time).alias("version"), "valid_from",
+                          F.lead("valid_from").over(in_time).alias("valid_to"), "values.*")
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of all trips, by date of start, and return it. Readers see the new table once it is complete."""
+    trips = clean_and_quarantine(tables.load(spark, data_dir, "trip_records"))[0]
+    history = version_history(trips, pages.page_objects(tables.load(spark, data_dir, "trip_pages")))
+    table = table_path(spark, "trip_history")
+    replace_table(history.withColumn("start_date", F.to_date("trip_start")), table, "start_date")
+    return read_current(spark, table, "start_date", HISTORY)

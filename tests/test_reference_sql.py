@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridepulse.plans import demand, descriptive, dimensions, inference, places
+from ridepulse.plans import demand, descriptive, dimensions, inference, patterns, places
 from ridepulse.plans.sql import available, reference_sql
 from tests.helpers import assert_same_rows, duck
 
@@ -30,6 +30,11 @@ JOBS = {
     "tract_income_demand_elasticity": inference.tract_income_demand_elasticity,
     "origin_destination_flows": places.origin_destination_flows,
     "weather_demand_lift": demand.weather_demand_lift,
+    "expected_total_by_tract": inference.expected_total_by_tract,
+    "fare_trend_bands": inference.fare_trend_bands,
+    "unusual_demand_days": patterns.unusual_demand_days,
+    "route_slowdown": patterns.route_slowdown,
+    "full_demand_estimate": patterns.full_demand_estimate,
 }
 
 

@@ -232,3 +232,48 @@ def test_trend_lines(spark):
     se = math.sqrt(rest @ rest / 98 / ((x - x.mean()) @ (x - x.mean())))
     assert (line["n"], line["slope"], line["intercept"], line["se_slope"]) == pytest.approx((100, slope, intercept, se))
     assert flat["slope"] is None and flat["se_slope"] is None
+
+
+def test_figures_by_group_equal_each_group_alone(spark):
+    rows = [(i, str(g), float(RNG.poisson(4 + g)), float(RNG.normal(g, 2))) for i, g in enumerate([0] * 40 + [1] * 25 + [2])]
+    df = spark.createDataFrame([*rows, (98, None, 1.0, 1.0), (99, "3", None, None)], "id int, g string, v double, x double")
+    fits = {"fit": (F.col("v"), F.col("x")), "g": (F.col("x"), F.col("v"))}
+    for run in (lambda d, by: stats.describe(d, ["v", "x"], by=by),
+                lambda d, by: stats.ecdf_at(d, "v", {"low": 2.0, "high": 5.5}, by),
+                lambda d, by: stats.normal_qq(d, "v", "id", by),
+                lambda d, by: stats.trend_lines(d, fits, by),
+                lambda d, by: stats.trend_bands(d, fits, by, points=4),
+                lambda d, by: stats.poisson_pmf_table(d.where("v IS NOT NULL"), "v", 12, by)):
+        grouped = [tuple(r) for r in run(df, ["g"]).collect()]
+        assert {"0", "1"} <= {r[0] for r in grouped} <= {"0", "1", "2", "3"}
+        for g in {r[0] for r in grouped}:
+            alone = sorted(map(tuple, run(df.where(F.col("g") == g), []).collect()), key=str)
+            for own, other in zip(sorted((r[1:] for r in grouped if r[0] == g), key=str), alone, strict=True):
+                assert [pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in own] == list(other)
+
+
+def test_bootstrap_quantiles_by_group(spark):
+    own = {g: RNG.gamma(2.0, 5.0 + 9 * g, 150).round(1) for g in range(2)}
+    df = spark.createDataFrame([(g, float(x)) for g, vs in own.items() for x in vs] + [(None, 1.0)], "g int, v double")
+    got = stats.bootstrap_quantile_ci(df, "v", reps=100, by=["g"]).collect()
+    assert [(r["g"], r["q"]) for r in got] == [(0, 0.15), (0, 0.85), (1, 0.15), (1, 0.85)]
+    for r in got:
+        assert r["sample"] == pytest.approx(np.quantile(own[r["g"]], r["q"])) and r["lo"] <= r["sample"] <= r["hi"]
+
+
+def test_trend_bands(spark):
+    x = RNG.uniform(1, 40, 60)
+    y = 2 + 3 * np.log(x) + RNG.normal(0, 0.5, 60)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(None, 1.0), (2.0, None), (-1.0, 5.0)], "x double, y double")
+    got = stats.trend_bands(df, {"log": (F.col("y"), F.col("x"))}, log_x=["log"], points=7).toPandas()
+    u = np.log(x)
+    slope, intercept = np.polyfit(u, y, 1)
+    at = np.linspace(x.min(), x.max(), 7)
+    s = math.sqrt(((y - intercept - slope * u) ** 2).sum() / 58)
+    half = 1.959964 * s * np.sqrt(1 / 60 + (np.log(at) - u.mean()) ** 2 / ((u - u.mean()) ** 2).sum())
+    line = intercept + slope * np.log(at)
+    for name, want in {"x": at, "y": line, "lo": line - half, "hi": line + half}.items():
+        assert got[name].tolist() == pytest.approx(want.tolist())
+    two, one_x = [(1.0, 2.0), (3.0, 4.0)], [(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)]  # no residuals, and no slope
+    for rows in (two, one_x):
+        assert stats.trend_bands(spark.createDataFrame(rows, "x double, y double"), {"fit": (F.col("y"), F.col("x"))}).count() == 0
