@@ -57,3 +57,14 @@ def test_half_hours_round_to_the_even_hour(spark):
     assert dict(df.select("t", columns.round_hour(F.col("t"))).collect()) == {at(t): want for t, want in pairs.items()}
     days = spark.createDataFrame([(dt.datetime(2019, 7, 4, 9),), (dt.datetime(2019, 7, 5),)], "t timestamp_ntz")
     assert [r[0] for r in days.select(columns.is_holiday(F.col("t"))).collect()] == [True, False]
+
+
+def test_usual_and_unusual_spellings_of_a_time_agree(spark):
+    spellings = {
+        dt.datetime(2018, 11, 1, 0, 15): ["11/01/2018 12:15:00 AM", "11/1/2018 12:15:00 am", "2018-11-01T00:15:00.000", "2018-11-01 00:15"],
+        dt.datetime(2019, 2, 28, 12, 0, 59): ["02/28/2019 12:00:59 PM", " 2/28/2019 12:00:59 PM", "2019-02-28T12:00:59", "2019-2-28 12:00:59"],
+        None: ["02/29/2019 01:00:00 PM", "02/28/2019 13:00:00 PM", "2019-02-29T10:00:00", "2019-02-28T24:00:00", ""],
+    }
+    rows = [(text, time) for time, texts in spellings.items() for text in texts]
+    got = spark.createDataFrame(rows, "text string, time timestamp_ntz").withColumn("parsed", columns.parse_local_time(F.col("text"))).collect()
+    assert [r["parsed"] for r in got] == [r["time"] for r in got]
