@@ -124,13 +124,14 @@ def pickup_gap_exponential_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tract: exponential scale = mean gap; fitted density beside the observed
     histogram on the grid 0, 100, ..., 7900 (bin width 100)."""
     lo, hi, step = GAP_GRID
-    gaps = pickup_gaps(spark, data_dir)
-    per_zone = (gaps.groupBy("zone").agg(F.avg("gap_minutes").alias("scale"),
-                                         F.count(F.lit(1)).alias("_n"))
+    # Equal gaps are counted once, and both the mean and the histogram derive from these counts.
+    gaps = cut_lineage(pickup_gaps(spark, data_dir).groupBy("zone", "gap_minutes").agg(F.count(F.lit(1)).alias("_gaps")))
+    per_zone = (gaps.groupBy("zone").agg((F.sum(F.col("gap_minutes") * F.col("_gaps")) / F.sum("_gaps")).alias("scale"),
+                                         F.sum("_gaps").alias("_n"))
                 .where(F.col("scale") > 0))
     binned = (gaps.where((F.col("gap_minutes") >= lo) & (F.col("gap_minutes") < hi + step))
               .groupBy("zone", (F.floor(F.col("gap_minutes") / step) * step).cast("int").alias("x"))
-              .agg(F.count(F.lit(1)).alias("_c")))
+              .agg(F.sum("_gaps").alias("_c")))
     grid = per_zone.withColumn("x", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(step))))
     return (grid.join(binned, ["zone", "x"], "left")
             .select("zone", "x", "scale", (F.exp(-F.col("x") / F.col("scale")) / F.col("scale")).alias("fitted"),
