@@ -81,13 +81,17 @@ def apply_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def with_corrections(current: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The trips of all dates that ``versions`` touch, with the versions applied, and these dates.
+    """The trips of all dates that ``versions`` touch, with the versions applied and by date, and these dates.
 
-    A trip that a version moves to another date touches both.
+    A trip that a version moves to another date touches both. Few trips are corrected, so only these are joined and
+    brought to their date; the others stay where they are.
     """
-    moved_from = current.join(broadcast_if_small(versions.select("trip_id")), "trip_id", "left_semi").select("start_date")
+    ids = broadcast_if_small(versions.select("trip_id"))
+    moved_from = current.join(ids, "trip_id", "left_semi").select("start_date")
     dates = cut_lineage(moved_from.union(versions.select(F.to_date("trip_start"))).distinct())  # a row per date
-    return apply_versions(current.join(F.broadcast(dates), "start_date", "left_semi"), versions).select(CORRECTED.names), dates
+    touched = current.join(F.broadcast(dates), "start_date", "left_semi")
+    changed = cut_lineage(apply_versions(touched.join(ids, "trip_id", "left_semi"), versions).select(CORRECTED.names))
+    return changed.hint("rebalance", "start_date").unionByName(touched.join(ids, "trip_id", "left_anti").select(CORRECTED.names)), dates
 
 
 def read_corrected(spark: SparkSession, table: str) -> DataFrame:
@@ -113,7 +117,7 @@ def merge_pages_into(spark: SparkSession, table: str, versions: DataFrame) -> Da
     leaves the table as it was, and one that is repeated changes nothing.
     """
     merged, dates = with_corrections(read_corrected(spark, table), versions)
-    replace_partitions(merged, table, "start_date", dates)
+    replace_partitions(merged, table, "start_date", dates, placed=True)
     return read_corrected(spark, table)
 
 
@@ -166,7 +170,6 @@ def restate_hours(spark: SparkSession, trips_table: str, hourly_table: str, vers
     current = read_corrected(spark, trips_table)
     cells = broadcast_if_small(changed_cells(current, versions))
     merged, dates = with_corrections(current, versions)
-    merged = cut_lineage(merged)
     old = current.join(F.broadcast(dates), "start_date", "left_semi")
     figures = lambda trips, when: cell_sums(trips).select(*CELL, *[F.col(c).alias(f"{c}_{when}") for c in ("rides", *SUMS.values())])
     restated = cells.join(figures(old, "before"), CELL, "left").join(figures(merged, "after"), CELL, "left")
@@ -178,7 +181,7 @@ def restate_hours(spark: SparkSession, trips_table: str, hourly_table: str, vers
     others = (read_current(spark, hourly_table, "day", HOURLY).join(broadcast_if_small(days), "day", "left_semi")
               .join(cells, CELL, "left_anti"))
     replace_partitions(others.unionByName(after), hourly_table, "day", days)
-    replace_partitions(merged, trips_table, "start_date", dates)
+    replace_partitions(merged, trips_table, "start_date", dates, placed=True)
     return restated
 
 

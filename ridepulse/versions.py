@@ -41,15 +41,17 @@ def replace_table(df: DataFrame, path: str, by: str) -> None:
     replace_partitions(df, path, by, spark.createDataFrame([(p["part"],) for p in _last_commits(spark, path)], f"{by} string"))
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, touched: DataFrame | None = None) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str, touched: DataFrame | None = None, placed: bool = False) -> None:
     """Replace the partitions that ``df`` has rows of and those of the values ``by`` in ``touched``; the others stay.
 
     A partition that is touched but has no rows in ``df`` becomes empty. ``df`` may read the table itself.
+    ``placed`` says that the rows of a partition lie together already, as the table's own do: they are written without a shuffle.
     ``by`` is a date, or another type whose text can name a folder, and never null.
     """
     spark, commit = df.sparkSession, uuid.uuid4().hex
     number = max((p["number"] for p in _last_commits(spark, path)), default=0) + 1
-    (df.withColumn("_commit", F.lit(commit)).hint("rebalance", by).write.mode("append")
+    rows = df if placed else df.hint("rebalance", by)
+    (rows.withColumn("_commit", F.lit(commit)).write.mode("append")
      .partitionBy("_commit", by).parquet(f"{path}/data"))
     parts = lambda rows: rows.select(F.col(by).cast("string").alias("part")).distinct()
     replaced = parts(_read(spark, df.schema, f"{path}/data", f"{path}/data/_commit={commit}")).withColumn("commit", F.lit(commit))
