@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import (floor_hour, parse_local_time, plain_number, precip_flag,
                                          present_text)
+from ridepulse.operators.broadcast import broadcast_if_small
 from ridepulse.operators.ordering import carry_forward
 from ridepulse.plans import ingest
+from ridepulse.session import cut_lineage
 from ridepulse.sources import pages, schemas, tables
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
-from ridepulse.streaming.state import (earlier_batches, file_source, overwrite_partitions, read_like, read_or_none,
+from ridepulse.streaming.state import (earlier_batches, file_source, gathered, overwrite_partitions, read_like, read_or_none,
                                        rewrite_partitions, stream_root)
 
 
@@ -37,7 +39,7 @@ def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarant
     seen_bad = earlier_batches(read_or_none(spark, quarantine_path), batch_id)
     if seen_bad is not None:
         bad = bad.join(seen_bad.select("trip_id", "reason").distinct(), ["trip_id", "reason"], "left_anti")
-    overwrite_partitions(bad, quarantine_path, ["batch_id"])
+    overwrite_partitions(gathered(bad, ["batch_id"]), quarantine_path, ["batch_id"])
 
     valid = (parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
              .distinct().persist())
@@ -48,7 +50,7 @@ def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarant
         keys = seen.where(F.col("start_date").isin(dates)).select("trip_id", "start_date")
         new = valid.join(keys, ["trip_id", "start_date"], "left_anti")
     new = new.withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(new, clean_path, ["start_date", "batch_id"])
+    overwrite_partitions(gathered(new, ["start_date", "batch_id"]), clean_path, ["start_date", "batch_id"])
     valid.unpersist()
     return read_like(new, clean_path).where(F.col("batch_id") == batch_id)
 
@@ -85,7 +87,7 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
                   F.count("fare").alias("fare_n"))
              .withColumn("day", F.to_date("hour_start")).withColumn("batch_id", F.lit(batch_id)))
     deltas_path = f"{root}/deltas"
-    overwrite_partitions(delta, deltas_path, ["day", "batch_id"])
+    overwrite_partitions(gathered(delta, ["day", "batch_id"]), deltas_path, ["day", "batch_id"])
     days = [r[0] for r in read_like(delta, deltas_path).where(F.col("batch_id") == batch_id)
             .select("day").distinct().collect()]
     if not days:
@@ -125,6 +127,12 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
+def as_served(base: DataFrame) -> DataFrame:
+    """Base trips as they are served while no version replaces them."""
+    return base.select("trip_id", *ingest.MERGE_FIELDS, F.lit(None).cast("timestamp_ntz").alias("version_fetched_at"),
+                       F.to_date("trip_start").alias("start_date"), "bucket")
+
+
 def _pages_batch(batch: DataFrame, batch_id: int, root: str, buckets: int) -> None:
     """Log the batch's trip versions, then write anew the buckets of served trips that they touch.
 
@@ -133,15 +141,19 @@ def _pages_batch(batch: DataFrame, batch_id: int, root: str, buckets: int) -> No
     """
     objs = pages.page_objects(batch).where(F.col("trip_id").isNotNull()).select("*", _bucket(buckets), F.lit(batch_id).alias("batch_id"))
     log_path = f"{root}/versions"
-    overwrite_partitions(objs, log_path, ["bucket", "batch_id"])
+    overwrite_partitions(gathered(objs, ["bucket", "batch_id"]), log_path, ["bucket", "batch_id"])
     log = read_like(objs, log_path)
     touched = [r[0] for r in log.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
     if not touched:
         return
     own = F.col("bucket").isin(touched)
-    latest = ingest.version_as_trip(ingest.latest_versions(log.where(own & (F.col("batch_id") <= batch_id))))
+    latest = cut_lineage(ingest.version_as_trip(ingest.latest_versions(log.where(own & (F.col("batch_id") <= batch_id)))))
     base = batch.sparkSession.read.parquet(f"{root}/base").where(own)
-    overwrite_partitions(ingest.apply_versions(base, latest).select("*", _bucket(buckets)), f"{root}/trips", ["bucket"])
+    # Few trips have a version: only these are joined and shuffled, the others stay in their bucket.
+    ids = broadcast_if_small(latest.select("trip_id"))
+    changed = ingest.apply_versions(base.join(ids, "trip_id", "left_semi"), latest).select("*", _bucket(buckets))
+    kept = as_served(base.join(ids, "trip_id", "left_anti"))
+    overwrite_partitions(gathered(changed, ["bucket"]).unionByName(kept), f"{root}/trips", ["bucket"])
 
 
 def _start_serving(spark: SparkSession, data_dir: str, root: str, buckets: int) -> None:
@@ -150,10 +162,8 @@ def _start_serving(spark: SparkSession, data_dir: str, root: str, buckets: int)
     if read_or_none(spark, f"{root}/ready") is not None:
         return
     valid, _ = ingest.clean_and_quarantine(tables.load(spark, data_dir, "trip_records"))
-    overwrite_partitions(valid.select("*", _bucket(buckets)), f"{root}/base", ["bucket"])
-    served = ingest.apply_versions(spark.read.parquet(f"{root}/base"), ingest.version_as_trip(
-        ingest.latest_versions(pages.page_objects(spark.createDataFrame([], schemas.TRIP_PAGES)))))
-    overwrite_partitions(served.select("*", _bucket(buckets)), f"{root}/trips", ["bucket"])
+    overwrite_partitions(gathered(valid.select("*", _bucket(buckets)), ["bucket"]), f"{root}/base", ["bucket"])
+    overwrite_partitions(as_served(spark.read.parquet(f"{root}/base")), f"{root}/trips", ["bucket"])
     spark.range(1).write.mode("overwrite").parquet(f"{root}/ready")
 
 
@@ -198,7 +208,7 @@ def _weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         "line_no", "observed_at",
         F.coalesce(F.col("_filled"), F.lit(carried).cast("double")).alias("temp"),
         "wind", "precip", precip_flag(F.col("precip")).alias("precip_flag")).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(out, out_path, ["batch_id"])
+    overwrite_partitions(gathered(out, ["batch_id"]), out_path, ["batch_id"])
     written = read_like(out, out_path).where(F.col("batch_id") == batch_id)
     last = written.orderBy(F.desc("observed_at"), F.desc("line_no")).select("temp").first()
     new_state = last["temp"] if last is not None and last["temp"] is not None else carried

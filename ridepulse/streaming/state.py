@@ -29,16 +29,21 @@ def read_like(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of a partition together, in pieces of an even size, so that few files are written."""
+    return df.hint("rebalance", *partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (others are left alone)."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (others are left alone). Rows are written where they lie; see ``gathered``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Like ``overwrite_partitions`` for content derived from the table itself: the
     new content is checkpointed first so the table is not read while overwritten."""
-    overwrite_partitions(cut_lineage(df), path, partition_by)
+    overwrite_partitions(gathered(cut_lineage(df), partition_by), path, partition_by)
 
 
 def earlier_batches(df: DataFrame | None, batch_id: int) -> DataFrame | None:
