@@ -58,3 +58,14 @@ def test_many_equal_rows_stay_in_one_leaf(spark, monkeypatch):
     model = forests.Forest(2, 30).fit(rows, ["a"])
     got = model.transform(rows).groupBy("num_rides").agg(F.count("*"), F.min("prediction"), F.max("prediction")).orderBy("num_rides").collect()
     assert [tuple(r) for r in got] == [(0, 100, 0.0, 0.0), (1, 1900, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_both_ways_to_find_cuts_agree(count):
+    rng = np.random.default_rng(6)
+    slot, column, w, y = (rng.integers(low, high, 4000) for low, high in ((0, 50), (0, 200), (1, 4), (0, 9)))
+    slot[:count] = range(50, 50 + count)  # nodes of one row have no cut
+    weight, total = np.bincount(slot, w), np.bincount(slot, w * y)
+    found = [f(slot, column, w, w * y, weight, total, total**2 / weight) for f in (forests.cuts_by_histogram, forests.cuts_by_sorting)]
+    assert found[0][0].tolist() == found[1][0].tolist() and found[0][1].tolist() == found[1][1].tolist()
+    assert (found[0][0][:50] > 0).all() and (found[0][0][50:] == -1).all()
