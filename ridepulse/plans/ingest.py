@@ -14,6 +14,8 @@ from ridepulse.sources.schemas import CORRECTED_TRIPS as CORRECTED
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
 from ridepulse.versions import read_current, replace_partitions, replace_table
 
+# Tasks that share the trips of a date when they are stored.
+DATE_SLICES = 4
 QUARANTINE_COLUMNS = ["trip_id", "trip_start_text", "fare", "trip_miles", "reason"]
 MERGE_FIELDS = ["trip_start", "trip_end", "trip_seconds", "trip_miles", "pu_zone", "do_zone", "pu_area",
                 "do_area", "fare", "tip", "extra_charges", "trip_total", "shared_authorized",
@@ -101,8 +103,11 @@ def read_corrected(spark: SparkSession, table: str) -> DataFrame:
 
 def store_trips(raw: DataFrame, table: str) -> None:
     """Store the valid trips of raw records, none of them corrected, as the table's whole content."""
-    trips = clean_and_quarantine(raw)[0].withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
-    replace_table(trips.select(CORRECTED.names), table, "start_date")
+    # Equal records have the same date and id, so one shuffle serves to find them and to bring a date's trips together.
+    records = (parse_trips(raw).where(invalid_reason().isNull()).select(*CLEAN_COLUMNS)
+               .withColumn("_slice", F.pmod(F.xxhash64("trip_id"), F.lit(DATE_SLICES))).repartition("start_date", "_slice"))
+    trips = records.distinct().withColumn("version_fetched_at", F.lit(None).cast("timestamp_ntz"))
+    replace_table(trips.select(CORRECTED.names), table, "start_date", placed=True)
 
 
 def page_versions(raw_pages: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def _last_commits(spark: SparkSession, path: str) -> list[Row]:
     return _read(spark, COMMITS, f"{path}/commits").groupBy("part").agg(last).select("part", "last.*").collect()
 
 
-def replace_table(df: DataFrame, path: str, by: str) -> None:
+def replace_table(df: DataFrame, path: str, by: str, placed: bool = False) -> None:
     """Make ``df`` the whole content of the table, new or not; see ``replace_partitions``."""
     spark = df.sparkSession
-    replace_partitions(df, path, by, spark.createDataFrame([(p["part"],) for p in _last_commits(spark, path)], f"{by} string"))
+    replace_partitions(df, path, by, spark.createDataFrame([(p["part"],) for p in _last_commits(spark, path)], f"{by} string"), placed)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str, touched: DataFrame | None = None, placed: bool = False) -> None:
