@@ -49,3 +49,9 @@ def test_count_model_solves_its_score_equations(spark, alpha):
     information = X.T @ (X * (mu / (1 + alpha * mu))[:, None])
     assert fit["se"] == pytest.approx(np.sqrt(np.diag(np.linalg.inv(information))).tolist(), rel=1e-6)
     assert fit["pearson_chi2"] == pytest.approx(((y - mu) ** 2 / (mu + alpha * mu**2)).sum(), rel=1e-6)
+
+
+def test_r2_of_several_predictions(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 2.0, 2.0), (6.0, 5.0, 6.0)], "num_rides double, a double, b double")
+    assert models.r2_of(df, ["a", "b"]) == pytest.approx([1 - 2 / 14, 1.0])
+    assert models.r2_of(df.limit(1), ["a"]) == [None]
