@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pandas as pd
 import pytest
@@ -68,3 +71,14 @@ def test_usual_and_unusual_spellings_of_a_time_agree(spark):
     rows = [(text, time) for time, texts in spellings.items() for text in texts]
     got = spark.createDataFrame(rows, "text string, time timestamp_ntz").withColumn("parsed", columns.parse_local_time(F.col("text"))).collect()
     assert [r["parsed"] for r in got] == [r["time"] for r in got]
+
+
+def test_a_filter_on_trip_times_stays_small_enough_to_be_compiled(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the code before the plan has run
+    try:
+        with redirect_stdout(StringIO()) as plan:
+            demand.load_valid_trips(spark, sf0001, ["trip_start", "pu_zone"]).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
