@@ -86,3 +86,13 @@ def test_listing_pages_match_a_plain_ordered_pass(spark, sf0001, odd):
         for offset, n in ((0, 10), (57, 40), (len(rows) - 3, 10), (len(rows), 5)):
             page = trip_listing_page(spark, data_dir, offset, n).collect()
             assert [tuple(r) for r in page] == rows[offset:offset + n]
+
+
+def test_small_tables_get_few_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        placed = with_row_index(spark.range(1000).select((F.col("id") * 7 % 1000).alias("k")), ["k"], "pos")
+        assert placed.rdd.getNumPartitions() < 10
+        assert placed.where("pos != k + 1").isEmpty() and placed.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
