@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import columns
 from ridepulse.plans import demand
+from tests.helpers import assert_same_rows
 
 
 def test_panel_has_every_tract_in_every_hour_with_a_ride(spark, sf0001):
@@ -82,3 +83,10 @@ def test_a_filter_on_trip_times_stays_small_enough_to_be_compiled(spark, sf0001)
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
     assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
+
+
+def test_panel_without_empty_cells(spark, sf0001):
+    full = demand.build_demand_panel(spark, sf0001)
+    kept = demand.build_demand_panel(spark, sf0001, keep_zero=False)
+    assert full.count() > kept.count()
+    assert_same_rows(kept.toPandas(), full.where("num_rides > 0").toPandas(), demand.build_panel_columns())
