@@ -1,8 +1,8 @@
 """Readers for the files as they are published: trip and weather CSV, boundary GeoJSON.
 
-CSV values may be quoted and then hold commas, line breaks and doubled quotes. Such a file can't be cut at any
-line, so one task reads it; many files are read side by side. ``line_breaks=False`` cuts large files for
-many tasks, and is right only if no value holds a line break.
+CSV values may be quoted and then hold commas, line breaks and doubled quotes. A file with a line break in a value
+can't be cut at any line, so one task reads it; all other files are cut for many tasks. Which files have such values is
+found out by a look at every line, unless ``line_breaks`` tells it for all of them.
 """
 
 from __future__ import annotations
@@ -32,8 +32,24 @@ BOUNDARY_LAYERS = {"tract": ("geoid10", "namelsad10"), "area": ("area_num_1", "c
 GEOMETRY = "struct<type: string, coordinates: string>"
 
 
-def _csv(spark: SparkSession, line_breaks: bool):
-    return spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
+# A line whose values are all complete: without quotes, or quoted from end to end.
+_VALUE = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WHOLE_LINE = f"^{_VALUE}(?:,{_VALUE})*+$"
+
+
+def _csv(spark: SparkSession, path: str, line_breaks: bool | None, schema: StructType | None = None, **options) -> DataFrame:
+    """The files' rows, with ``_file`` and ``_block``: the file and where the part that a task read begins."""
+    file = F.col("_metadata.file_path")
+
+    def read(breaks: bool, only: Column = F.lit(True)) -> DataFrame:
+        rows = spark.read.options(header=True, multiLine=breaks, escape='"', **options).csv(path, schema=schema)
+        return rows.where(only).select("*", file.alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
+
+    if line_breaks is not None:
+        return read(line_breaks)
+    cut = spark.read.text(path).where(~F.col("value").rlike(WHOLE_LINE)).select(file.alias("file")).distinct()
+    files = [r["file"] for r in cut.collect()]
+    return read(False, ~file.isin(files)).unionByName(read(True, file.isin(files))) if files else read(False)
 
 
 def _known(name: str, kind: str) -> Column:
@@ -42,20 +58,20 @@ def _known(name: str, kind: str) -> Column:
     return (F.when(column != "", column) if kind == "string" else F.when(~F.isnan(column), column) if kind == "double" else column).alias(name)
 
 
-def parse_trips_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def parse_trips_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """The 21 trip columns, named by position, and ``malformed``: the text of a line that has more or fewer values, or
     one of another type, else null."""
     schema = StructType([*schemas.TRIP_RECORDS.fields, StructField("malformed", StringType())])
-    rows = _csv(spark, line_breaks).schema(schema).option("columnNameOfCorruptRecord", "malformed").csv(path)
-    return rows.select(*[_known(n, t) for n, t in rows.dtypes if n != "malformed"], "malformed")
+    rows = _csv(spark, path, line_breaks, schema, columnNameOfCorruptRecord="malformed")
+    return rows.select(*[_known(f.name, f.dataType.simpleString()) for f in schemas.TRIP_RECORDS], "malformed")
 
 
-def read_trips_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_trips_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Trip records from CSV files with a header line each, without malformed lines. Empty text is null."""
     return parse_trips_csv(spark, path, line_breaks).where("malformed IS NULL").drop("malformed")
 
 
-def load_trips_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
+def load_trips_csv(spark: SparkSession, path: str, table: str, line_breaks: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Read trip CSV files once into a table at ``table``; returns its trip records and the malformed lines (``line``)."""
     rows = parse_trips_csv(spark, path, line_breaks)
     rows.withColumn("rejected", F.col("malformed").isNotNull()).write.mode("overwrite").partitionBy("rejected").parquet(table)
@@ -64,13 +80,12 @@ def load_trips_csv(spark: SparkSession, path: str, table: str, line_breaks: bool
             stored.where("rejected").select(F.col("malformed").alias("line")))
 
 
-def read_weather_csv(spark: SparkSession, path: str, header: dict[str, str] = WEATHER_HEADER, line_breaks: bool = True) -> DataFrame:
+def read_weather_csv(spark: SparkSession, path: str, header: dict[str, str] = WEATHER_HEADER, line_breaks: bool | None = None) -> DataFrame:
     """Station reports from CSV, columns found by header name and kept as text. ``line_no`` counts the
     reports in file order, as values are carried forward along it. Absent columns and empty text are null."""
-    raw = _csv(spark, line_breaks).csv(path)
+    raw = _csv(spark, path, line_breaks)
     found = [_known(name, "string") if name in raw.columns else F.lit(None).cast("string") for name in header.values()]
-    rows = raw.select(*[c.alias(name) for c, name in zip(found, header)],
-                      F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+    rows = raw.select(*[c.alias(name) for c, name in zip(found, header)], "_file", "_block",
                       F.monotonically_increasing_id().alias("_row"))
     return with_row_index(rows, ["_file", "_block", "_row"], "line_no").select("line_no", *header)
 

@@ -83,3 +83,20 @@ def test_layers_keep_every_coordinate(spark, tmp_path):
     parts = lambda t, c: [c] if t == "Polygon" else c
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         ((layer, k, n, t, parts(t, c)) for layer, features in shapes.items() for k, n, t, c in features), key=str)
+
+
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark, tmp_path):
+    # Made-up trips; a task may read 2,000 bytes.
+    line = lambda name: ",".join([name, *[""] * 19, '"a ""b"", c"'])
+    files = {"plain": [line(f"p{i}") for i in range(300)], "broken": [line(f'"b{i}\n"') for i in range(300)]}
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(tables.schemas.TRIP_RECORDS.names), *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = raw_files.read_trips_csv(spark, str(tmp_path)).select("trip_id", "do_wkt", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.trip_id for r in rows) == sorted([f"p{i}" for i in range(300)] + [f"b{i}\n" for i in range(300)])
+    assert {r.do_wkt for r in rows} == {'a "b", c'}
+    tasks = {kind: len({r.task for r in rows if r.trip_id[0] == kind}) for kind in "pb"}
+    assert tasks["p"] > 3 and tasks["b"] == 1
