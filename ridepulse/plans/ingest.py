@@ -82,18 +82,23 @@ def apply_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
     return out.withColumn("start_date", F.to_date("trip_start"))
 
 
-def with_corrections(current: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def trips_to_correct(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored trips that have a version, as they are before it. Written once: few trips do, but all must be read to find them."""
+    return cut_lineage(current.join(broadcast_if_small(versions.select("trip_id")), "trip_id", "left_semi").select(CORRECTED.names))
+
+
+def with_corrections(current: DataFrame, versions: DataFrame, outdated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The trips of all dates that ``versions`` touch, with the versions applied and by date, and these dates.
 
     A trip that a version moves to another date touches both. Few trips are corrected, so only these are joined and
-    brought to their date; the others stay where they are.
+    brought to their date; the others stay where they are. ``outdated`` are the ``trips_to_correct``, if they are known already.
     """
-    ids = broadcast_if_small(versions.select("trip_id"))
-    moved_from = current.join(ids, "trip_id", "left_semi").select("start_date")
-    dates = cut_lineage(moved_from.union(versions.select(F.to_date("trip_start"))).distinct())  # a row per date
-    touched = current.join(F.broadcast(dates), "start_date", "left_semi")
-    changed = cut_lineage(apply_versions(touched.join(ids, "trip_id", "left_semi"), versions).select(CORRECTED.names))
-    return changed.hint("rebalance", "start_date").unionByName(touched.join(ids, "trip_id", "left_anti").select(CORRECTED.names)), dates
+    outdated = trips_to_correct(current, versions) if outdated is None else outdated
+    dates = cut_lineage(outdated.select("start_date").union(versions.select(F.to_date("trip_start"))).distinct())  # a row per date
+    changed = cut_lineage(apply_versions(outdated, versions).select(CORRECTED.names))
+    others = (current.join(F.broadcast(dates), "start_date", "left_semi")
+              .join(broadcast_if_small(outdated.select("trip_id")), "trip_id", "left_anti"))
+    return changed.hint("rebalance", "start_date").unionByName(others.select(CORRECTED.names)), dates
 
 
 def read_corrected(spark: SparkSession, table: str) -> DataFrame:
@@ -147,24 +152,35 @@ def in_cells(trips: DataFrame) -> DataFrame:
     return trips.where("pu_zone IS NOT NULL").withColumns({"zone": F.col("pu_zone"), "hour_start": floor_hour(F.col("trip_start"))})
 
 
-def cell_sums(trips: DataFrame) -> DataFrame:
-    """Rides and summed money per cell."""
-    return in_cells(trips).groupBy(*CELL).agg(
+def cell_sums(trips: DataFrame, *by: str) -> DataFrame:
+    """Rides and summed money per cell, and per value of the columns ``by``."""
+    return in_cells(trips).groupBy(*CELL, *by).agg(
         F.count(F.lit(1)).alias("rides"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for c, name in SUMS.items()])
 
 
-def changed_cells(current: DataFrame, versions: DataFrame) -> DataFrame:
-    """The cells, before or after, of trips that a version adds or changes in cell or money."""
+def changed_cells(outdated: DataFrame, versions: DataFrame) -> DataFrame:
+    """The cells, before or after, of trips that a version adds or changes in cell or money. ``outdated`` are the ``trips_to_correct``."""
     compared = [*CELL, *SUMS]
     images = lambda trips: trips.withColumns({"zone": F.col("pu_zone"), "hour_start": floor_hour(F.col("trip_start"))})
-    before = (images(current.join(broadcast_if_small(versions.select("trip_id")), "trip_id", "left_semi"))
-              .select("trip_id", F.struct(*compared).alias("before")))
+    before = images(outdated).select("trip_id", F.struct(*compared).alias("before"))
     both = images(versions).select("trip_id", F.struct(*compared).alias("after")).join(before, "trip_id", "left")
     return (both.where(~F.col("before").eqNullSafe(F.col("after")))
             .select(F.explode(F.array(*[F.struct(*[F.col(f"{image}.{c}") for c in CELL]) for image in ("before", "after")])).alias("cell"))
             .select("cell.*").where("zone IS NOT NULL").distinct())
 
 
+def restated_cells(cells: DataFrame, merged: DataFrame, outdated: DataFrame, versions: DataFrame) -> DataFrame:
+    """The figures of ``cells`` before and after the ``versions``, from the ``merged`` trips and those ``outdated`` by them.
+
+    Trips without a version count on both sides, so they are read once.
+    """
+    inside = lambda trips: in_cells(trips).join(cells, CELL, "left_semi").select("trip_id", "pu_zone", "trip_start", *SUMS)
+    after = inside(merged).join(versions.select("trip_id", F.lit("after").alias("side")), "trip_id", "left").fillna("both", "side")
+    sums = cell_sums(after.unionByName(inside(outdated).withColumn("side", F.lit("before"))), "side")
+    return sums.groupBy(*CELL).agg(*[F.sum(F.when(F.col("side") != other, F.col(c))).alias(f"{c}_{when}") for c in ("rides", *SUMS.values())
+                                     for when, other in (("before", "after"), ("after", "before"))]).fillna(0)
+
+
 def restate_hours(spark: SparkSession, trips_table: str, hourly_table: str, versions: DataFrame) -> DataFrame:
     """Merge latest valid versions into the stored trips and the stored hourly table; returns the cells that they
     touch, with the figures before and after.
@@ -173,13 +189,10 @@ def restate_hours(spark: SparkSession, trips_table: str, hourly_table: str, vers
     stored before the trips: after a stop in between, a repeated call finds the same cells and ends the work.
     """
     current = read_corrected(spark, trips_table)
-    cells = broadcast_if_small(changed_cells(current, versions))
-    merged, dates = with_corrections(current, versions)
-    old = current.join(F.broadcast(dates), "start_date", "left_semi")
-    figures = lambda trips, when: cell_sums(trips).select(*CELL, *[F.col(c).alias(f"{c}_{when}") for c in ("rides", *SUMS.values())])
-    restated = cells.join(figures(old, "before"), CELL, "left").join(figures(merged, "after"), CELL, "left")
-    restated = cut_lineage(restated.fillna(0).select(
-        *CELL, *[f"{c}_{when}" for c in ("rides", *SUMS.values()) for when in ("before", "after")]))
+    outdated = trips_to_correct(current, versions)
+    cells = broadcast_if_small(changed_cells(outdated, versions))
+    merged, dates = with_corrections(current, versions, outdated)
+    restated = cut_lineage(restated_cells(cells, merged, outdated, versions))
     after = restated.where("rides_after > 0").select(
         *CELL, *[F.col(f"{c}_after").alias(c) for c in ("rides", *SUMS.values())], F.to_date("hour_start").alias("day"))
     days = restated.select(F.to_date("hour_start").alias("day")).distinct()

@@ -10,6 +10,7 @@ the table as it was. Old files stay. One job at a time may write to a table.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -53,10 +54,12 @@ def replace_partitions(df: DataFrame, path: str, by: str, touched: DataFrame | N
     rows = df if placed else df.hint("rebalance", by)
     (rows.withColumn("_commit", F.lit(commit)).write.mode("append")
      .partitionBy("_commit", by).parquet(f"{path}/data"))
-    parts = lambda rows: rows.select(F.col(by).cast("string").alias("part")).distinct()
-    replaced = parts(_read(spark, df.schema, f"{path}/data", f"{path}/data/_commit={commit}")).withColumn("commit", F.lit(commit))
+    # Folders name the partitions that were written, so the new files need not be opened to find them.
+    files = _read(spark, df.schema, f"{path}/data", f"{path}/data/_commit={commit}").inputFiles()
+    written = {unquote(file.split("/")[-2]).removeprefix(f"{by}=") for file in files}
+    replaced = spark.createDataFrame([(part, commit) for part in sorted(written)], "part string, commit string")
     if touched is not None:
-        replaced = replaced.join(parts(touched), "part", "full")
+        replaced = replaced.join(touched.select(F.col(by).cast("string").alias("part")).distinct(), "part", "full")
     replaced.withColumn("number", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 

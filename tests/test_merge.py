@@ -122,3 +122,35 @@ def test_restated_hours_equal_a_new_count(spark, tmp_path, request, which):
         assert all(close(a, b) for a, b in zip(r[2::2], before.get(cell, none))) and all(close(a, b) for a, b in zip(r[3::2], after.get(cell, none)))
     assert {k: v for k, v in before.items() if k not in touched} == {k: v for k, v in after.items() if k not in touched}
     assert ingest.restate_hours(spark, trips, hourly, versions).count() == 0 and hours(spark, hourly) == after
+
+
+def restate(spark, tmp_path, rows, corrected):
+    """The restated cells, by tract and hour, after ``corrected`` trips are merged into ``rows``."""
+    trips, hourly = str(tmp_path / "trips"), str(tmp_path / "hourly")
+    store(spark, trips, rows)
+    stored.replace_table(ingest.cell_sums(ingest.read_corrected(spark, trips)).withColumn("day", F.to_date("hour_start")), hourly, "day")
+    versions = spark.createDataFrame(corrected, SCHEMA).withColumn("version_fetched_at", F.lit("2019-02-01").cast("timestamp_ntz"))
+    return {(r.zone, r.hour_start.day): r[2:] for r in ingest.restate_hours(spark, trips, hourly, versions).collect()}
+
+
+def test_restated_hours_of_odd_trips(spark, tmp_path):
+    with_values = lambda trip, **values: tuple(values.get(f.split()[0], v) for f, v in zip(SCHEMA.split(", "), trip))
+    rows = [_trip("twice", 1, 10.0), _trip("twice", 1, 12.0), with_values(_trip("no tip", 1, 5.0), tip=None), _trip(None, 1, 7.0),
+            with_values(_trip("no tract", 2, 6.0), pu_zone=None), with_values(_trip("not a number", 3, 4.0), fare=float("nan")), _trip("same", 4, 8.0)]
+    got = restate(spark, tmp_path, rows, [_trip("twice", 2, 20.0), _trip("no tract", 2, 6.0), _trip("new", 3, 3.0), _trip("same", 4, 8.0)])
+    # rides, fare, tip and total, each before and after
+    assert got == {("17031081500", 1): (4, 2, 34.0, 12.0, 3.0, 1.0, 38.0, 14.0),
+                   ("17031081500", 2): (0, 3, 0.0, 46.0, 0.0, 3.0, 0.0, 49.0),
+                   ("17031081500", 3): (1, 2, 0.0, 0.0, 1.0, 2.0, 5.0, 9.0)}
+
+
+def test_restating_reads_the_stored_trips_once_for_the_corrected_and_once_for_the_others(spark, tmp_path, monkeypatch):
+    reads, cut = [], ingest.cut_lineage
+
+    def counted(df):
+        reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return cut(df)
+
+    monkeypatch.setattr(ingest, "cut_lineage", counted)
+    restate(spark, tmp_path, [_trip("a", 1, 10.0), _trip("b", 1, 11.0)], [_trip("a", 2, 20.0)])
+    assert sorted(reads) == [0, 0, 1, 1]
