@@ -25,6 +25,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # --- trip ingest --------------------------------------------------------------
 
+def distinct_records(raw: DataFrame) -> DataFrame:
+    """Valid and invalid records, each once. An invalid one has only what the quarantine keeps of it.
+
+    ``start_date`` and the reason why a record is invalid follow from these columns, so they aren't kept.
+    """
+    parsed, valid = parse_trips(raw), invalid_reason().isNull()
+    judged_by = ["trip_id", "trip_start", "fare", "trip_miles"]
+    others = [c for c in CLEAN_COLUMNS if c not in [*judged_by, "start_date"]]
+    return parsed.select(*judged_by, F.when(~valid, F.col("trip_start_text")).alias("trip_start_text"),
+                         *[F.when(valid, F.col(c)).alias(c) for c in others]).distinct()
+
+
 def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> DataFrame:
     """Validate one batch, quarantine its invalid rows and append trips not seen in any
     earlier batch to the cleaned table (partitions keyed by start_date and batch_id).
@@ -33,25 +45,24 @@ def new_trips_of_batch(batch: DataFrame, batch_id: int, clean_path: str, quarant
     repeated deliveries are identical, so a repeat always shares its start date.
     """
     spark = batch.sparkSession
-    parsed = parse_trips(batch).withColumn("reason", invalid_reason())
-    bad = (parsed.where(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
-           .dropDuplicates()).withColumn("batch_id", F.lit(batch_id))
+    records = distinct_records(batch).persist()  # both tables are written from one pass over the batch
+    bad = (records.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
+           .select(*ingest.QUARANTINE_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
     seen_bad = earlier_batches(read_or_none(spark, quarantine_path), batch_id)
     if seen_bad is not None:
         bad = bad.join(seen_bad.select("trip_id", "reason").distinct(), ["trip_id", "reason"], "left_anti")
     overwrite_partitions(gathered(bad, ["batch_id"]), quarantine_path, ["batch_id"])
 
-    valid = (parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-             .distinct().persist())
-    dates = [r[0] for r in valid.select("start_date").distinct().collect()]
+    new = (records.where(invalid_reason().isNull())
+           .withColumn("start_date", F.to_date("trip_start")).select(*CLEAN_COLUMNS))
     seen = earlier_batches(read_or_none(spark, clean_path), batch_id)
-    new = valid
-    if seen is not None and dates:
+    if seen is not None:
+        dates = [r[0] for r in new.select("start_date").distinct().collect()]
         keys = seen.where(F.col("start_date").isin(dates)).select("trip_id", "start_date")
-        new = valid.join(keys, ["trip_id", "start_date"], "left_anti")
+        new = new.join(keys, ["trip_id", "start_date"], "left_anti")
     new = new.withColumn("batch_id", F.lit(batch_id))
     overwrite_partitions(gathered(new, ["start_date", "batch_id"]), clean_path, ["start_date", "batch_id"])
-    valid.unpersist()
+    records.unpersist()
     return read_like(new, clean_path).where(F.col("batch_id") == batch_id)
 
 

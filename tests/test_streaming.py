@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.plans import demand, ingest
-from ridepulse.sources import tables
+from ridepulse.sources import schemas, tables
 from ridepulse.streaming import jobs
 from tests.helpers import assert_same_rows
 
@@ -128,3 +128,27 @@ def test_streams_that_never_get_a_usable_row(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "file_source", lambda d, n: f"{src_dir}/{n}/*.parquet")
     for job in (jobs.streaming_trip_ingest, jobs.streaming_hourly_demand, jobs.streaming_weather_clean):
         assert job(spark, src_dir).count() == 0
+
+
+def test_a_batch_is_read_once_for_trips_and_quarantine(spark, tmp_path):
+    good = dict.fromkeys(schemas.TRIP_RECORDS.names) | {"trip_id": "a", "trip_start": "2019-01-05T08:30:00.000", "fare": 5.0, "trip_miles": 1.0, "pu_tract": "17031081500.0"}
+    rows = [good, good, good | {"trip_id": None}, good | {"trip_id": "b", "trip_start": "01/05/2019 08:30:00 AM"},
+            good | {"trip_id": "c", "fare": 0.0}, good | {"trip_id": "c", "fare": 0.0, "tip": 2.0},
+            good | {"trip_id": "c", "trip_miles": None}, good | {"trip_id": "d", "trip_start": "soon"}, good | {"trip_id": "d", "trip_start": None}]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    trips, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
+    batch = spark.createDataFrame([tuple(r.values()) for r in rows], schemas.TRIP_RECORDS).mapInArrow(counted, schemas.TRIP_RECORDS)
+    new = jobs.new_trips_of_batch(batch, 0, trips, quarantine)
+    assert sorted(((r.trip_id, str(r.start_date), r.pu_zone) for r in new.collect()), key=str) == [
+        ("a", "2019-01-05", "17031081500"), ("b", "2019-01-05", "17031081500"), (None, "2019-01-05", "17031081500")]
+    bad = spark.read.parquet(quarantine).select("trip_id", "trip_start_text", "fare", "trip_miles", "reason").collect()
+    assert sorted(map(tuple, bad), key=str) == [
+        ("c", "2019-01-05T08:30:00.000", 0.0, 1.0, "fare not positive"), ("c", "2019-01-05T08:30:00.000", 5.0, None, "missing trip_miles"),
+        ("d", "soon", 5.0, 1.0, "unparsable trip_start"), ("d", None, 5.0, 1.0, "unparsable trip_start")]
+    assert read.value == len(rows)
