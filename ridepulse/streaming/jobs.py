@@ -14,7 +14,7 @@ from ridepulse.session import cut_lineage
 from ridepulse.sources import pages, schemas, tables
 from ridepulse.sources.trips import CLEAN_COLUMNS, invalid_reason, parse_trips
 from ridepulse.streaming.state import (earlier_batches, file_source, gathered, overwrite_partitions, read_like, read_or_none,
-                                       rewrite_partitions, stream_root)
+                                       rewrite_partitions, stream_root, values_of_batch)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -99,8 +99,7 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str) -> None:
              .withColumn("day", F.to_date("hour_start")).withColumn("batch_id", F.lit(batch_id)))
     deltas_path = f"{root}/deltas"
     overwrite_partitions(gathered(delta, ["day", "batch_id"]), deltas_path, ["day", "batch_id"])
-    days = [r[0] for r in read_like(delta, deltas_path).where(F.col("batch_id") == batch_id)
-            .select("day").distinct().collect()]
+    days = values_of_batch(spark, deltas_path, "day", batch_id)
     if not days:
         return
     # Recompute the changed days from every batch's deltas and upsert those partitions.

@@ -46,6 +46,15 @@ def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     overwrite_partitions(gathered(cut_lineage(df), partition_by), path, partition_by)
 
 
+def values_of_batch(spark: SparkSession, path: str, by: str, batch_id: int) -> list[str]:
+    """The values of ``by`` for which a batch has written rows to a table partitioned by it and ``batch_id``.
+
+    The folders of the batch's files name them, so no rows are read. ``by`` is a date, or another type whose text can name a folder.
+    """
+    written = read_or_none(spark, f"{path}/{by}=*/batch_id={batch_id}")
+    return [] if written is None else sorted({file.split("/")[-3].removeprefix(f"{by}=") for file in written.inputFiles()})
+
+
 def earlier_batches(df: DataFrame | None, batch_id: int) -> DataFrame | None:
     return None if df is None else df.where(F.col("batch_id") < batch_id)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.plans import demand, ingest
 from ridepulse.sources import schemas, tables
-from ridepulse.streaming import jobs
+from ridepulse.streaming import jobs, state
 from tests.helpers import assert_same_rows
 
 
@@ -152,3 +152,12 @@ def test_a_batch_is_read_once_for_trips_and_quarantine(spark, tmp_path):
         ("c", "2019-01-05T08:30:00.000", 0.0, 1.0, "fare not positive"), ("c", "2019-01-05T08:30:00.000", 5.0, None, "missing trip_miles"),
         ("d", "soon", 5.0, 1.0, "unparsable trip_start"), ("d", None, 5.0, 1.0, "unparsable trip_start")]
     assert read.value == len(rows)
+
+
+def test_folders_name_the_days_of_a_batch(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.sql("SELECT * FROM VALUES (DATE'2019-01-05', 0, 1), (DATE'2019-01-06', 1, 1), (DATE'2019-01-04', 1, 1), (DATE'2019-01-04', 11, 1) t(day, batch_id, n)")
+    state.overwrite_partitions(rows.where("false"), table, ["day", "batch_id"])
+    assert state.values_of_batch(spark, table, "day", 1) == []
+    state.overwrite_partitions(rows, table, ["day", "batch_id"])
+    assert [state.values_of_batch(spark, table, "day", i) for i in (0, 1, 2)] == [["2019-01-05"], ["2019-01-04", "2019-01-06"], []]
